@@ -8,7 +8,7 @@ import pytest
 
 from tallyline.plans import jobs
 from tests.compare import assert_rows_match
-from tests.conftest import duck_for
+from tests.conftest import data_root, duck_for
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "sql"
 ORDERED = {"provider_leaderboard", "monthly_average_sale", "top_clients"}
@@ -16,10 +16,12 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_sql(spark, sf001, name):
-    got_df = getattr(jobs, name)(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, folder, name):
+    tables = str(data_root() / folder)
+    got_df = getattr(jobs, name)(spark, tables)
     got = got_df.collect()
-    con = duck_for(sf001)
+    con = duck_for(tables)
     rel = con.execute((SQL_DIR / f"{name}.sql").read_text())
     want = rel.fetchall()
     want_cols = [d[0] for d in rel.description]
