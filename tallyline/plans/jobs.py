@@ -26,6 +26,7 @@ from tallyline.schemas import table_schema
 from tallyline.session import fresh_dir, use_utc
 from tallyline.sinks import writers
 from tallyline.sources.feed import parse_sale_messages, read_feed_stream
+from tallyline.sources.split_read import read_split
 from tallyline.sources.tables import read_purchases_since, read_table
 from tallyline.streaming import jobs as live
 from tallyline.streaming import transforms
@@ -190,6 +191,14 @@ def purchases_since(spark, root, since: str | None = "2026-01-01"):
     return read_purchases_since(spark, root, since)
 
 
+def read_purchases_split(spark, root, splits: int = 16):
+    """The purchases store read as ``splits`` ranges of purchase_id. A database is
+    read with ``tallyline.sources.split_read.read_jdbc_split``; the Parquet copy
+    under ``root`` is read the same way, one pushed range scan per split."""
+    use_utc(spark)
+    return read_split(lambda: read_table(spark, root, "purchases"), "purchase_id", splits)
+
+
 def sales_in_range(spark, root, after_id: int = 0, until_id: int = 250_000):
     return flt.between_ids(_t(spark, root, "purchases"), after_id, until_id)
 
