@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import seconds_between
-from tallyline.sources.feed import message_fault
+from tallyline.sources.feed import message_faults
 
 SALE_FIELDS = ("transaction_id", "provider_id", "product_id", "amount", "client_id", "event_time")
 REALTIME_TARGET_SECONDS = 60
@@ -40,10 +40,7 @@ def feed_freshness(parsed: DataFrame, target_seconds: int = REALTIME_TARGET_SECO
 
 def unparsable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload cannot give a complete typed sale, with the reason."""
-    text = F.col("payload").cast("string")
-    return (messages.select("shard", "msg_offset", message_fault(F.col("payload")).alias("reason"),
-                            text.alias("payload"))
-            .where(F.col("reason").isNotNull()))
+    return message_faults(messages).where(F.col("reason").isNotNull())
 
 
 def _close(a, b):

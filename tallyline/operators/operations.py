@@ -18,8 +18,9 @@ LEDGER_COLUMNS = ("job_name", "run_id", "last_run_time", "status", "records_proc
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """One row per run_id: repeated log rows are exact copies."""
-    return runs.dropDuplicates(["run_id"])
+    """One row per run_id: repeated log rows are exact copies, so a hash distinct
+    over the whole row removes them."""
+    return runs.distinct()
 
 
 def success_rate(runs: DataFrame, by: str = "job_name") -> DataFrame:

@@ -2,8 +2,9 @@
 
 Conventions shared by every function here:
 
-* repeated copies of a purchase (same purchase_id) count once: ``distinct_purchases``
-  drops them with a shuffle on purchase_id, after the date filter has reached the scan;
+* repeated copies of a purchase (same purchase_id) count once: rows with one
+  purchase_id are whole copies, so ``distinct_purchases`` is a hash distinct over the
+  columns a job needs, after the date filter has reached the scan;
 * products and ids are compared exactly, untrimmed;
 * totals are exact decimal sums (decimal(28,2)); means are total / count in double;
 * facts are aggregated before they meet the buyers dimension, which is valid because
@@ -27,9 +28,12 @@ from tallyline.operators.ranking import competition_rank
 MAX_TOP_LIMIT = 100
 
 
-def distinct_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per purchase_id: repeated rows are exact copies of one purchase."""
-    return purchases.dropDuplicates(["purchase_id"])
+def distinct_purchases(purchases: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per purchase: repeated rows are exact copies of one purchase, so a
+    hash distinct over purchase_id and the needed ``columns`` removes them. The
+    shuffle is keyed by the whole row, which spreads evenly whatever the buyer."""
+    keep = ["purchase_id", *[c for c in (columns or purchases.columns) if c != "purchase_id"]]
+    return purchases.select(*keep).distinct()
 
 
 def with_buyer_names(df: DataFrame, buyers: DataFrame, how: str = "inner") -> DataFrame:
@@ -86,7 +90,7 @@ def average_ticket(purchases: DataFrame, as_of: dt.date | str | None = None,
     """One row: number of purchases with an amount over the period and their mean.
     With no purchases: count 0 and a null mean. ``as_of=None`` takes all history."""
     picked = purchases if as_of is None else trailing(purchases, as_of, months=months)
-    valued = distinct_purchases(picked).where(F.col("amount").isNotNull())
+    valued = distinct_purchases(picked, ["amount"]).where(F.col("amount").isNotNull())
     return valued.agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("_total")) \
         .select("txn_count", ratio(F.col("_total"), F.col("txn_count")).alias("avg_amount"))
 
@@ -103,7 +107,8 @@ def client_average_ticket(purchases: DataFrame, buyers: DataFrame, as_of: dt.dat
 
 def buyer_totals(purchases: DataFrame) -> DataFrame:
     """All-time total per buyer_id over distinct purchases."""
-    return distinct_purchases(purchases).groupBy("buyer_id").agg(F.sum("amount").alias("total_amount"))
+    return (distinct_purchases(purchases, ["buyer_id", "amount"])
+            .groupBy("buyer_id").agg(F.sum("amount").alias("total_amount")))
 
 
 def client_totals(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def client_totals(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
 
 def monthly_average(purchases: DataFrame) -> DataFrame:
     """Mean single purchase per calendar month, in month order."""
-    valued = distinct_purchases(purchases).where(F.col("amount").isNotNull())
+    valued = distinct_purchases(purchases, ["purchase_date", "amount"]).where(F.col("amount").isNotNull())
     return (valued.groupBy(F.trunc("purchase_date", "month").alias("month")).agg(*count_total())
             .select("month", "txn_count",
                     ratio(F.col("total_amount"), F.col("txn_count")).alias("avg_amount"))
@@ -129,7 +134,7 @@ def clients_above_average(purchases: DataFrame, buyers: DataFrame,
     scalar subquery, planned once."""
     totals = client_totals(purchases, buyers)
     if baseline == "sale":
-        valued = distinct_purchases(purchases).where(F.col("amount").isNotNull())
+        valued = distinct_purchases(purchases, ["amount"]).where(F.col("amount").isNotNull())
         mean = valued.agg((F.sum("amount").cast("double") / F.count(F.lit(1))).alias("m"))
     elif baseline == "client":
         mean = totals.agg(F.avg(F.col("total_amount").cast("double")).alias("m"))
@@ -158,7 +163,7 @@ def product_metrics(purchases: DataFrame, product: str, day: dt.date | str | Non
 
 
 def _period_totals(purchases: DataFrame, buyers: DataFrame, as_of, months: int) -> DataFrame:
-    grouped = distinct_purchases(trailing(purchases, as_of, months=months)) \
+    grouped = distinct_purchases(trailing(purchases, as_of, months=months), ["buyer_id", "amount"]) \
         .groupBy("buyer_id").agg(F.sum("amount").alias("total_amount"))
     return with_buyer_names(grouped, buyers).select(
         "buyer_id", full_name().alias("full_name"), "total_amount")

@@ -27,22 +27,30 @@ def _interval(lateness: str) -> Column:
     return F.expr(f"INTERVAL {lateness}")
 
 
+def _batch_maxima(messages: DataFrame, arrival: str, event: str) -> tuple[DataFrame, DataFrame]:
+    timed = messages.where(F.col(event).isNotNull()).withColumn(
+        "_batch", F.date_trunc("minute", F.col(arrival)))
+    batches = timed.groupBy("_batch").agg(F.max(event).alias("_batch_max"))
+    return timed, batches
+
+
 def with_prior_watermark(messages: DataFrame, lateness: str,
                          arrival: str = "arrival_time", event: str = "event_time") -> DataFrame:
     """Messages with a known event time, each with the watermark in force when its
     arrival-minute batch ran (null for the first batch, which drops nothing)."""
-    timed = messages.where(F.col(event).isNotNull()).withColumn(
-        "_batch", F.date_trunc("minute", F.col(arrival)))
-    batches = timed.groupBy("_batch").agg(F.max(event).alias("_batch_max"))
+    timed, batches = _batch_maxima(messages, arrival, event)
     before = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = batches.select("_batch", (F.max("_batch_max").over(before) - _interval(lateness))
                            .alias(PRIOR_WATERMARK))
     return timed.join(marks, "_batch").drop("_batch")
 
 
-def final_watermark(messages: DataFrame, lateness: str, event: str = "event_time") -> Column:
-    """The watermark after the last batch, as a scalar subquery."""
-    return messages.agg((F.max(event) - _interval(lateness)).alias("w")).scalar()
+def final_watermark(messages: DataFrame, lateness: str, arrival: str = "arrival_time",
+                    event: str = "event_time") -> Column:
+    """The watermark after the last batch, as a scalar subquery over the per-minute
+    maxima (the same aggregate the prior watermarks come from)."""
+    _, batches = _batch_maxima(messages, arrival, event)
+    return batches.agg((F.max("_batch_max") - _interval(lateness)).alias("w")).scalar()
 
 
 def window_start(event: str, unit: str) -> Column:

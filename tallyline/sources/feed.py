@@ -25,13 +25,9 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
-def _json(payload: Column) -> Column:
-    return F.try_parse_json(payload.cast("string"))
-
-
-def _member(doc: Column, name: str) -> Column:
-    """The member as a VARIANT: SQL null when absent, a variant null when JSON null."""
-    return F.variant_get(doc, f"$.{name}", "variant")
+# Every field read as a VARIANT, so its JSON type can be checked: an absent field
+# is SQL null, a JSON null is a variant null.
+_MESSAGE_SCHEMA = ", ".join(f"`{name}` VARIANT" for name in REQUIRED_FIELDS)
 
 
 def _kind(value: Column) -> Column:
@@ -65,42 +61,47 @@ def parse_sale_messages(messages: DataFrame, keep: tuple[str, ...] = ("shard", "
     Works on batch and streaming DataFrames alike. Columns: ``keep``, then
     transaction_id, provider_id, product_id, amount, client_id, event_time.
     A missing, null or wrongly typed field is null; an amount sent as the text
-    "NaN" is NaN; extra fields are ignored; text is kept exactly.
+    "NaN" is NaN; extra fields are ignored; text is kept exactly. The payload is
+    parsed once per message into a struct of variants; the typed columns are read
+    from that struct in a second projection.
     """
-    doc = _json(F.col(payload))
-    fields = {name: _text(_member(doc, name)) for name in TEXT_FIELDS}
-    return messages.select(
+    doc = messages.select(*keep, F.from_json(F.col(payload).cast("string"), _MESSAGE_SCHEMA).alias("_m"))
+    field = {name: F.col(f"_m.`{name}`") for name in REQUIRED_FIELDS}
+    return doc.select(
         *keep,
-        fields["transaction_id"].alias("transaction_id"),
-        fields["provider_id"].alias("provider_id"),
-        fields["product_id"].alias("product_id"),
-        _amount(_member(doc, "amount")).alias("amount"),
-        fields["client_id"].alias("client_id"),
-        _iso_time(_member(doc, "timestamp")).alias("event_time"),
+        _text(field["transaction_id"]).alias("transaction_id"),
+        _text(field["provider_id"]).alias("provider_id"),
+        _text(field["product_id"]).alias("product_id"),
+        _amount(field["amount"]).alias("amount"),
+        _text(field["client_id"]).alias("client_id"),
+        _iso_time(field["timestamp"]).alias("event_time"),
     )
 
 
-def message_fault(payload: Column) -> Column:
-    """Why a payload cannot give a complete typed sale, or null when it can.
-
-    The first that applies: 'not_json' (not one whole JSON object),
-    'missing_field' (a required field absent; present with null is not missing),
-    'bad_amount' (present, not null, not a JSON number),
-    'bad_timestamp' (present, not null, not an ISO-8601 time with zone).
-    """
-    doc = _json(payload)
-    is_object = F.coalesce(_kind(doc).startswith("OBJECT<"), F.lit(False))
+def message_faults(messages: DataFrame, keep: tuple[str, ...] = ("shard", "msg_offset"),
+                   payload: str = "payload") -> DataFrame:
+    """Each message with ``reason``: why its payload cannot give a complete typed
+    sale, or null when it can. The first that applies:
+    'not_json' (not one whole JSON object), 'missing_field' (a required field
+    absent; present with null is not missing), 'bad_amount' (present, not null,
+    not a JSON number), 'bad_timestamp' (present, not null, not an ISO-8601 time
+    with zone). The payload is parsed once per message."""
+    doc = messages.select(*keep, F.col(payload).cast("string").alias("payload"),
+                          F.try_parse_json(F.col(payload).cast("string")).alias("_doc"))
+    members = doc.select(*keep, "payload", F.coalesce(_kind(F.col("_doc")).startswith("OBJECT<"),
+                                                      F.lit(False)).alias("_object"),
+                         *[F.variant_get("_doc", f"$.{n}", "variant").alias(f"_f_{n}") for n in REQUIRED_FIELDS])
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
-        missing = missing | _member(doc, name).isNull()
-    amount = _member(doc, "amount")
+        missing = missing | F.col(f"_f_{name}").isNull()
+    amount, stamp = F.col("_f_amount"), F.col("_f_timestamp")
     bad_amount = ~F.is_variant_null(amount) & ~_is_number(_kind(amount))
-    stamp = _member(doc, "timestamp")
     bad_time = ~F.is_variant_null(stamp) & _iso_time(stamp).isNull()
-    return (F.when(~is_object, F.lit("not_json"))
-            .when(missing, F.lit("missing_field"))
-            .when(bad_amount, F.lit("bad_amount"))
-            .when(bad_time, F.lit("bad_timestamp")))
+    reason = (F.when(~F.col("_object"), F.lit("not_json"))
+              .when(missing, F.lit("missing_field"))
+              .when(bad_amount, F.lit("bad_amount"))
+              .when(bad_time, F.lit("bad_timestamp")))
+    return members.select(*keep, reason.alias("reason"), "payload")
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
