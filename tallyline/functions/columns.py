@@ -22,6 +22,13 @@ def as_timestamp(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def time_bucket(ts: Column, unit: str) -> Column:
+    """Truncate a timestamp to its minute, hour, day or month (UTC)."""
+    if unit not in ("minute", "hour", "day", "month"):
+        raise ValueError("unit is minute, hour, day or month")
+    return F.date_trunc(unit, ts)
+
+
 def months_before(as_of: dt.date | str, months: int) -> Column:
     """``as_of`` minus calendar months, clamped to the end of a shorter month
     (2024-08-31 minus 6 months is 2024-02-29). Folded to a literal by Catalyst."""

@@ -24,6 +24,7 @@ from tallyline.functions.columns import as_date, full_name, money_double, ratio
 from tallyline.operators.filters import trailing
 from tallyline.operators.measures import count_total
 from tallyline.operators.ranking import competition_rank
+from tallyline.session import work_dir
 
 MAX_TOP_LIMIT = 100
 
@@ -183,7 +184,10 @@ def client_ranking(purchases: DataFrame, buyers: DataFrame, as_of: dt.date | str
                    months: int = 12, buckets: int | None = None) -> DataFrame:
     """Every buying buyer with full name, period total and competition rank
     (1 + buyers with a strictly greater total; null totals rank last)."""
-    totals = _period_totals(purchases, buyers, as_of, months)
+    work_dir(purchases.sparkSession)
+    # One row per buyer, read three times by the ranking: checkpointed once to the
+    # shared checkpoint folder instead of re-aggregating the fact each time.
+    totals = _period_totals(purchases, buyers, as_of, months).checkpoint()
     ranked = competition_rank(totals, "total_amount", "sales_rank", buckets)
     return ranked.select("buyer_id", "full_name", "total_amount", "sales_rank")
 

@@ -22,11 +22,17 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the output partition columns so each folder gets few files.
+    A rebalance (not a plain repartition) lets adaptive execution split a folder
+    that holds a large share of the rows over several tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def export_json(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """JSON lines in one folder per partition value set; a rerun replaces only the
-    folders it writes (dynamic partition overwrite). Rows are clustered by the
-    partition columns first so each task writes few files."""
-    (_dynamic(df.repartition(*partition_by).write).partitionBy(*partition_by)
+    folders it writes (dynamic partition overwrite)."""
+    (_dynamic(_clustered(df, partition_by).write).partitionBy(*partition_by)
      .option("ignoreNullFields", "false").json(path))
 
 
@@ -34,9 +40,10 @@ def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                    replace_all: bool = True) -> None:
     """Parquet partitioned by ``partition_by``. ``replace_all`` replaces the whole
     export; otherwise only the partitions being written."""
-    writer = df.write.mode("overwrite")
+    clustered = _clustered(df, partition_by)
+    writer = clustered.write.mode("overwrite")
     if not replace_all:
-        writer = _dynamic(df.write)
+        writer = _dynamic(clustered.write)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -57,6 +64,16 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, name: str,
+                          partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole table in the session catalog, creating its database if missing."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(f"`{database}`.`{name}`")
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the schema it was written with, in that column order."""
     frame = spark.read.schema(schema).format(fmt).load(path)
@@ -152,3 +169,13 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.start(path)
+
+
+def publish_to_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Send a stream of (msg_key, payload) messages to a broker topic, exactly as
+    the folder sink stores them. Needs the broker connector on the classpath."""
+    out = messages.select(F.col("msg_key").alias("key"), F.col("payload").cast("binary").alias("value"))
+    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("topic", topic).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 minute"})).start())

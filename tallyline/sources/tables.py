@@ -27,3 +27,9 @@ def read_purchases_since(spark: SparkSession, root: str,
     if since is None:
         return purchases
     return purchases.where(F.col("purchase_date") >= F.lit(since).cast("date"))
+
+
+def read_json_events(spark: SparkSession, path: str) -> DataFrame:
+    """Batch JSON lines of typed sale events, with the declared schema (the time
+    field is ``event_time``); malformed lines give null fields."""
+    return spark.read.schema(table_schema("sale_log")).option("mode", "PERMISSIVE").json(path)

@@ -174,3 +174,15 @@ def test_split_read_is_independent_of_splits(spark, sf001, splits):
     whole = read_table(spark, sf001, "purchases")
     split = read_split(lambda: read_table(spark, sf001, "purchases"), "purchase_id", splits)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_top_k_per_provider_limits_before_the_shuffle(spark, sf001):
+    df = ev.top_clients_per_provider(read_table(spark, sf001, "sale_log"), "2026-03-16")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_flagship_reads_only_needed_columns_and_pushes_the_date(spark, sf001):
+    plan = jobs.daily_client_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(purchase_date,2026-03-30)" in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
