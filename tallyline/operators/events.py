@@ -47,6 +47,15 @@ def hourly_trends(events: DataFrame) -> DataFrame:
                     ratio(F.col("_total"), F.col("txn_count")).alias("avg_amount"), "txn_count"))
 
 
+def recent_hourly_trends(events: DataFrame, as_of: dt.date | str, days: int = 7) -> DataFrame:
+    """Hourly trends over the ``days`` UTC days before ``as_of`` (``as_of`` itself
+    excluded): the weekly view, where the all-history trends span every week."""
+    end = F.lit(as_of).cast("date").cast("timestamp")
+    start = F.date_sub(F.lit(as_of).cast("date"), days).cast("timestamp")
+    recent = events.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+    return hourly_trends(recent)
+
+
 def provider_year_summary(monthly: DataFrame, year: int) -> DataFrame:
     """Per provider, over one year of monthly provider-product rows: summed counts
     and totals, the unweighted mean of the monthly means, and the sum of the

@@ -135,3 +135,14 @@ def late_messages(messages: DataFrame, lateness: str = "1 minute", unit: str = "
             .agg(F.count(F.lit(1)).alias("dropped_count"),
                  F.max(seconds_between(F.col("arrival_time"), F.col("event_time")))
                  .alias("max_delay_seconds")))
+
+
+def metric_key_counters(messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """The key-value metrics table: one item per ``client#product#day`` key with
+    the day's count, total and latest event time, as the daily counters hold them.
+    Keys with a null client or product cannot be stored and are left out."""
+    counters = running_daily_counters(messages, lateness)
+    key = F.concat(F.col("client_id"), F.lit("#"), F.col("product_id"), F.lit("#"),
+                   F.date_format("event_date", "yyyy-MM-dd"))
+    return (counters.select(key.alias("metric_key"), "txn_count", "total_amount", "last_event_time")
+            .where(F.col("metric_key").isNotNull()))

@@ -314,6 +314,14 @@ def typical_hours(spark, root, table: str | None = None):
     return writers.read_back(spark, table, hours.schema)
 
 
+def provider_week_trends(spark, root, as_of: str = AS_OF, days: int = 7, table: str | None = None):
+    """Serving table of hourly trends over the last week before ``as_of``."""
+    trends = ev.recent_hourly_trends(_t(spark, root, "sale_log"), as_of, days)
+    table = table or fresh_dir(spark, "provider_week_trends")
+    writers.replace_table(trends, table)
+    return writers.read_back(spark, table, trends.schema)
+
+
 def provider_leaderboard(spark, root, day: str = EVENT_DAY):
     return ev.provider_leaderboard(_t(spark, root, "sale_log"), day)
 
@@ -470,3 +478,9 @@ def provider_day_counters(spark, root, provider_id: str = "2", day: str = COUNTE
     owned = flt.for_provider(one_day, provider_id, _t(spark, root, "product_owners"), "product_id")
     return owned.select("client_id", "product_id", "event_date", "txn_count", "total_amount",
                         "last_event_time")
+
+
+def metric_key_counters(spark, root, lateness: str = "1 hour"):
+    """The key-value serving items: daily counters of the feed under their
+    ``client#product#day`` key."""
+    return replay.metric_key_counters(_parsed_feed(spark, root), lateness)
