@@ -21,38 +21,32 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import seconds_between
 
 PRIOR_WATERMARK = "prior_watermark"
+FINAL_WATERMARK = "final_watermark"
 
 
 def _interval(lateness: str) -> Column:
     return F.expr(f"INTERVAL {lateness}")
 
 
-def _batch_maxima(messages: DataFrame, arrival: str, event: str) -> tuple[DataFrame, DataFrame]:
-    timed = messages.where(F.col(event).isNotNull()).withColumn(
-        "_batch", F.date_trunc("minute", F.col(arrival)))
-    batches = timed.groupBy("_batch").agg(F.max(event).alias("_batch_max"))
-    return timed, batches
-
-
 def with_prior_watermark(messages: DataFrame, lateness: str,
                          arrival: str = "arrival_time", event: str = "event_time") -> DataFrame:
     """Messages with a known event time, each with the watermark in force when its
-    arrival-minute batch ran (null for the first batch, which drops nothing)."""
-    timed, batches = _batch_maxima(messages, arrival, event)
-    before = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = batches.select("_batch", (F.max("_batch_max").over(before) - _interval(lateness))
-                           .alias(PRIOR_WATERMARK))
+    arrival-minute batch ran (null for the first batch, which drops nothing) and
+    the watermark after the last batch. Both come from one row per arrival minute,
+    so the feed is read twice: once for the per-minute maxima, once for the rows."""
+    timed = messages.where(F.col(event).isNotNull()).withColumn(
+        "_batch", F.date_trunc("minute", F.col(arrival)))
+    batches = timed.groupBy("_batch").agg(F.max(event).alias("_batch_max"))
+    order = Window.orderBy("_batch")
+    marks = batches.select(
+        "_batch",
+        (F.max("_batch_max").over(order.rowsBetween(Window.unboundedPreceding, -1))
+         - _interval(lateness)).alias(PRIOR_WATERMARK),
+        (F.max("_batch_max").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+         - _interval(lateness)).alias(FINAL_WATERMARK))
     return timed.join(marks, "_batch").drop("_batch")
 
 
-def final_watermark(messages: DataFrame, lateness: str, arrival: str = "arrival_time",
-                    event: str = "event_time") -> Column:
-    """The watermark after the last batch, as a scalar subquery over the per-minute
-    maxima (the same aggregate the prior watermarks come from)."""
-    _, batches = _batch_maxima(messages, arrival, event)
-    return batches.agg((F.max("_batch_max") - _interval(lateness)).alias("w")).scalar()
-
-
 def window_start(event: str, unit: str) -> Column:
     return F.date_trunc(unit, F.col(event))
 
@@ -67,15 +61,20 @@ def is_dropped(event: str, unit: str) -> Column:
 
 
 def accepted(messages: DataFrame, lateness: str, unit: str, event: str = "event_time") -> DataFrame:
-    """Messages the watermark lets through for windows of one ``unit``."""
+    """Messages the watermark lets through for windows of one ``unit``, carrying
+    the final watermark."""
     marked = with_prior_watermark(messages, lateness, event=event)
     return marked.where(~is_dropped(event, unit)).drop(PRIOR_WATERMARK)
 
 
-def closed_windows(windows: DataFrame, messages: DataFrame, lateness: str,
-                   end_col: str = "window_end") -> DataFrame:
+def _final() -> Column:
+    """The final watermark, constant over all rows, kept through an aggregation."""
+    return F.max(FINAL_WATERMARK).alias(FINAL_WATERMARK)
+
+
+def closed_windows(windows: DataFrame, end_col: str = "window_end") -> DataFrame:
     """Windows whose end is at or before the final watermark: append-mode output."""
-    return windows.where(F.col(end_col) <= final_watermark(messages, lateness))
+    return windows.where(F.col(end_col) <= F.col(FINAL_WATERMARK)).drop(FINAL_WATERMARK)
 
 
 def minute_provider_metrics(messages: DataFrame, lateness: str = "1 minute") -> DataFrame:
@@ -84,9 +83,9 @@ def minute_provider_metrics(messages: DataFrame, lateness: str = "1 minute") ->
     windows = (kept.groupBy(window_start("event_time", "minute").alias("window_start"),
                             "provider_id", "product_id")
                .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
-                    F.avg("amount").alias("avg_amount"))
+                    F.avg("amount").alias("avg_amount"), _final())
                .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 minute")))
-    return closed_windows(windows, messages, lateness).select(
+    return closed_windows(windows).select(
         "window_start", "window_end", "provider_id", "product_id", "txn_count", "total_amount",
         "avg_amount")
 
@@ -96,9 +95,9 @@ def minute_client_metrics(messages: DataFrame, lateness: str = "1 minute") -> Da
     kept = accepted(messages, lateness, "minute")
     windows = (kept.groupBy(window_start("event_time", "minute").alias("window_start"),
                             "client_id", "product_id")
-               .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
+               .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"), _final())
                .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 minute")))
-    closed = closed_windows(windows, messages, lateness)
+    closed = closed_windows(windows)
     key = F.concat(F.col("client_id"), F.lit("#"), F.col("product_id"), F.lit("#"),
                    F.date_format("window_start", "yyyy-MM-dd"))
     return closed.select(key.alias("metric_key"), "client_id", "product_id", "window_start",
@@ -110,9 +109,9 @@ def minute_throughput(messages: DataFrame, max_count: int = 1000,
     """Closed one-minute windows over all sales, flagged above a volume limit."""
     kept = accepted(messages, lateness, "minute")
     windows = (kept.groupBy(window_start("event_time", "minute").alias("window_start"))
-               .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
+               .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"), _final())
                .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 minute")))
-    return closed_windows(windows, messages, lateness).select(
+    return closed_windows(windows).select(
         "window_start", "window_end", "txn_count", "total_amount",
         (F.col("txn_count") > F.lit(max_count)).alias("over_limit"))
 
@@ -120,7 +119,7 @@ def minute_throughput(messages: DataFrame, max_count: int = 1000,
 def running_daily_counters(messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Per client, product and UTC day: count, total and latest event time of the
     accepted messages, open days included (update-mode counters)."""
-    kept = accepted(messages, lateness, "day")
+    kept = accepted(messages, lateness, "day").drop(FINAL_WATERMARK)
     return (kept.groupBy("client_id", "product_id", F.to_date("event_time").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
                  F.max("event_time").alias("last_event_time")))
@@ -130,7 +129,7 @@ def late_messages(messages: DataFrame, lateness: str = "1 minute", unit: str = "
     """Per provider and UTC event day: messages the watermark drops and the largest
     delay between event and arrival, in seconds."""
     marked = with_prior_watermark(messages, lateness)
-    dropped = marked.where(is_dropped("event_time", unit))
+    dropped = marked.where(is_dropped("event_time", unit)).drop(FINAL_WATERMARK)
     return (dropped.groupBy("provider_id", F.to_date("event_time").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("dropped_count"),
                  F.max(seconds_between(F.col("arrival_time"), F.col("event_time")))
