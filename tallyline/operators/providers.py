@@ -36,15 +36,22 @@ def daily_export_rows(purchases: DataFrame, buyers: DataFrame, product_owners: D
             .select(*EXPORT_COLUMNS))
 
 
-def provider_reports(export_rows: DataFrame) -> DataFrame:
+def provider_reports(export_rows: DataFrame, shards: int = 1) -> DataFrame:
     """Nest each provider's export rows for a run date into one report, rows sorted
-    by product, buyer and purchase date. A report is one row per provider and day
-    by definition, so its size is that provider's rows for the day."""
+    by product, buyer and purchase date.
+
+    A report is one row per provider and day, so its size is that provider's rows
+    for the day. ``shards > 1`` splits each report into that many documents by a
+    hash of the buyer (column ``shard``), for providers too large for one document.
+    """
     row = F.struct(*[F.col(c) for c in REPORT_ROW_FIELDS])
-    return (export_rows.groupBy("provider_id", "run_date")
+    keys = ["provider_id", "run_date"]
+    if shards > 1:
+        export_rows = export_rows.withColumn("shard", F.pmod(F.xxhash64("buyer_id"), F.lit(shards)))
+        keys.append("shard")
+    return (export_rows.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(row)).alias("report_rows"))
-            .select("provider_id", "run_date", F.size("report_rows").cast("bigint").alias("row_count"),
-                    "report_rows"))
+            .select(*keys, F.size("report_rows").cast("bigint").alias("row_count"), "report_rows"))
 
 
 def backfill_rows(purchases: DataFrame, product_owners: DataFrame, first_day: dt.date | str,

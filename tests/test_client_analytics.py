@@ -131,3 +131,13 @@ def test_export_providers_are_disjoint_and_cover_owned_products(spark, sf001):
     owned = {r.product_id for r in owners.collect()}
     report = pur.daily_client_report(purchases, buyers, "2026-03-31")
     assert report.where(report.product.isin(*owned)).count() == rows.count()
+
+
+def test_sharded_reports_hold_the_same_rows(spark, sf001):
+    from tallyline.sources.tables import read_table
+    rows = prov.daily_export_rows(read_table(spark, sf001, "purchases"), read_table(spark, sf001, "buyers"),
+                                  read_table(spark, sf001, "product_owners"), "2026-03-31")
+    whole = prov.provider_reports(rows).collect()
+    sharded = prov.provider_reports(rows, shards=4).collect()
+    assert sum(r.row_count for r in sharded) == sum(r.row_count for r in whole) == rows.count()
+    assert {r.shard for r in sharded} <= {0, 1, 2, 3}
