@@ -8,7 +8,6 @@ is the stored output. Defaults are those of the daily schedule.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession

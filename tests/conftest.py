@@ -9,11 +9,12 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tallyline.session import build_session
+
+# Times collected from Spark are naive; compare them in UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from tallyline.session import build_session  # noqa: E402
-
 TABLES = ("buyers", "purchases", "product_owners", "sale_log", "sale_feed", "checkout_txns",
           "job_runs", "api_requests", "metric_points", "alarm_rules", "staff", "departments")
 
