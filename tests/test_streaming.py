@@ -142,3 +142,21 @@ def test_replay_keeps_windows_consistent(spark, sf0001, lateness):
     emitted = minutes.agg(F.sum("txn_count")).collect()[0][0] or 0
     dropped = late.agg(F.sum("dropped_count")).collect()[0][0] or 0
     assert emitted + dropped <= timed
+
+
+def test_live_metrics_set_matches_replay(spark):
+    base = tempfile.mkdtemp(prefix="live-set-")
+    for i, rows in enumerate(BATCHES):
+        spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{base}/landing/batch={i:04d}")
+        events = parse_sale_messages(read_feed_stream(spark, f"{base}/landing").drop("batch"))
+        for q in live.start_live_metrics(spark, events, f"{base}/out", f"{base}/checkpoints", AVAILABLE_NOW):
+            q.awaitTermination()
+    messages = spark.createDataFrame([r for b in BATCHES for r in b], FEED)
+    parsed = parse_sale_messages(messages, keep=("shard", "msg_offset", "arrival_time"))
+    expected = replay.minute_client_metrics(parsed)
+    stored = spark.read.parquet(f"{base}/out/minute_client_metrics").select(*expected.columns)
+    assert_rows_match(stored.collect(), expected.collect(), context="minute client metrics")
+    counters = replay.running_daily_counters(parsed, "1 hour")
+    stored_counters = spark.read.parquet(f"{base}/out/daily_counters").select(*counters.columns)
+    assert_rows_match(stored_counters.collect(), counters.collect(), context="daily counters")
+    assert spark.read.parquet(f"{base}/out/large_sale_alerts").count() == 0
