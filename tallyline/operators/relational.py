@@ -18,6 +18,35 @@ def join_left(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     return fact.join(dim, on, "left")
 
 
+def hot_keys(fact: DataFrame, key: str, fraction: float) -> DataFrame:
+    """Non-null keys holding at least ``fraction`` of the fact's rows.
+
+    At most ``1 / fraction`` keys can qualify, so the result has a proven size
+    bound and may be broadcast. Counting is a partial aggregation over one column.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= total * F.lit(fraction)).select(key)
+
+
+def join_split_hot(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   fraction: float = 0.01) -> DataFrame:
+    """Many-to-one join that sends the fact rows of hot keys to a broadcast join.
+
+    The dimension must be unique on ``key``. Then its rows for the hot keys number
+    at most ``1 / fraction``. Other keys take the ordinary shuffle join. This
+    splits a key holding a large share of the fact without relying on adaptive
+    skew handling, at the cost of one extra pass over the key column.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how is 'inner' or 'left'")
+    hot = F.broadcast(hot_keys(fact, key, fraction))
+    dim_hot = dim.join(hot, key, "left_semi")
+    hot_part = fact.join(hot, key, "left_semi").join(F.broadcast(dim_hot), key, how)
+    cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def join_full(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
               dim_key_alias: str) -> DataFrame:
     """Keeps unmatched rows of both sides.

@@ -225,13 +225,24 @@ def sale_calendar_parts(spark, root):
 
 # -------------------------------------------------------- joins and data quality
 
-def purchases_with_buyers(spark, root):
-    return relational.join_inner(_t(spark, root, "purchases"), _t(spark, root, "buyers"), "buyer_id") \
+def _purchases_joined(spark, root, how: str, hot_fraction: float | None):
+    purchases, buyers = _t(spark, root, "purchases"), _t(spark, root, "buyers")
+    if hot_fraction:
+        return relational.join_split_hot(purchases, buyers, "buyer_id", how, hot_fraction)
+    join = relational.join_inner if how == "inner" else relational.join_left
+    return join(purchases, buyers, "buyer_id")
+
+
+def purchases_with_buyers(spark, root, hot_fraction: float | None = None):
+    """Purchases with their buyer's names. Adaptive execution splits a hot buyer;
+    ``hot_fraction`` sends buyers holding that share of purchases to a broadcast
+    join instead."""
+    return _purchases_joined(spark, root, "inner", hot_fraction) \
         .select("purchase_id", "buyer_id", "product", "purchase_date", "amount", "first_name", "last_name")
 
 
-def purchases_left_buyers(spark, root):
-    return relational.join_left(_t(spark, root, "purchases"), _t(spark, root, "buyers"), "buyer_id") \
+def purchases_left_buyers(spark, root, hot_fraction: float | None = None):
+    return _purchases_joined(spark, root, "left", hot_fraction) \
         .select("purchase_id", "buyer_id", "product", "purchase_date", "amount", "first_name", "last_name")
 
 

@@ -186,3 +186,15 @@ def test_flagship_reads_only_needed_columns_and_pushes_the_date(spark, sf001):
     plan = jobs.daily_client_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(purchase_date,2026-03-30)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_split_join_equals_plain_join(spark, sf001, how):
+    from tallyline.operators.relational import hot_keys, join_split_hot
+    purchases, buyers = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "buyers")
+    assert [r.buyer_id for r in hot_keys(purchases, "buyer_id", 0.05).collect()] == [10001]
+    split = join_split_hot(purchases, buyers, "buyer_id", how, fraction=0.01)
+    plain = purchases.join(buyers, "buyer_id", how)
+    cols = plain.columns
+    assert split.select(*cols).exceptAll(plain).count() == 0
+    assert plain.exceptAll(split.select(*cols)).count() == 0
