@@ -133,9 +133,13 @@ def clients_above_average(purchases: DataFrame, buyers: DataFrame,
     purchase (``"sale"``, over all purchases) or the mean buyer total
     (``"client"``, over buyers with a buyers row). The baseline is an uncorrelated
     scalar subquery, planned once."""
-    totals = client_totals(purchases, buyers)
+    distinct = distinct_purchases(purchases, ["buyer_id", "amount"])
+    grouped = distinct.groupBy("buyer_id").agg(F.sum("amount").alias("total_amount"))
+    totals = (with_buyer_names(grouped, buyers)
+              .select("buyer_id", full_name().alias("full_name"), "total_amount"))
     if baseline == "sale":
-        valued = distinct_purchases(purchases, ["amount"]).where(F.col("amount").isNotNull())
+        # the same distinct purchases as the totals, so the shuffle is planned once and reused
+        valued = distinct.where(F.col("amount").isNotNull())
         mean = valued.agg((F.sum("amount").cast("double") / F.count(F.lit(1))).alias("m"))
     elif baseline == "client":
         mean = totals.agg(F.avg(F.col("total_amount").cast("double")).alias("m"))
