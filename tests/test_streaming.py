@@ -160,3 +160,17 @@ def test_live_metrics_set_matches_replay(spark):
     stored_counters = spark.read.parquet(f"{base}/out/daily_counters").select(*counters.columns)
     assert_rows_match(stored_counters.collect(), counters.collect(), context="daily counters")
     assert spark.read.parquet(f"{base}/out/large_sale_alerts").count() == 0
+
+
+def test_quarantine_stream_collects_faults(spark):
+    broken = [[(0, 1, _t(12, 0, 1), None, b'{"transaction_id": "x", "provider_id": '),
+               _message(2, _t(12, 0, 2), _t(12, 0), 3.0)],
+              [(0, 3, _t(12, 1, 1), None, b'{"transaction_id": "y", "provider_id": "1", "product_id": "P", '
+                                           b'"amount": "12.50", "client_id": "c", "timestamp": "2024-01-01T12:00:00Z"}')]]
+
+    def start(stream, out, checkpoint):
+        return live.start_quarantine(stream, out, checkpoint, AVAILABLE_NOW)
+
+    out, _ = _run_batches(spark, start, broken)
+    got = sorted((r.msg_offset, r.reason) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "not_json"), (3, "bad_amount")]
