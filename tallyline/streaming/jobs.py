@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.sources.feed import message_faults, parse_sale_messages
 from tallyline.streaming import transforms
+from tallyline.streaming.dedup import first_arrivals_stream
 
 COUNTER_KEYS = ("client_id", "product_id", "event_date")
 
@@ -31,9 +32,11 @@ def start_quarantine(messages: DataFrame, out: str, checkpoint: str,
 
 
 def start_dedup_ingest(messages: DataFrame, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Messages → raw sale table without redelivered transaction ids."""
-    events = transforms.drop_redeliveries(parse_sale_messages(messages))
+                       trigger: dict | None = None, retention: str | None = None) -> StreamingQuery:
+    """Messages → raw sale table keeping the first arrival of every transaction id
+    (by arrival time, shard and offset), across batches and restarts."""
+    parsed = parse_sale_messages(messages, keep=("shard", "msg_offset", "arrival_time"))
+    events = first_arrivals_stream(parsed, retention)
     return append_stream(events, out, checkpoint, trigger)
 
 

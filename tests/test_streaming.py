@@ -21,8 +21,9 @@ FEED = "shard INT, msg_offset BIGINT, arrival_time TIMESTAMP, msg_key BINARY, pa
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _message(offset, arrival, event, amount, client="c1", product="PRODUCT_03", provider="2", tx=None):
-    payload = {"transaction_id": tx or f"t{offset}", "provider_id": provider, "product_id": product,
+def _message(offset, arrival, event, amount, client="c1", product="PRODUCT_03", provider="2", tx=None,
+             null_id=False):
+    payload = {"transaction_id": None if null_id else (tx or f"t{offset}"), "provider_id": provider, "product_id": product,
                "amount": amount, "client_id": client,
                "timestamp": event.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"}
     return (0, offset, arrival, product.encode(), json.dumps(payload).encode())
@@ -174,3 +175,28 @@ def test_quarantine_stream_collects_faults(spark):
     out, _ = _run_batches(spark, start, broken)
     got = sorted((r.msg_offset, r.reason) for r in spark.read.parquet(out).collect())
     assert got == [(1, "not_json"), (3, "bad_amount")]
+
+
+def test_dedup_stream_keeps_earliest_copy_within_a_batch(spark):
+    same_batch = [[_message(9, _t(8, 0, 30), _t(8, 0), 1, tx="a"), _message(4, _t(8, 0, 10), _t(8, 0), 1, tx="a"),
+                   _message(5, _t(8, 0, 10), _t(8, 0), 1, null_id=True)],
+                  [_message(11, _t(8, 1, 5), _t(8, 0), 1, tx="a"), _message(12, _t(8, 1, 6), _t(8, 1), 2, tx="b")]]
+
+    def start(stream, out, checkpoint):
+        return live.start_dedup_ingest(stream, out, checkpoint, AVAILABLE_NOW)
+
+    out, messages = _run_batches(spark, start, same_batch)
+    got = sorted((r.transaction_id or "", r.msg_offset) for r in spark.read.parquet(out).collect())
+    assert got == [("", 5), ("a", 4), ("b", 12)]
+
+
+def test_dedup_stream_with_retention(spark):
+    repeated = [[_message(1, _t(9, 0, 1), _t(9, 0), 1, tx="a"), _message(2, _t(9, 0, 2), _t(9, 0), 1, tx="b")],
+                [_message(3, _t(9, 1, 1), _t(9, 0), 1, tx="a"), _message(4, _t(9, 1, 2), _t(9, 0), 2, tx="c")]]
+
+    def start(stream, out, checkpoint):
+        return live.start_dedup_ingest(stream, out, checkpoint, AVAILABLE_NOW, retention="1 day")
+
+    out, _ = _run_batches(spark, start, repeated)
+    got = sorted((r.transaction_id, r.msg_offset) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 4)]
