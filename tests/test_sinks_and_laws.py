@@ -198,3 +198,11 @@ def test_hot_key_split_join_equals_plain_join(spark, sf001, how):
     cols = plain.columns
     assert split.select(*cols).exceptAll(plain).count() == 0
     assert plain.exceptAll(split.select(*cols)).count() == 0
+
+
+def test_catalog_table_is_replaced(spark, sf0001):
+    location = _scratch("catalog") + "/serving_db"
+    monthly = ev.provider_monthly_metrics(read_table(spark, sf0001, "sale_log"))
+    writers.replace_catalog_table(spark, monthly, "serving_test", "provider_metrics", ["provider_id"], location)
+    writers.replace_catalog_table(spark, monthly, "serving_test", "provider_metrics", ["provider_id"], location)
+    assert spark.table("serving_test.provider_metrics").count() == monthly.count()
