@@ -112,80 +112,100 @@ def compact_metric_table(spark: SparkSession, root: str, rows_per_file: int = 1_
 # ------------------------------------------------------------- client analytics
 
 def daily_client_report(spark, root, as_of: str = AS_OF):
+    """Since the day before ``as_of``: per product, buyer and day, the buyer's names, count and total."""
     return pur.daily_client_report(_t(spark, root, "purchases"), _t(spark, root, "buyers"), as_of)
 
 
 def daily_client_totals(spark, root, as_of: str = AS_OF, products: Sequence[str] = OWNED_PRODUCTS):
+    """Since the day before ``as_of``, for the listed products: count and total per
+    buyer, product and day, totals as floats rounded to cents."""
     return pur.daily_client_totals(_t(spark, root, "purchases"), as_of, products)
 
 
 def day_client_product_totals(spark, root, day: str = PURCHASE_DAY):
+    """For exactly one day: count and total per buyer and product."""
     return pur.day_totals(_t(spark, root, "purchases"), day)
 
 
 def product_transactions(spark, root, product: str = "PRODUCT_03", day: str | None = None):
+    """For one product (and optionally one day): per buyer id, full name, count and total."""
     return pur.product_transactions(_t(spark, root, "purchases"), _t(spark, root, "buyers"), product, day)
 
 
 def average_ticket(spark, root, as_of: str = AS_OF, months: int = 12):
+    """One row: the number of purchases over the trailing months and their mean amount."""
     return pur.average_ticket(_t(spark, root, "purchases"), as_of, months)
 
 
 def client_average_ticket(spark, root, as_of: str = AS_OF, months: int = 12):
+    """Per buyer over the trailing months: names and mean purchase amount."""
     return pur.client_average_ticket(_t(spark, root, "purchases"), _t(spark, root, "buyers"), as_of, months)
 
 
 def client_totals(spark, root):
+    """All-time total per buyer id with the full name; namesakes stay apart."""
     return pur.client_totals(_t(spark, root, "purchases"), _t(spark, root, "buyers"))
 
 
 def monthly_average_sale(spark, root):
+    """Mean single purchase per calendar month, in month order."""
     return pur.monthly_average(_t(spark, root, "purchases"))
 
 
 def clients_above_average(spark, root):
+    """Buyers whose all-time total is above the mean single purchase."""
     return pur.clients_above_average(_t(spark, root, "purchases"), _t(spark, root, "buyers"), "sale")
 
 
 def clients_above_client_average(spark, root):
+    """Buyers whose all-time total is above the mean buyer total."""
     return pur.clients_above_average(_t(spark, root, "purchases"), _t(spark, root, "buyers"), "client")
 
 
 def client_metrics(spark, root, buyer_id: int = 10001, product: str | None = None, day: str | None = None):
+    """Count and total of one buyer's purchases, optionally for one product and day."""
     return pur.client_metrics(_t(spark, root, "purchases"), buyer_id, product, day)
 
 
 def product_metrics(spark, root, product: str = "PRODUCT_03", day: str | None = None):
+    """Count and total of one product's purchases, optionally for one day."""
     return pur.product_metrics(_t(spark, root, "purchases"), product, day)
 
 
 def top_clients(spark, root, as_of: str = AS_OF, months: int = 6, limit: int = 5):
+    """The ``limit`` (1 to 100) buyers with the highest totals over the trailing months."""
     return pur.top_clients(_t(spark, root, "purchases"), _t(spark, root, "buyers"), as_of, months, limit)
 
 
 def client_ranking(spark, root, as_of: str = AS_OF, months: int = 12):
+    """Every buying buyer with its trailing-year total and competition rank."""
     return pur.client_ranking(_t(spark, root, "purchases"), _t(spark, root, "buyers"), as_of, months)
 
 
 def buyer_full_names(spark, root):
+    """Each buyer with its full name, as stored."""
     return pur.buyer_full_names(_t(spark, root, "buyers"))
 
 
 def batch_totals(spark, root):
+    """One row of checkout totals: count, amount and quantity; zeros on no rows."""
     return pur.batch_totals(_t(spark, root, "checkout_txns"))
 
 
 def totals_by_name(spark, root):
+    """Checkout total per client name, namesakes merged."""
     return pur.totals_by_name(_t(spark, root, "checkout_txns"))
 
 
 def validate_checkout_txns(spark, root):
+    """Every checkout transaction with its validity flag."""
     return flt.validate_transactions(_t(spark, root, "checkout_txns"))
 
 
 # ------------------------------------------------------------ scans and filters
 
 def purchases_since(spark, root, since: str | None = "2026-01-01"):
+    """Purchases from a start date on, the date pushed into the scan."""
     use_utc(spark)
     return read_purchases_since(spark, root, since)
 
@@ -199,33 +219,40 @@ def read_purchases_split(spark, root, splits: int = 16):
 
 
 def sales_in_range(spark, root, after_id: int = 0, until_id: int = 250_000):
+    """Purchases with after_id < purchase_id <= until_id, so adjoining polls tile."""
     return flt.between_ids(_t(spark, root, "purchases"), after_id, until_id)
 
 
 def provider_sales(spark, root, provider_id: str = "2"):
+    """The purchases of one provider's own products."""
     return flt.for_provider(_t(spark, root, "purchases"), provider_id, _t(spark, root, "product_owners"))
 
 
 def sales_on_day(spark, root, day: str | None = EVENT_DAY):
+    """Sale events of one UTC day, or all of them when no day is given."""
     return flt.on_day(_t(spark, root, "sale_log"), day)
 
 
 def sales_trailing_period(spark, root, as_of: str = AS_OF, months: int | None = 6, days: int | None = None):
+    """Purchases in a trailing period of months (clamped to month end) or days."""
     return flt.trailing(_t(spark, root, "purchases"), as_of, months=months if days is None else None,
                         days=days)
 
 
 def clean_sale_events(spark, root):
+    """Sale events with a positive amount, a provider and a client."""
     return flt.clean_events(_t(spark, root, "sale_log"))
 
 
 def sale_calendar_parts(spark, root):
+    """Sale events with hour, weekday (Sunday = 1), month and year in UTC."""
     return ev.with_calendar(_t(spark, root, "sale_log"))
 
 
 # -------------------------------------------------------- joins and data quality
 
 def _purchases_joined(spark, root, how: str, hot_fraction: float | None):
+    """Purchases joined to buyers, optionally splitting hot buyers to a broadcast."""
     purchases, buyers = _t(spark, root, "purchases"), _t(spark, root, "buyers")
     if hot_fraction:
         return relational.join_split_hot(purchases, buyers, "buyer_id", how, hot_fraction)
@@ -242,11 +269,13 @@ def purchases_with_buyers(spark, root, hot_fraction: float | None = None):
 
 
 def purchases_left_buyers(spark, root, hot_fraction: float | None = None):
+    """Every purchase with its buyer's names, null where no buyer row matches."""
     return _purchases_joined(spark, root, "left", hot_fraction) \
         .select("purchase_id", "buyer_id", "product", "purchase_date", "amount", "first_name", "last_name")
 
 
 def purchases_full_buyers(spark, root):
+    """Purchases and buyers matched on buyer id, unmatched rows of both sides kept."""
     full = relational.join_full(_t(spark, root, "purchases"), _t(spark, root, "buyers"),
                                 "buyer_id", "buyer_id", "buyer_key")
     return full.select("purchase_id", "buyer_id", "product", "purchase_date", "amount", "first_name",
@@ -254,30 +283,36 @@ def purchases_full_buyers(spark, root):
 
 
 def buyer_constraint_violations(spark, root):
+    """Buyers breaking the client table's rules, one row per buyer and rule."""
     return quality.buyer_violations(_t(spark, root, "buyers"))
 
 
 def purchase_constraint_violations(spark, root):
+    """Purchases breaking the sales store's rules, one row per purchase and rule."""
     return quality.purchase_violations(_t(spark, root, "purchases"), _t(spark, root, "buyers"))
 
 
 def department_average_salary(spark, root):
+    """Mean salary per department, with its name."""
     means = relational.average_by_dimension(_t(spark, root, "staff"), _t(spark, root, "departments"),
                                             "department_id", "salary", "avg_salary")
     return means.select("department_id", "dept_name", "avg_salary")
 
 
 def average_salary_above_floor(spark, root, floor: float = 50000):
+    """Per department, the mean of only the salaries above a floor."""
     return relational.average_where(_t(spark, root, "staff"), "department_id", "salary", floor, "avg_salary")
 
 
 def departments_above_floor(spark, root, floor: float = 45000):
+    """Departments whose mean salary is above a floor."""
     return relational.average_having(_t(spark, root, "staff"), "department_id", "salary", floor, "avg_salary")
 
 
 # ------------------------------------------------------- sale event analytics
 
 def daily_event_metrics(spark, root, day: str = EVENT_DAY):
+    """For one UTC day of uncleaned sale events: count, total and mean per provider and client."""
     return ev.daily_metrics(_t(spark, root, "sale_log"), day)
 
 
@@ -293,10 +328,13 @@ def daily_metrics_upsert(spark, root, day: str = EVENT_DAY, table: str | None =
 
 
 def standard_event_metrics(spark, root, by: Sequence[str] = ("provider_id", "product_id")):
+    """Count, total, mean and distinct clients of cleaned sale events for any keys."""
     return ev.events_by(_t(spark, root, "sale_log"), by)
 
 
 def provider_monthly_metrics(spark, root, table: str | None = None):
+    """Replace the monthly metric table (partitioned by provider): cleaned-event
+    measures per provider, product, year and month."""
     monthly = ev.provider_monthly_metrics(_t(spark, root, "sale_log"))
     table = table or fresh_dir(spark, "provider_monthly_metrics")
     writers.replace_table(monthly, table, ["provider_id"])
@@ -304,6 +342,8 @@ def provider_monthly_metrics(spark, root, table: str | None = None):
 
 
 def hourly_trends(spark, root, table: str | None = None):
+    """Replace the hourly trends table: mean amount and count per provider, hour and
+    weekday."""
     trends = ev.hourly_trends(_t(spark, root, "sale_log"))
     table = table or fresh_dir(spark, "hourly_trends")
     writers.replace_table(trends, table)
@@ -311,6 +351,8 @@ def hourly_trends(spark, root, table: str | None = None):
 
 
 def provider_year_summary(spark, root, year: int = 2026, table: str | None = None):
+    """Replace the monthly serving table: per provider, one year's sums and means of
+    the monthly rows."""
     summary = ev.provider_year_summary(ev.provider_monthly_metrics(_t(spark, root, "sale_log")), year)
     table = table or fresh_dir(spark, "provider_year_summary")
     writers.replace_table(summary, table)
@@ -318,6 +360,8 @@ def provider_year_summary(spark, root, year: int = 2026, table: str | None = Non
 
 
 def typical_hours(spark, root, table: str | None = None):
+    """Replace the weekly-trend serving table: per provider and hour, means over the
+    weekdays present."""
     hours = ev.typical_hours(ev.hourly_trends(_t(spark, root, "sale_log")))
     table = table or fresh_dir(spark, "typical_hours")
     writers.replace_table(hours, table)
@@ -333,10 +377,13 @@ def provider_week_trends(spark, root, as_of: str = AS_OF, days: int = 7, table:
 
 
 def provider_leaderboard(spark, root, day: str = EVENT_DAY):
+    """One day's total per provider and client, best first within each provider."""
     return ev.provider_leaderboard(_t(spark, root, "sale_log"), day)
 
 
 def top_clients_per_provider(spark, root, day: str = EVENT_DAY, n: int = 10, table: str | None = None):
+    """Replace the top-clients serving table: each provider's ``n`` best clients of
+    one day."""
     top = ev.top_clients_per_provider(_t(spark, root, "sale_log"), day, n)
     table = table or fresh_dir(spark, "top_clients_per_provider")
     writers.replace_table(top, table)
@@ -344,18 +391,22 @@ def top_clients_per_provider(spark, root, day: str = EVENT_DAY, n: int = 10, tab
 
 
 def metric_keys(spark, root):
+    """The key-value serving key of every sale event."""
     return ev.metric_keys(_t(spark, root, "sale_log"))
 
 
 def split_metric_keys(spark, root):
+    """Distinct serving keys split back into client, product and date."""
     return ev.split_metric_keys(ev.metric_keys(_t(spark, root, "sale_log")))
 
 
 def duplicate_sale_events(spark, root):
+    """Transaction ids logged more than once, telling redeliveries from corrections."""
     return ev.duplicate_events(_t(spark, root, "sale_log"))
 
 
 def approx_distinct_clients(spark, root, rsd: float = 0.02):
+    """Estimated distinct clients per provider and UTC day, with exact row counts."""
     return ev.approx_distinct_clients(_t(spark, root, "sale_log"), rsd)
 
 
@@ -372,28 +423,34 @@ def publish_new_sales(spark, root, after: str = "2026-03-15T00:00:00Z",
 
 
 def encode_sale_messages(spark, root):
+    """Purchases as JSON sale messages that parse back to the same values."""
     return _t(spark, root, "purchases").select("purchase_id", messages.purchase_message().alias("payload"))
 
 
 # ------------------------------------------------------------ operations
 
 def success_rate(spark, root):
+    """Per job: runs, failed runs and success rate in percent."""
     return ops.success_rate(_t(spark, root, "job_runs"))
 
 
 def request_metrics(spark, root):
+    """Requests per endpoint and status code, with each endpoint's count and mean latency."""
     return ops.request_metrics(_t(spark, root, "api_requests"))
 
 
 def run_durations(spark, root):
+    """Per job: timed runs, mean and longest seconds."""
     return ops.run_durations(_t(spark, root, "job_runs"))
 
 
 def error_counts(spark, root):
+    """Failed runs per error type."""
     return ops.error_counts(_t(spark, root, "job_runs"))
 
 
 def evaluate_alarms(spark, root):
+    """Periods that end a run of consecutive breaches of an alarm rule."""
     return ops.evaluate_alarms(_t(spark, root, "metric_points"), _t(spark, root, "alarm_rules"))
 
 
@@ -406,16 +463,19 @@ def job_ledger_latest(spark, root, ledger: str | None = None):
 
 
 def fresh_jobs(spark, root, as_of: str = LEDGER_DAY):
+    """Jobs whose latest run succeeded on a given day, with their record counts."""
     return ops.fresh_jobs(ops.latest_runs(_t(spark, root, "job_runs")), as_of)
 
 
 def approx_latency_percentiles(spark, root, accuracy: int = 10_000):
+    """Approximate median, 95th and 99th percentile latency per endpoint and hour."""
     return ops.latency_percentiles(_t(spark, root, "api_requests"), accuracy)
 
 
 # ------------------------------------------------------------ the sale feed
 
 def parse_feed_batch(spark, root):
+    """Every feed message with the typed sale fields, read as one batch."""
     return parse_sale_messages(_t(spark, root, "sale_feed"))
 
 
@@ -434,48 +494,59 @@ def ingest_sale_feed(spark, root, out: str | None = None, checkpoint: str | None
 
 
 def dedup_sale_stream(spark, root):
+    """The first arrival of every transaction id in the feed; messages without an id all kept."""
     return fd.first_arrivals(_parsed_feed(spark, root)).select(
         "shard", "msg_offset", "transaction_id", "provider_id", "product_id", "amount", "client_id",
         "event_time")
 
 
 def feed_freshness(spark, root):
+    """Per arrival hour: messages, timed messages, misses of the one-minute target and the worst delay."""
     return fd.feed_freshness(_parsed_feed(spark, root))
 
 
 def unparsable_messages(spark, root):
+    """Feed messages that cannot give a complete typed sale, with the reason."""
     return fd.unparsable_messages(_t(spark, root, "sale_feed"))
 
 
 def stream_batch_reconciliation(spark, root):
+    """Per-minute client metrics summed per day against daily counters, key by key."""
     return fd.minute_day_reconciliation(_parsed_feed(spark, root))
 
 
 def realtime_provider_metrics(spark, root, lateness: str = "1 minute"):
+    """Closed one-minute windows per provider and product, as the live job emits them."""
     return replay.minute_provider_metrics(_parsed_feed(spark, root), lateness)
 
 
 def minute_client_metrics(spark, root, lateness: str = "1 minute"):
+    """Closed one-minute windows per client and product with the serving key."""
     return replay.minute_client_metrics(_parsed_feed(spark, root), lateness)
 
 
 def minute_throughput(spark, root, max_count: int = 1000, lateness: str = "1 minute"):
+    """Closed one-minute windows over all sales, flagged above a volume limit."""
     return replay.minute_throughput(_parsed_feed(spark, root), max_count, lateness)
 
 
 def running_daily_counters(spark, root, lateness: str = "1 hour"):
+    """Per client, product and day: the live counters after the whole feed."""
     return replay.running_daily_counters(_parsed_feed(spark, root), lateness)
 
 
 def late_event_report(spark, root, lateness: str = "1 minute"):
+    """Per provider and day: messages the live watermark drops and their worst delay."""
     return replay.late_messages(_parsed_feed(spark, root), lateness)
 
 
 def large_sale_alerts(spark, root, threshold: float = 1000):
+    """One WARN alert per feed sale above a threshold."""
     return transforms.large_sale_alerts(_parsed_feed(spark, root), threshold)
 
 
 def large_sale_points(spark, root, threshold: float = 10000):
+    """One metric point per feed sale above a large-sale threshold."""
     return transforms.large_sale_points(_parsed_feed(spark, root), threshold)
 
 
