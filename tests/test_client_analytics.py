@@ -108,7 +108,10 @@ def test_batch_totals_example_and_empty(spark):
     assert by_name == {"Juan Pérez": D("200.00"), "María López": D("300.00")}
 
 
-def test_provider_reports_hold_every_row_sorted(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_provider_reports_hold_every_row_sorted(spark, folder):
+    from tests.conftest import data_root
+    sf001 = str(data_root() / folder)
     from tallyline.plans import jobs
     export = jobs.daily_provider_export(spark, sf001)
     docs = jobs.provider_day_documents(spark, sf001).collect()

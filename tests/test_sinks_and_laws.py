@@ -18,6 +18,7 @@ from tallyline.operators import operations as ops
 from tallyline.plans import jobs
 from tallyline.sinks import writers
 from tallyline.sources.tables import read_table
+from tests.conftest import data_root
 
 
 def _scratch(name: str) -> str:
@@ -82,7 +83,9 @@ def test_compaction_caps_rows_per_file(spark, sf001):
     assert max(counts) <= 5000 and len(files) <= math.ceil(total / 5000) + 1
 
 
-def test_published_messages_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_messages_round_trip(spark, folder):
+    sf001 = str(data_root() / folder)
     msgs = jobs.publish_new_sales(spark, sf001)
     parsed = msgs.select(F.from_json("payload", "client_id STRING, product_id STRING, amount DOUBLE, "
                                                 "event_time TIMESTAMP").alias("m"), "msg_key", "payload")
@@ -96,7 +99,9 @@ def test_published_messages_round_trip(spark, sf001):
     assert [r.k for r in keys] == [["amount", "client_id", "event_time", "product_id"]]
 
 
-def test_encoded_purchases_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encoded_purchases_round_trip(spark, folder):
+    sf001 = str(data_root() / folder)
     encoded = jobs.encode_sale_messages(spark, sf001)
     back = encoded.select("purchase_id", F.from_json(
         "payload", "client_id BIGINT, product STRING, amount DECIMAL(18,2), sale_date DATE").alias("m"))
