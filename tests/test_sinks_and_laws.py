@@ -211,3 +211,28 @@ def test_catalog_table_is_replaced(spark, sf0001):
     writers.replace_catalog_table(spark, monthly, "serving_test", "provider_metrics", ["provider_id"], location)
     writers.replace_catalog_table(spark, monthly, "serving_test", "provider_metrics", ["provider_id"], location)
     assert spark.table("serving_test.provider_metrics").count() == monthly.count()
+
+
+def test_partitioned_compaction_caps_files(spark, sf001):
+    source = f"{_scratch('compact-src')}/sale_log"
+    events = read_table(spark, sf001, "sale_log")
+    events.repartition(16).write.partitionBy("provider_id").parquet(source)
+    target = f"{_scratch('compact-dst')}/sale_log"
+    schema = spark.read.parquet(source).schema
+    writers.compact_table(spark, source, target, schema, rows_per_file=1000, partition_by=["provider_id"])
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{target}/*/*.parquet")]
+    assert max(counts) <= 1000 and sum(counts) == events.count()
+    back = spark.read.parquet(target).select(*events.columns)
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_partial_export_keeps_other_partitions(spark, sf0001):
+    out = f"{_scratch('export-partial')}/purchases"
+    purchases = read_table(spark, sf0001, "purchases")
+    writers.export_parquet(purchases, out, ["purchase_date"])
+    one_day = purchases.where(F.col("purchase_date") == F.lit("2026-03-30").cast("date"))
+    writers.export_parquet(one_day, out, ["purchase_date"], replace_all=False)
+    back = writers.read_back(spark, out, purchases.schema)
+    assert back.exceptAll(purchases).count() == 0 and purchases.exceptAll(back).count() == 0
+    writers.export_parquet(one_day, out, ["purchase_date"])
+    assert writers.read_back(spark, out, purchases.schema).count() == one_day.count()
