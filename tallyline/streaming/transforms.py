@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import metric_key, plain_amount
+from tallyline.functions.columns import metric_key, plain_amount, seconds_between
 
 ALERT_THRESHOLD = 1000
 POINT_THRESHOLD = 10000
@@ -70,6 +70,21 @@ def running_daily_counters(events: DataFrame, lateness: str = "1 hour",
                     "txn_count", "total_amount", "last_event_time"))
 
 
+def arrival_freshness(messages: DataFrame, target_seconds: int = 60,
+                      lateness: str = "10 minutes") -> DataFrame:
+    """Per arrival hour: messages, timed messages, those that missed the real-time
+    target and the worst event-to-arrival delay. Arrival times rise within a shard,
+    so a short watermark on them closes each hour soon after it ends."""
+    delay = seconds_between(F.col("arrival_time"), F.col("event_time"))
+    return (messages.withWatermark("arrival_time", lateness)
+            .groupBy(F.window("arrival_time", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count("event_time").alias("timed"),
+                 F.count_if(delay > target_seconds).alias("over_target"),
+                 F.max(delay).alias("max_delay_seconds"))
+            .select(F.col("window.start").alias("arrival_hour"), "messages", "timed", "over_target",
+                    "max_delay_seconds"))
+
+
 def large_sale_alerts(events: DataFrame, threshold: float = ALERT_THRESHOLD,
                       keep: tuple[str, ...] = ("shard", "msg_offset")) -> DataFrame:
     """One WARN alert per sale strictly above the threshold, stamped with the

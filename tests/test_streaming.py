@@ -200,3 +200,20 @@ def test_dedup_stream_with_retention(spark):
     out, _ = _run_batches(spark, start, repeated)
     got = sorted((r.transaction_id, r.msg_offset) for r in spark.read.parquet(out).collect())
     assert got == [("a", 1), ("b", 2), ("c", 4)]
+
+
+def test_freshness_stream_matches_batch_report(spark):
+    from tallyline.operators.feed import feed_freshness
+    from tallyline.sinks.writers import append_stream
+    hours = [[_message(40 + i, _t(h, 5 + i), _t(h, 4 + i) if i else _t(h - 1, 0), 2.0) for i in range(3)]
+             for h in (10, 11, 12, 14)]
+
+    def start(stream, out, checkpoint):
+        parsed = parse_sale_messages(stream, keep=("shard", "msg_offset", "arrival_time"))
+        return append_stream(transforms.arrival_freshness(parsed), out, checkpoint, AVAILABLE_NOW)
+
+    out, messages = _run_batches(spark, start, hours)
+    batch = feed_freshness(parse_sale_messages(messages, keep=("shard", "msg_offset", "arrival_time")))
+    closed = batch.where(F.col("arrival_hour") < F.lit(_t(14, 0)))
+    stored = spark.read.parquet(out).select(*batch.columns)
+    assert_rows_match(stored.collect(), closed.collect(), context="freshness")
