@@ -47,3 +47,16 @@ def test_adjoining_id_ranges_tile(spark):
     df = spark.range(0, 100).withColumnRenamed("id", "purchase_id")
     a = flt.between_ids(df, 10, 40).count() + flt.between_ids(df, 40, 70).count()
     assert a == flt.between_ids(df, 10, 70).count() == 60
+
+
+def test_time_bucket_units(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from tallyline.functions.columns import time_bucket
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 16, 12, 34, 56),)], "t TIMESTAMP")
+    row = df.select(*[time_bucket(F.col("t"), u).alias(u) for u in ("minute", "hour", "day", "month")]).first()
+    assert (row.minute, row.hour, row.day, row.month) == (
+        dt.datetime(2026, 3, 16, 12, 34), dt.datetime(2026, 3, 16, 12), dt.datetime(2026, 3, 16),
+        dt.datetime(2026, 3, 1))
+    with pytest.raises(ValueError):
+        time_bucket(F.col("t"), "week")

@@ -217,3 +217,14 @@ def test_freshness_stream_matches_batch_report(spark):
     closed = batch.where(F.col("arrival_hour") < F.lit(_t(14, 0)))
     stored = spark.read.parquet(out).select(*batch.columns)
     assert_rows_match(stored.collect(), closed.collect(), context="freshness")
+
+
+def test_points_stream(spark):
+    big = [[_message(50, _t(13, 0, 1), _t(13, 0), 20000.0), _message(51, _t(13, 0, 2), _t(13, 0), 10000.0)]]
+
+    def start(stream, out, checkpoint):
+        return live.start_points(parse_sale_messages(stream), out, checkpoint, 10000, AVAILABLE_NOW)
+
+    out, _ = _run_batches(spark, start, big)
+    (point,) = spark.read.parquet(out).collect()
+    assert (point.msg_offset, point.metric, point.value) == (50, "large_transaction", 20000.0)
