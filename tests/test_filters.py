@@ -28,7 +28,8 @@ def test_validity_flags(spark):
     rows = [("1", "Juan Pérez", "P", 2, D("200.0"), T), ("2", "", "P", -1, D("0"), T),
             ("3", "   ", "P", 1, D("1"), T), ("4", None, "P", 1, D("1"), T), ("5", "Ana", "P", None, D("1"), T),
             ("6", "Ana", "P", 0, D("1"), T), ("7", "Ana", "P", 1, None, T), ("8", "Ana ", "P", 1, D("0.01"), T)]
-    flags = {r.transaction_id: r.is_valid for r in flt.validate_transactions(spark.createDataFrame(rows, schema)).collect()}
+    checked = flt.validate_transactions(spark.createDataFrame(rows, schema))
+    flags = {r.transaction_id: r.is_valid for r in checked.collect()}
     assert flags == {"1": True, "2": False, "3": True, "4": False, "5": False, "6": False, "7": False, "8": True}
 
 

@@ -150,8 +150,9 @@ def test_alarm_gap_ends_a_run(spark):
         [("errors", 20.0, dt.datetime(2026, 1, 1, 0, 1)), ("errors", 30.0, dt.datetime(2026, 1, 1, 0, 11)),
          ("errors", 40.0, dt.datetime(2026, 1, 1, 0, 16)), ("errors", None, dt.datetime(2026, 1, 1, 0, 6))],
         "metric STRING, value DOUBLE, event_time TIMESTAMP")
-    rules = spark.createDataFrame([("r2", "errors", 10.0, "GreaterThanThreshold", 2)],
-                                  "rule_name STRING, metric STRING, threshold DOUBLE, comparison STRING, periods INT")
+    rules = spark.createDataFrame(
+        [("r2", "errors", 10.0, "GreaterThanThreshold", 2)],
+        "rule_name STRING, metric STRING, threshold DOUBLE, comparison STRING, periods INT")
     fired = [r.period_start for r in ops.evaluate_alarms(points, rules).collect()]
     assert fired == [dt.datetime(2026, 1, 1, 0, 15)]
 

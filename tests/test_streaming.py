@@ -23,8 +23,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def _message(offset, arrival, event, amount, client="c1", product="PRODUCT_03", provider="2", tx=None,
              null_id=False):
-    payload = {"transaction_id": None if null_id else (tx or f"t{offset}"), "provider_id": provider, "product_id": product,
-               "amount": amount, "client_id": client,
+    payload = {"transaction_id": None if null_id else (tx or f"t{offset}"), "provider_id": provider,
+               "product_id": product, "amount": amount, "client_id": client,
                "timestamp": event.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"}
     return (0, offset, arrival, product.encode(), json.dumps(payload).encode())
 
@@ -166,8 +166,9 @@ def test_live_metrics_set_matches_replay(spark):
 def test_quarantine_stream_collects_faults(spark):
     broken = [[(0, 1, _t(12, 0, 1), None, b'{"transaction_id": "x", "provider_id": '),
                _message(2, _t(12, 0, 2), _t(12, 0), 3.0)],
-              [(0, 3, _t(12, 1, 1), None, b'{"transaction_id": "y", "provider_id": "1", "product_id": "P", '
-                                           b'"amount": "12.50", "client_id": "c", "timestamp": "2024-01-01T12:00:00Z"}')]]
+              [(0, 3, _t(12, 1, 1), None,
+                b'{"transaction_id": "y", "provider_id": "1", "product_id": "P", '
+                b'"amount": "12.50", "client_id": "c", "timestamp": "2024-01-01T12:00:00Z"}')]]
 
     def start(stream, out, checkpoint):
         return live.start_quarantine(stream, out, checkpoint, AVAILABLE_NOW)
