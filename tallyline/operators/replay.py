@@ -28,14 +28,15 @@ def _interval(lateness: str) -> Column:
     return F.expr(f"INTERVAL {lateness}")
 
 
-def with_prior_watermark(messages: DataFrame, lateness: str,
-                         arrival: str = "arrival_time", event: str = "event_time") -> DataFrame:
+def with_prior_watermark(messages: DataFrame, lateness: str, arrival: str = "arrival_time",
+                         event: str = "event_time", batch: str = "minute") -> DataFrame:
     """Messages with a known event time, each with the watermark in force when its
     arrival-minute batch ran (null for the first batch, which drops nothing) and
     the watermark after the last batch. Both come from one row per arrival minute,
-    so the feed is read twice: once for the per-minute maxima, once for the rows."""
+    so the feed is read twice: once for the per-minute maxima, once for the rows.
+    ``batch`` is the arrival period of one micro-batch: the live trigger interval."""
     timed = messages.where(F.col(event).isNotNull()).withColumn(
-        "_batch", F.date_trunc("minute", F.col(arrival)))
+        "_batch", F.date_trunc(batch, F.col(arrival)))
     batches = timed.groupBy("_batch").agg(F.max(event).alias("_batch_max"))
     order = Window.orderBy("_batch")
     marks = batches.select(
@@ -60,10 +61,11 @@ def is_dropped(event: str, unit: str) -> Column:
     return F.coalesce(window_end(event, unit) <= F.col(PRIOR_WATERMARK), F.lit(False))
 
 
-def accepted(messages: DataFrame, lateness: str, unit: str, event: str = "event_time") -> DataFrame:
+def accepted(messages: DataFrame, lateness: str, unit: str, event: str = "event_time",
+             batch: str = "minute") -> DataFrame:
     """Messages the watermark lets through for windows of one ``unit``, carrying
     the final watermark."""
-    marked = with_prior_watermark(messages, lateness, event=event)
+    marked = with_prior_watermark(messages, lateness, event=event, batch=batch)
     return marked.where(~is_dropped(event, unit)).drop(PRIOR_WATERMARK)
 
 
@@ -77,9 +79,10 @@ def closed_windows(windows: DataFrame, end_col: str = "window_end") -> DataFrame
     return windows.where(F.col(end_col) <= F.col(FINAL_WATERMARK)).drop(FINAL_WATERMARK)
 
 
-def minute_provider_metrics(messages: DataFrame, lateness: str = "1 minute") -> DataFrame:
+def minute_provider_metrics(messages: DataFrame, lateness: str = "1 minute",
+                            batch: str = "minute") -> DataFrame:
     """Closed one-minute windows per provider and product: count, total, mean."""
-    kept = accepted(messages, lateness, "minute")
+    kept = accepted(messages, lateness, "minute", batch=batch)
     windows = (kept.groupBy(window_start("event_time", "minute").alias("window_start"),
                             "provider_id", "product_id")
                .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
@@ -116,10 +119,11 @@ def minute_throughput(messages: DataFrame, max_count: int = 1000,
         (F.col("txn_count") > F.lit(max_count)).alias("over_limit"))
 
 
-def running_daily_counters(messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def running_daily_counters(messages: DataFrame, lateness: str = "1 hour",
+                           batch: str = "minute") -> DataFrame:
     """Per client, product and UTC day: count, total and latest event time of the
     accepted messages, open days included (update-mode counters)."""
-    kept = accepted(messages, lateness, "day").drop(FINAL_WATERMARK)
+    kept = accepted(messages, lateness, "day", batch=batch).drop(FINAL_WATERMARK)
     return (kept.groupBy("client_id", "product_id", F.to_date("event_time").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
                  F.max("event_time").alias("last_event_time")))

@@ -229,3 +229,28 @@ def test_points_stream(spark):
     out, _ = _run_batches(spark, start, big)
     (point,) = spark.read.parquet(out).collect()
     assert (point.msg_offset, point.metric, point.value) == (50, "large_transaction", 20000.0)
+
+
+def test_streams_on_the_sample_feed_equal_the_replay(spark, sf0001):
+    """The sample feed lands one arrival day per micro-batch; the real streams must
+    equal the replay with day-long batches."""
+    from tallyline.sources.tables import read_table
+    feed = read_table(spark, sf0001, "sale_feed")
+    base = tempfile.mkdtemp(prefix="sample-stream-")
+    days = [r.d for r in feed.select(F.to_date("arrival_time").alias("d")).distinct().orderBy("d").collect()]
+    for i, day in enumerate(days):
+        (feed.where(F.to_date("arrival_time") == F.lit(day)).coalesce(1)
+         .write.parquet(f"{base}/landing/batch={i:04d}"))
+        events = parse_sale_messages(read_feed_stream(spark, f"{base}/landing").drop("batch"))
+        for q in (live.start_windowed(events, "provider", f"{base}/minutes", f"{base}/cp-minutes",
+                                      AVAILABLE_NOW),
+                  live.start_daily_counters(spark, events, f"{base}/counters", f"{base}/cp-counters",
+                                            "1 hour", AVAILABLE_NOW)):
+            q.awaitTermination()
+    parsed = parse_sale_messages(feed, keep=("shard", "msg_offset", "arrival_time"))
+    minutes = replay.minute_provider_metrics(parsed, "1 minute", batch="day")
+    counters = replay.running_daily_counters(parsed, "1 hour", batch="day")
+    assert_rows_match(spark.read.parquet(f"{base}/minutes").select(*minutes.columns).collect(),
+                      minutes.collect(), context="sample minutes")
+    assert_rows_match(spark.read.parquet(f"{base}/counters").select(*counters.columns).collect(),
+                      counters.collect(), context="sample counters")
