@@ -254,3 +254,19 @@ def test_streams_on_the_sample_feed_equal_the_replay(spark, sf0001):
                       minutes.collect(), context="sample minutes")
     assert_rows_match(spark.read.parquet(f"{base}/counters").select(*counters.columns).collect(),
                       counters.collect(), context="sample counters")
+
+
+def test_dedup_stream_on_the_sample_feed_equals_first_arrivals(spark, sf0001):
+    from tallyline.operators.feed import first_arrivals
+    from tallyline.sources.tables import read_table
+    feed = read_table(spark, sf0001, "sale_feed")
+    base = tempfile.mkdtemp(prefix="sample-dedup-")
+    days = [r.d for r in feed.select(F.to_date("arrival_time").alias("d")).distinct().orderBy("d").collect()]
+    for i, day in enumerate(days):
+        (feed.where(F.to_date("arrival_time") == F.lit(day)).coalesce(1)
+         .write.parquet(f"{base}/landing/batch={i:04d}"))
+        stream = read_feed_stream(spark, f"{base}/landing").drop("batch")
+        live.start_dedup_ingest(stream, f"{base}/raw", f"{base}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    expected = first_arrivals(parse_sale_messages(feed, keep=("shard", "msg_offset", "arrival_time")))
+    stored = spark.read.parquet(f"{base}/raw").select(*expected.columns)
+    assert_rows_match(stored.collect(), expected.collect(), context="sample dedup")
