@@ -1,0 +1 @@
+"""Column expressions and JSON message encodings shared by the jobs."""

@@ -1,0 +1 @@
+"""Writers: exports, table replacement, keyed upserts, compaction, stream appends."""
