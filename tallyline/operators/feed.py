@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import seconds_between
-from tallyline.sources.feed import message_faults
+from tallyline.sources.feed import faulty_messages
 
 SALE_FIELDS = ("transaction_id", "provider_id", "product_id", "amount", "client_id", "event_time")
 REALTIME_TARGET_SECONDS = 60
@@ -40,7 +40,7 @@ def feed_freshness(parsed: DataFrame, target_seconds: int = REALTIME_TARGET_SECO
 
 def unparsable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload cannot give a complete typed sale, with the reason."""
-    return message_faults(messages).where(F.col("reason").isNotNull())
+    return faulty_messages(messages)
 
 
 def _close(a, b):

@@ -104,6 +104,18 @@ def message_faults(messages: DataFrame, keep: tuple[str, ...] = ("shard", "msg_o
     return members.select(*keep, reason.alias("reason"), "payload")
 
 
+def faulty_messages(messages: DataFrame, keep: tuple[str, ...] = ("shard", "msg_offset"),
+                    payload: str = "payload") -> DataFrame:
+    """Only the messages with a fault, with the reason and the payload text.
+
+    Rows come out of an ``explode`` of a one-or-zero element array rather than a
+    filter on the reason: a filter would be pushed below the projections and
+    re-evaluate the parse for every reference, while a generator keeps the reason
+    computed once per message."""
+    faults = message_faults(messages, keep, payload)
+    return faults.select(*keep, F.explode(F.array_compact(F.array("reason"))).alias("reason"), "payload")
+
+
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to sale messages landing as Parquet files in ``folder``.

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.sinks.writers import append_stream, upsert_table
-from pyspark.sql import functions as F
-
-from tallyline.sources.feed import message_faults, parse_sale_messages
+from tallyline.sources.feed import faulty_messages, parse_sale_messages
 from tallyline.streaming import transforms
 from tallyline.streaming.dedup import first_arrivals_stream
 
@@ -27,8 +25,7 @@ def start_quarantine(messages: DataFrame, out: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Messages that cannot give a complete typed sale → quarantine table, with the
     reason and the payload text, appended as they arrive."""
-    faults = message_faults(messages).where(F.col("reason").isNotNull())
-    return append_stream(faults, out, checkpoint, trigger)
+    return append_stream(faulty_messages(messages), out, checkpoint, trigger)
 
 
 def start_dedup_ingest(messages: DataFrame, out: str, checkpoint: str,
