@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_WORK_DIRS: dict[int, str] = {}
-
-
 def build_session(master: str = "local[*]", app_name: str = "tallyline",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE with skew joins."""
@@ -34,24 +30,17 @@ def use_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs, staging and stream checkpoints.
 
-    On a cluster this is the folder named in ``spark.checkpoint.dir`` (it must be
-    on shared storage, as executors write to it). Only a local-mode session with
-    no such setting gets a private temporary folder.
+    This is the folder named in ``spark.checkpoint.dir``. Where it is unset, a folder
+    in the warehouse takes its place, which all executors share as well.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_WORK_DIRS:
-        folder = tempfile.mkdtemp(prefix="tallyline-")
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-        _LOCAL_WORK_DIRS[key] = folder
-    return _LOCAL_WORK_DIRS[key]
+    return folder
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
