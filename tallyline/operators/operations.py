@@ -17,15 +17,15 @@ LEDGER_COLUMNS = ("job_name", "run_id", "last_run_time", "status", "records_proc
                   "error_message")
 
 
-def distinct_runs(runs: DataFrame) -> DataFrame:
-    """One row per run_id: repeated log rows are exact copies, so a hash distinct
-    over the whole row removes them."""
-    return runs.distinct()
+def distinct_runs(runs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each run once. Repeated log rows are exact copies, so the run's
+    id and the columns in use tell them apart, and long error texts are not shuffled."""
+    return runs.select("run_id", *columns).distinct()
 
 
 def success_rate(runs: DataFrame, by: str = "job_name") -> DataFrame:
     """Runs processed, runs failed and (processed - errors) / max(processed, 1) * 100."""
-    return (distinct_runs(runs).groupBy(by)
+    return (distinct_runs(runs, by, "status").groupBy(by)
             .agg(F.count(F.lit(1)).alias("processed"),
                  F.count_if(is_error_status(F.col("status"))).alias("errors"))
             .withColumn("success_rate",
@@ -35,7 +35,7 @@ def success_rate(runs: DataFrame, by: str = "job_name") -> DataFrame:
 
 def run_durations(runs: DataFrame) -> DataFrame:
     """Per job, over runs with a duration: count, mean and longest seconds."""
-    timed = distinct_runs(runs).where(F.col("seconds").isNotNull())
+    timed = distinct_runs(runs, "job_name", "seconds").where(F.col("seconds").isNotNull())
     return timed.groupBy("job_name").agg(F.count(F.lit(1)).alias("runs"),
                                          F.avg("seconds").alias("avg_seconds"),
                                          F.max("seconds").alias("max_seconds"))
@@ -43,7 +43,7 @@ def run_durations(runs: DataFrame) -> DataFrame:
 
 def error_counts(runs: DataFrame) -> DataFrame:
     """Failed runs per error type (null is a type of its own)."""
-    failed = distinct_runs(runs).where(is_error_status(F.col("status")))
+    failed = distinct_runs(runs, "status", "error_type").where(is_error_status(F.col("status")))
     return failed.groupBy("error_type").agg(F.count(F.lit(1)).alias("errors"))
 
 
@@ -128,3 +128,35 @@ def evaluate_alarms(points: DataFrame, rules: DataFrame,
             .select("rule_name", "metric",
                     F.timestamp_seconds(F.col("period") * period_seconds).alias("period_start"),
                     "mean_value"))
+
+
+def log_metric_points(runs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Metric points that the two logs give, in the form that the alarms read.
+
+    Every five-minute period with runs gives their number, the failed ones and the
+    success rate. Every timed run gives its seconds, every request a count of one and
+    its latency.
+    """
+    def point(metric, value, unit, time, *dimensions):
+        names = [F.struct(F.lit(n).alias("name"), F.col(c).cast("string").alias("value")) for n, c in dimensions]
+        return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("value"), F.lit(unit).alias("unit"),
+                        time.alias("event_time"),
+                        (F.array(*names) if names else F.lit(None)).cast(
+                            "array<struct<name:string,value:string>>").alias("dimensions"))
+
+    once = distinct_runs(runs, "job_name", "run_time", "status", "seconds")
+    start = F.timestamp_seconds(F.floor(F.unix_timestamp("run_time") / PERIOD_SECONDS) * PERIOD_SECONDS)
+    periods = once.groupBy(start.alias("start")).agg(
+        F.count("*").alias("runs"), F.count_if(F.coalesce(is_error_status(F.col("status")), F.lit(False))).alias("failed"))
+    at, n, failed = F.col("start"), F.col("runs"), F.col("failed")
+    of_periods = periods.select(F.explode(F.array(
+        point("processed_transactions", n, "Count", at), point("processing_errors", failed, "Count", at),
+        point("success_rate", (n - failed) / n * 100, "Percent", at))).alias("p"))
+    of_runs = once.where("seconds IS NOT NULL").select(
+        point("function_seconds", F.col("seconds"), "Seconds", F.col("run_time"), ("FunctionName", "job_name")).alias("p"))
+    time, latency = F.col("event_time"), F.col("latency_ms")
+    slow = point("api_latency", latency, "Milliseconds", time, ("Endpoint", "endpoint"))
+    of_requests = requests.select(F.explode(F.array_compact(F.array(
+        point("request_count", F.lit(1), "Count", time, ("Endpoint", "endpoint"), ("StatusCode", "status_code")),
+        F.when(latency.isNotNull(), slow)))).alias("p"))
+    return of_periods.unionAll(of_runs).unionAll(of_requests).select("p.*")

@@ -21,11 +21,8 @@ from pyspark.sql import functions as F
 
 def _bucket(value: Column, boundaries: list[float]) -> Column:
     """Number of boundaries strictly below the value: monotone in the value."""
-    v = value.cast("double")
-    expr = F.lit(0)
-    for b in boundaries:
-        expr = expr + F.when(v > F.lit(b), 1).otherwise(0)
-    return expr
+    below = F.filter(F.lit(boundaries or [0.0]), lambda b: b < value.cast("double"))
+    return F.size(below) if boundaries else F.lit(0)
 
 
 def dense_value_ranks(df: DataFrame, value_col: str, buckets: int | None = None,

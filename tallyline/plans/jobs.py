@@ -8,12 +8,14 @@ is the stored output. Defaults are those of the daily schedule.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import messages
+from tallyline.operators import audits
 from tallyline.operators import events as ev
 from tallyline.operators import feed as fd
 from tallyline.operators import filters as flt
@@ -26,7 +28,7 @@ from tallyline.session import fresh_dir, use_utc
 from tallyline.sinks import writers
 from tallyline.sources.feed import parse_sale_messages, read_feed_stream
 from tallyline.sources.split_read import read_split
-from tallyline.sources.tables import read_purchases_since, read_table
+from tallyline.sources.tables import read_purchases_since, read_table, table_path
 from tallyline.streaming import jobs as live
 from tallyline.streaming import transforms
 
@@ -57,32 +59,43 @@ def daily_provider_export(spark: SparkSession, root: str, as_of: str = AS_OF,
     rows = prov.daily_export_rows(_t(spark, root, "purchases"), _t(spark, root, "buyers"),
                                   _t(spark, root, "product_owners"), as_of)
     out = out or fresh_dir(spark, "daily_provider_export")
-    writers.export_json(rows, out, ["provider_id", "run_date"])
+    writers.export_run(rows, out, as_of)
     back = writers.read_back(spark, out, rows.schema, fmt="json")
     return back.where(F.col("run_date") == F.lit(as_of).cast("date"))
 
 
-def provider_day_documents(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """One JSON document per provider and run date holding its sorted export rows."""
+def provider_day_documents(spark: SparkSession, root: str, as_of: str = AS_OF,
+                           out: str | None = None) -> DataFrame:
+    """One JSON document per provider and run date holding its sorted export rows. A
+    rerun into the same ``out`` replaces that run date's documents."""
     rows = prov.daily_export_rows(_t(spark, root, "purchases"), _t(spark, root, "buyers"),
                                   _t(spark, root, "product_owners"), as_of)
     reports = prov.provider_reports(rows)
-    out = fresh_dir(spark, "provider_day_documents")
+    out = out or fresh_dir(spark, "provider_day_documents")
     doc = F.to_json(F.struct("provider_id", "run_date", "row_count", "report_rows"),
                     {"ignoreNullFields": "false"})
-    writers.export_text(reports.withColumn("document", doc), out, ["provider_id", "run_date"], "document")
-    stored = spark.read.text(out).select(F.from_json("value", reports.schema).alias("d")).select("d.*")
+    writers.export_run(reports.select("provider_id", "run_date", doc.alias("value")), out, as_of, fmt="text")
+    stored = spark.read.schema("value string").text(f"{out}/run_date={as_of}").select(F.from_json("value", reports.schema).alias("d")).select("d.*")
     return stored.select("provider_id", "run_date", "row_count", "report_rows")
 
 
 def backfill_provider_exports(spark: SparkSession, root: str, first_day: str = "2026-03-01",
-                              last_day: str = "2026-03-31") -> DataFrame:
-    """The exact-day export for every day of a range, one folder per provider and day."""
+                              last_day: str = "2026-03-31", out: str | None = None) -> DataFrame:
+    """The exact-day export for every day of a range, one folder per provider and day.
+    A rerun into the same ``out`` replaces the range's days, also those without rows now."""
     rows = prov.backfill_rows(_t(spark, root, "purchases"), _t(spark, root, "product_owners"),
                               first_day, last_day)
-    out = fresh_dir(spark, "backfill_provider_exports")
-    writers.export_json(rows, out, ["provider_id", "run_date"])
-    return writers.read_back(spark, out, rows.schema, fmt="json")
+    new = fresh_dir(spark, "backfill_provider_exports")
+    writers.export_json(rows, new, ["run_date", "provider_id"])
+    stored = writers.read_back(spark, new, rows.schema, fmt="json")
+    if out is None:
+        return stored
+    first = dt.date.fromisoformat(first_day)
+    for k in range((dt.date.fromisoformat(last_day) - first).days + 1):
+        day = first + dt.timedelta(days=k)
+        writers.export_run(stored.where(F.col("run_date") == F.lit(day)), out, day.isoformat())
+    back = writers.read_back(spark, out, rows.schema, fmt="json")
+    return back.where(F.col("run_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
 
 
 def export_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -353,7 +366,9 @@ def hourly_trends(spark, root, table: str | None = None):
 def provider_year_summary(spark, root, year: int = 2026, table: str | None = None):
     """Replace the monthly serving table: per provider, one year's sums and means of
     the monthly rows."""
-    summary = ev.provider_year_summary(ev.provider_monthly_metrics(_t(spark, root, "sale_log")), year)
+    in_year = (F.col("event_time") >= F.lit(f"{year}-01-01").cast("timestamp")) & (
+        F.col("event_time") < F.lit(f"{year + 1}-01-01").cast("timestamp"))
+    summary = ev.provider_year_summary(ev.provider_monthly_metrics(_t(spark, root, "sale_log").where(in_year)), year)
     table = table or fresh_dir(spark, "provider_year_summary")
     writers.replace_table(summary, table)
     return writers.read_back(spark, table, summary.schema)
@@ -413,13 +428,15 @@ def approx_distinct_clients(spark, root, rsd: float = 0.02):
 def publish_new_sales(spark, root, after: str = "2026-03-15T00:00:00Z",
                       until: str = "2026-03-15T01:00:00Z", out: str | None = None):
     """Sale log rows with after < event_time <= until as keyed JSON messages,
-    written to a folder sink named for the range (republishing replaces it)."""
+    written to a folder of the sink that is named for the range. Publishing a range
+    again replaces its folder only."""
     picked = flt.between_times(_t(spark, root, "sale_log"), after, until)
     msgs = picked.select(messages.message_key().alias("msg_key"),
                          messages.sale_event_message().alias("payload"))
-    out = out or fresh_dir(spark, "published_sales")
-    writers.export_parquet(msgs, out)
-    return writers.read_back(spark, out, msgs.schema)
+    name = "_".join("".join(c for c in t if c.isalnum()) for t in (after, until))
+    folder = f"{out or fresh_dir(spark, 'published_sales')}/{name}"
+    writers.export_parquet(msgs, folder)
+    return writers.read_back(spark, folder, msgs.schema)
 
 
 def encode_sale_messages(spark, root):
@@ -454,6 +471,14 @@ def evaluate_alarms(spark, root):
     return ops.evaluate_alarms(_t(spark, root, "metric_points"), _t(spark, root, "alarm_rules"))
 
 
+def log_metric_points(spark, root, table: str | None = None):
+    """Store metric points of the job and request logs where the alarms can read them."""
+    points = ops.log_metric_points(_t(spark, root, "job_runs"), _t(spark, root, "api_requests"))
+    table = table or fresh_dir(spark, "log_metric_points")
+    writers.replace_table(points, table)
+    return writers.read_back(spark, table, points.schema)
+
+
 def job_ledger_latest(spark, root, ledger: str | None = None):
     """Upsert the latest run of every job into the job ledger and return it."""
     latest = ops.latest_runs(_t(spark, root, "job_runs"))
@@ -487,7 +512,7 @@ def ingest_sale_feed(spark, root, out: str | None = None, checkpoint: str | None
     base = fresh_dir(spark, "ingest_sale_feed")
     out = out or f"{base}/raw_sales"
     checkpoint = checkpoint or f"{base}/_checkpoint"
-    stream = read_feed_stream(spark, root, file_glob="sale_feed.parquet")
+    stream = read_feed_stream(spark, table_path(root, "sale_feed"))
     query = live.start_ingest(stream, out, checkpoint, trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.schema(parse_sale_messages(_t(spark, root, "sale_feed")).schema).parquet(out)
@@ -553,7 +578,7 @@ def large_sale_points(spark, root, threshold: float = 10000):
 def provider_day_counters(spark, root, provider_id: str = "2", day: str = COUNTER_DAY,
                           lateness: str = "1 hour"):
     """One provider's stored daily counters for one day, as the metrics API serves
-    them: a partition-pruned lookup over the counter rows."""
+    them."""
     counters = replay.running_daily_counters(_parsed_feed(spark, root), lateness)
     one_day = counters.where(F.col("event_date") == F.lit(day).cast("date"))
     owned = flt.for_provider(one_day, provider_id, _t(spark, root, "product_owners"), "product_id")
@@ -565,3 +590,22 @@ def metric_key_counters(spark, root, lateness: str = "1 hour"):
     """The key-value serving items: daily counters of the feed under their
     ``client#product#day`` key."""
     return replay.metric_key_counters(_parsed_feed(spark, root), lateness)
+
+
+# ------------------------------------------------------------ repairs and audits
+
+def provider_isolation_audit(spark, root):
+    """Sale events booked under a provider that does not own the product."""
+    return audits.foreign_bookings(_t(spark, root, "sale_log"), _t(spark, root, "product_owners"))
+
+
+def unexported_purchases(spark, root):
+    """Purchases that no provider's export carries, with the reason and the likely product."""
+    return audits.unexported_purchases(_t(spark, root, "purchases"), _t(spark, root, "product_owners"),
+                                       _t(spark, root, "buyers"))
+
+
+def missed_live_sales(spark, root):
+    """Store sales that never reached the live feed, to be sent again."""
+    return audits.missed_sales(_t(spark, root, "store_sales"), _parsed_feed(spark, root),
+                               _t(spark, root, "product_owners"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +21,17 @@ def run_daily_export(purchases: DataFrame, buyers: DataFrame, product_owners: Da
     """All providers' daily exports in one job: JSON lines per provider and run
     date, and optionally one report document per provider and run date."""
     rows = prov.daily_export_rows(purchases, buyers, product_owners, as_of)
-    writers.export_json(rows, out, ["provider_id", "run_date"])
+    writers.export_run(rows, out, str(as_of))
     if documents:
         reports = prov.provider_reports(rows)
         doc = F.to_json(F.struct("provider_id", "run_date", "row_count", "report_rows"),
                         {"ignoreNullFields": "false"})
-        writers.export_text(reports.withColumn("document", doc), documents,
-                            ["provider_id", "run_date"], "document")
+        writers.export_run(reports.select("provider_id", "run_date", doc.alias("value")), documents, str(as_of), fmt="text")
 
 
 def refresh_serving_tables(spark: SparkSession, events: DataFrame, day: dt.date | str, year: int,
                            out: str, top_n: int = 10) -> dict[str, str]:
-    """Raw sale events → metric tables → serving tables, under ``out``.
-
-    The cleaned events feed three of the tables, so they are persisted once
-    (memory and disk, recomputed from the source if an executor is lost) instead
-    of being re-read and re-cleaned by each write.
-    """
+    """Raw sale events → metric tables → serving tables, under ``out``."""
     paths = {name: f"{out}/{name}" for name in (
         "daily_metrics", "top_clients", "provider_metrics", "hourly_trends",
         "api_monthly_metrics", "api_weekly_trends", "api_top_clients")}
@@ -47,17 +40,14 @@ def refresh_serving_tables(spark: SparkSession, events: DataFrame, day: dt.date
     top = ev.top_clients_per_provider(events, day, top_n)
     writers.replace_table(ev.provider_leaderboard(events, day), paths["top_clients"])
     writers.replace_table(top, paths["api_top_clients"])
-    cleaned = clean_events(events).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        monthly = ev.provider_monthly_metrics(cleaned)
-        writers.replace_table(monthly, paths["provider_metrics"], ["provider_id"])
-        trends = ev.hourly_trends(cleaned)
-        writers.replace_table(trends, paths["hourly_trends"])
-    finally:
-        cleaned.unpersist()
-    stored_monthly = spark.read.parquet(paths["provider_metrics"])
+    cleaned = clean_events(events)  # each of the two scans reads only the columns it needs
+    monthly = ev.provider_monthly_metrics(cleaned)
+    writers.replace_table(monthly, paths["provider_metrics"], ["provider_id"])
+    trends = ev.hourly_trends(cleaned)
+    writers.replace_table(trends, paths["hourly_trends"])
+    stored_monthly = writers.read_back(spark, paths["provider_metrics"], monthly.schema)
     writers.replace_table(ev.provider_year_summary(stored_monthly, year), paths["api_monthly_metrics"])
-    stored_trends = spark.read.parquet(paths["hourly_trends"])
+    stored_trends = writers.read_back(spark, paths["hourly_trends"], trends.schema)
     writers.replace_table(ev.typical_hours(stored_trends), paths["api_weekly_trends"])
     return paths
 

@@ -9,6 +9,8 @@ TABLE_DDL = {
     "buyers": "buyer_id BIGINT, first_name STRING, last_name STRING",
     "purchases": ("purchase_id BIGINT, buyer_id BIGINT, product STRING, "
                   "purchase_date DATE, amount DECIMAL(18,2)"),
+    "store_sales": ("purchase_id BIGINT, transaction_id STRING, buyer_id BIGINT, product STRING, "
+                    "purchase_date DATE, amount DECIMAL(18,2)"),
     "product_owners": "product_id STRING, provider_id STRING",
     "sale_log": ("transaction_id STRING, provider_id STRING, product_id STRING, "
                  "amount DOUBLE, client_id STRING, event_time TIMESTAMP"),

@@ -7,7 +7,6 @@ the frame they wrote, so nothing is inferred on the way back.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,17 @@ def export_json(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
      .option("ignoreNullFields", "false").json(path))
 
 
+def export_run(df: DataFrame, path: str, run_date: str, fmt: str = "json") -> None:
+    """One run date's export, in a folder per provider under ``run_date=...``.
+
+    The whole run date is replaced, so a provider that has no rows any more loses
+    its folder. Other run dates stay as they are.
+    """
+    (_clustered(df.drop("run_date"), ["provider_id"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("provider_id")
+     .option("ignoreNullFields", "false").format(fmt).save(f"{path}/run_date={run_date}"))
+
+
 def export_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                    replace_all: bool = True) -> None:
     """Parquet partitioned by ``partition_by``. ``replace_all`` replaces the whole
@@ -94,27 +104,35 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
                  partition_by: Sequence[str]) -> None:
     """Merge ``updates`` into a Parquet table partitioned by ``partition_by``.
 
-    Rows with the same key (null-safe) are replaced, other rows are kept. Only the
-    partitions that ``updates`` touch are read and rewritten; the merged rows are
-    staged first, so the table is never read and overwritten by one job. The
-    partition columns must be part of the key. One writer at a time.
+    Rows with the same key (null-safe) are replaced, other rows are kept. The updates
+    are computed once and staged. The values of their first partition column, a short
+    list such as dates, then limit the read of the table to the partitions they touch.
+    The merged rows are staged as well, so the table is never read and overwritten by
+    one job. The partition columns must be part of the key. One writer at a time.
     """
     if not set(partition_by) <= set(keys):
         raise ValueError("partition columns must be part of the key")
     columns = updates.columns
+    new = fresh_dir(spark, "staging")
+    updates.write.parquet(new)
+    updates = read_back(spark, new, updates.schema)
+    merged = updates
     if path_exists(spark, path):
-        existing = read_back(spark, path, updates.schema)
+        first = F.col(partition_by[0])
+        values = [row[0] for row in updates.select(first).distinct().collect()]
+        known = [v for v in values if v is not None]
+        in_touched = first.isin(known) if len(known) == len(values) else first.isin(known) | first.isNull()
+        existing = read_back(spark, path, updates.schema).where(in_touched)
         touched = updates.select(*partition_by).distinct()
         current = existing.join(touched, _same_keys(existing, touched, partition_by), "left_semi")
         kept = current.join(updates, _same_keys(current, updates, keys), "left_anti")
-        merged = kept.select(*columns).unionByName(updates.select(*columns))
-    else:
-        merged = updates.select(*columns)
+        merged = kept.select(*columns).unionByName(updates)
     staging = fresh_dir(spark, "staging")
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = read_back(spark, staging, updates.schema)
     _dynamic(staged.write).partitionBy(*partition_by).parquet(path)
     delete_own_folder(spark, staging)
+    delete_own_folder(spark, new)
 
 
 def upsert_small_table(spark: SparkSession, updates: DataFrame, path: str, key: str,
@@ -136,22 +154,31 @@ def upsert_small_table(spark: SparkSession, updates: DataFrame, path: str, key:
     delete_own_folder(spark, staging)
 
 
+def _in_blocks(df: DataFrame, rows_per_block: int) -> DataFrame:
+    """Deal the rows out so that every task but the last holds exactly ``rows_per_block``.
+
+    A row's number is its place in its scan task plus the rows of the tasks before.
+    """
+    counts = dict(df.groupBy(F.spark_partition_id()).count().collect())  # one number per scan task
+    if not counts:
+        return df.coalesce(1)
+    before = [sum(counts.get(k, 0) for k in range(task)) for task in range(max(counts) + 1)]
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    block = F.floor((F.element_at(F.lit(before), F.spark_partition_id() + 1) + place) / rows_per_block).cast("int")
+    blocks = -(-sum(counts.values()) // rows_per_block)
+    return df.withColumn("_block", block).repartitionById(blocks, F.col("_block")).drop("_block")
+
+
 def compact_table(spark: SparkSession, source: str, target: str, schema: StructType,
                   rows_per_file: int = 1_000_000, partition_by: Sequence[str] = ()) -> None:
     """Rewrite a table of many small files into few large ones at a new location.
 
-    The row count comes from Parquet footers; an unpartitioned table is spread
-    round-robin over ceil(rows / rows_per_file) tasks, so no file exceeds the
-    limit. A partitioned table is rebalanced by its partition columns and each
-    file is capped by ``maxRecordsPerFile``. The source is only read.
+    An unpartitioned table is cut into blocks of ``rows_per_file`` rows, one file
+    each. A partitioned table is rebalanced by its partition columns and each file is
+    capped by ``maxRecordsPerFile``. The source is only read.
     """
     df = spark.read.schema(schema).parquet(source)
-    writer_df = df
-    if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
-    else:
-        rows = df.count()
-        writer_df = df.repartition(max(1, math.ceil(rows / rows_per_file)))
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else _in_blocks(df, rows_per_file)
     writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", str(rows_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

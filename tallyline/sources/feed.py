@@ -27,7 +27,22 @@ _ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?
 
 # Every field read as a VARIANT, so its JSON type can be checked: an absent field
 # is SQL null, a JSON null is a variant null.
-_MESSAGE_SCHEMA = ", ".join(f"`{name}` VARIANT" for name in REQUIRED_FIELDS)
+_FIELDS = ", ".join(f"`{name}`: VARIANT" for name in REQUIRED_FIELDS)
+_MESSAGE_SCHEMA = f"m ARRAY<STRUCT<{_FIELDS}>>, z INT"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _with_message(messages: DataFrame, keep: tuple[str, ...], text: Column) -> DataFrame:
+    """``keep``, the payload text, and ``_m``: its fields, or null unless it is one whole JSON object.
+
+    The parser stops at the end of a first object and ignores what follows. So the
+    payload is read as the only item of a list with another field behind it, which
+    is reached only when nothing else is there.
+    """
+    wrapped = F.concat(F.lit('{"m":['), text, F.lit('],"z":1}'))
+    read = messages.select(*keep, text.alias("payload"), F.from_json(wrapped, _MESSAGE_SCHEMA, _STRICT_JSON).alias("_j"))
+    whole = (F.col("_j.z") == 1) & (F.size("_j.m") == 1)
+    return read.select(*keep, "payload", F.when(whole, F.col("_j.m")[0]).alias("_m"))
 
 
 def _kind(value: Column) -> Column:
@@ -65,7 +80,7 @@ def parse_sale_messages(messages: DataFrame, keep: tuple[str, ...] = ("shard", "
     parsed once per message into a struct of variants; the typed columns are read
     from that struct in a second projection.
     """
-    doc = messages.select(*keep, F.from_json(F.col(payload).cast("string"), _MESSAGE_SCHEMA).alias("_m"))
+    doc = _with_message(messages, keep, F.col(payload).cast("string"))
     field = {name: F.col(f"_m.`{name}`") for name in REQUIRED_FIELDS}
     return doc.select(
         *keep,
@@ -86,11 +101,9 @@ def message_faults(messages: DataFrame, keep: tuple[str, ...] = ("shard", "msg_o
     absent; present with null is not missing), 'bad_amount' (present, not null,
     not a JSON number), 'bad_timestamp' (present, not null, not an ISO-8601 time
     with zone). The payload is parsed once per message."""
-    doc = messages.select(*keep, F.col(payload).cast("string").alias("payload"),
-                          F.try_parse_json(F.col(payload).cast("string")).alias("_doc"))
-    members = doc.select(*keep, "payload", F.coalesce(_kind(F.col("_doc")).startswith("OBJECT<"),
-                                                      F.lit(False)).alias("_object"),
-                         *[F.variant_get("_doc", f"$.{n}", "variant").alias(f"_f_{n}") for n in REQUIRED_FIELDS])
+    doc = _with_message(messages, keep, F.col(payload).cast("string"))
+    members = doc.select(*keep, "payload", F.col("_m").isNotNull().alias("_object"),
+                         *[F.col(f"_m.`{n}`").alias(f"_f_{n}") for n in REQUIRED_FIELDS])
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | F.col(f"_f_{name}").isNull()
@@ -116,19 +129,19 @@ def faulty_messages(messages: DataFrame, keep: tuple[str, ...] = ("shard", "msg_
     return faults.select(*keep, F.explode(F.array_compact(F.array("reason"))).alias("reason"), "payload")
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def read_feed_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to sale messages landing as Parquet files in ``folder``.
+    """Subscribe to sale messages landing as Parquet files in a folder, or in one file.
 
     A broker topic gives the same columns after renaming (partition to shard,
     offset to msg_offset, timestamp to arrival_time, key and value).
     """
     reader = spark.readStream.schema(table_schema("sale_feed"))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # As a pattern the path may name a folder of part files or a single file.
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str,

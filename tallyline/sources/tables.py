@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyline.schemas import table_schema
 
@@ -30,6 +31,12 @@ def read_purchases_since(spark: SparkSession, root: str,
 
 
 def read_json_events(spark: SparkSession, path: str) -> DataFrame:
-    """Batch JSON lines of typed sale events, with the declared schema (the time
-    field is ``event_time``); malformed lines give null fields."""
-    return spark.read.schema(table_schema("sale_log")).option("mode", "PERMISSIVE").json(path)
+    """Sale events from JSON lines, with a declared schema.
+
+    The JSON field ``timestamp`` gives event_time. Missing fields, and all fields of
+    a malformed line, are null.
+    """
+    columns = table_schema("sale_log")
+    schema = StructType([StructField("timestamp" if f.name == "event_time" else f.name, f.dataType) for f in columns])
+    events = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return events.withColumnRenamed("timestamp", "event_time").select(*columns.fieldNames())

@@ -16,7 +16,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ("buyers", "purchases", "product_owners", "sale_log", "sale_feed", "checkout_txns",
-          "job_runs", "api_requests", "metric_points", "alarm_rules", "staff", "departments")
+          "job_runs", "api_requests", "metric_points", "alarm_rules", "staff", "departments", "store_sales")
 
 
 def data_root() -> Path:

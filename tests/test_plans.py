@@ -30,14 +30,14 @@ def test_daily_export_plan_writes_exports_and_documents(spark, sf001):
     serving.run_daily_export(read_table(spark, sf001, "purchases"), read_table(spark, sf001, "buyers"),
                              read_table(spark, sf001, "product_owners"), "2026-03-31",
                              f"{out}/exports", f"{out}/documents")
-    export_folders = glob.glob(f"{out}/exports/provider_id=*/run_date=2026-03-31")
-    document_folders = glob.glob(f"{out}/documents/provider_id=*/run_date=2026-03-31")
+    export_folders = glob.glob(f"{out}/exports/run_date=2026-03-31/provider_id=*")
+    document_folders = glob.glob(f"{out}/documents/run_date=2026-03-31/provider_id=*")
     assert export_folders and len(export_folders) == len(document_folders)
 
 
 def test_ingest_plan_runs_two_queries(spark, sf0001):
     base = tempfile.mkdtemp(prefix="ingest-")
-    stream = read_feed_stream(spark, sf0001, file_glob="sale_feed.parquet")
+    stream = read_feed_stream(spark, f"{sf0001}/sale_feed.parquet")
     queries = serving.start_ingest_with_metrics(stream, f"{base}/out", f"{base}/checkpoints",
                                                 {"availableNow": True})
     for q in queries:
@@ -50,7 +50,7 @@ def test_ingest_plan_runs_two_queries(spark, sf0001):
 def test_json_events_round_trip(spark, sf0001):
     path = tempfile.mkdtemp(prefix="json-events-") + "/events"
     events = read_table(spark, sf0001, "sale_log")
-    events.write.option("ignoreNullFields", "false").json(path)
+    events.withColumnRenamed("event_time", "timestamp").write.json(path)
     back = read_json_events(spark, path)
     assert back.count() == events.count()
     assert back.where(F.col("event_time").isNotNull()).count() == events.where(
