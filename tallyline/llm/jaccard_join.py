@@ -38,6 +38,7 @@ SAMPLE = 64
 LEAST_SHARED = 18
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 KEPT_WORDS = 500_000
+FEW_NUMBERS = 1_000
 
 
 class WordHashes(dict):
@@ -104,28 +105,32 @@ class Index:
             return []
         # The longest lists are set aside; a partner is on enough of the short ones.
         aside = min(overlap - 1, int(overlap / (0.01 * np.log2(len(lists[-1]) + 1) + 1)))
-        short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
-        out = []
-        number, count = -1, 0
-        for now in heapq.merge(*short, (1 << 62,)):
-            if now == number:
-                count += 1
-                continue
-            if count >= overlap - aside and count + self._probe(long, number, overlap - count) >= overlap:
-                out.append(number)
-            number, count = now, 1
-        return out
-
-    @staticmethod
-    def _probe(lists: list[array], number: int, needed: int) -> int:
-        """On how many lists the number is, as far as ``needed`` can still be reached."""
-        found = 0
-        for k, numbers in enumerate(lists):
-            if found >= needed or found + len(lists) - k < needed:
-                break
-            at = np.frombuffer(numbers, np.int64).searchsorted(number)
-            found += at < len(numbers) and numbers[at] == number
-        return found
+        found, counts = np.unique(merged(lists[:len(lists) - aside]), return_counts=True)
+        for left, numbers in zip(range(aside, 0, -1), lists[len(lists) - aside:]):
+            if left % 16 == 0 or left == aside:  # who cannot reach the overlap any more is not probed
+                hopeful = counts + left >= overlap
+                found, counts = found[hopeful], counts[hopeful]
+                if not len(found):
+                    break
+            numbers = np.frombuffer(numbers, np.int64)
+            at = numbers.searchsorted(found)
+            at[at == len(numbers)] = 0
+            counts += numbers[at] == found
+        return found[counts >= overlap].tolist()
+
+
+def merged(lists: list[array]) -> np.ndarray:
+    """All numbers of sorted lists in order. Where they are many, a heap gives the two shortest lists to merge next."""
+    if sum(map(len, lists)) < FEW_NUMBERS:
+        return np.fromiter(heapq.merge(*lists), np.int64)
+    heap = [(len(numbers), k, np.frombuffer(numbers, np.int64)) for k, numbers in enumerate(lists)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        _, k, a = heapq.heappop(heap)
+        both = np.concatenate([a, heap[0][2]])
+        both.sort(kind="stable")  # two sorted runs: this merges them
+        heapq.heapreplace(heap, (len(both), k, both))
+    return heap[0][2]
 
 
 class Group:
@@ -247,7 +252,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("first_id"), F.min_by("sample", "doc_id").alias("sample"), F.max("size").alias("size"))
                .filter("first_id IS NOT NULL"))
     blocks = candidate_blocks(classes.select(F.col("first_id").alias("doc_id"), "size", "sample"))
-    sets = map_rows(texts.join(blocks, "doc_id").select("block", "doc_id", "text"), _sets,
+    # The blocks grow with the corpus, so they are never broadcast.
+    sets = map_rows(texts.join(blocks.hint("merge"), "doc_id").select("block", "doc_id", "text"), _sets,
                     "block long, size long, doc_id long, tokens binary")
     found = (map_rows(sets.repartition("block").sortWithinPartitions("block", "size", "doc_id"), _search_blocks,
                       "first_id long, component long").groupBy("first_id").agg(F.min("component").alias("component")))
