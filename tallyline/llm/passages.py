@@ -159,7 +159,9 @@ def _align_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
         back, source_back = extended(c, d)
         words = [*c[:back][::-1], *inner.split(), *a[:ahead]]
         source_words = [*d[:source_back][::-1], *source_inner.split(), *b[:source_ahead]]
-        common = common_words(words, source_words)
+        if min(len(words), len(source_words)) < LEAST_WORDS:
+            continue
+        common = len(words) if words == source_words else common_words(words, source_words)
         alike = 2 * common / (len(words) + len(source_words))
         if common >= LEAST_WORDS and alike >= LEAST_LIKENESS:
             yield (doc_id, start - reach(left, back, True), last + reach(right, ahead, False), source_id,
@@ -192,7 +194,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     table gives an empty result. Other columns are not read.
     """
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    found = map_rows(texts, _seed_rows, "token long, doc_id long, start long")
+    found = staged(map_rows(texts, _seed_rows, "token long, doc_id long, start long"), "seeds")
     first = (found.groupBy("token").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
              .filter("first.doc_id < last_id")
              .select("token", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start")))
