@@ -31,8 +31,9 @@ from tallyline.llm.perfect_hash import PerfectHash, mixed
 from tallyline.llm.storage import open_file, staged, write_new_file
 from tallyline.session import fresh_dir
 
-KEPT_PIECES = 600_000
+KEPT_PIECES = 900_000
 LONG_PIECE = 200
+SPACE_LETTER = "Ġ"  # what byte-level vocabularies write for a space
 KEYS_PER_INDEX = 500_000
 FINGERPRINT_SEED = 1_000
 RUN = re.compile(r"\s\s")
@@ -52,6 +53,9 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for piece, i in vocabulary.items() if piece.startswith(SPACE_LETTER)]] = True
         self.known: dict[str, bytes] = {}
 
     def _pack(self, texts: list[str]) -> list[bytes]:
@@ -59,19 +63,38 @@ class PieceEncoder:
         return [np.array(e.ids, kind).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces not met before, each with the space in front of it.
+
+        Pieces without a space of their own are encoded as one text, and the ids that
+        start with a space show where each piece begins.
+        """
+        plain = [p for p in pieces if " " not in p]
+        [packed] = self._pack(["".join([f" {p}" for p in plain])])
+        starts = (np.flatnonzero(self.spaced[np.frombuffer(packed, f"<u{self.width}")]) * self.width).tolist()
+        if len(starts) != len(plain):
+            return dict(zip(pieces, self._pack([f" {p}" for p in pieces])))
+        out = {p: packed[a:b] for p, a, b in zip(plain, starts, [*starts[1:], len(packed)])}
+        rest = [p for p in pieces if p not in out]
+        return out | dict(zip(rest, self._pack([f" {p}" for p in rest])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        cut = []
+        known, new, cut = self.known, set(), []
         for text in texts:
             # Runs of white space need the careful cut.
             pieces = CUT.split(text) if RUN.search(text) else text.split(" ")
-            cut.append([pieces[0], *[f" {p}" for p in pieces[1:]]])
-        known = self.known
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        here = dict(zip(new, self._pack(new)))
-        if len(known) < KEPT_PIECES:
-            known.update((p, ids) for p, ids in here.items() if len(p) < LONG_PIECE)
-        return [b"".join([known[p] if p in known else here[p] for p in pieces]) for pieces in cut]
+            cut.append(pieces)
+            new |= {*pieces[1:]}.difference(known)
+        here = self._encode_new(list(new))
+        known.update(here)
+        firsts = self._pack([pieces[0] for pieces in cut])
+        out = [first + b"".join(map(known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
+        full = len(known) > KEPT_PIECES
+        for piece in here:
+            if full or len(piece) > LONG_PIECE:
+                del known[piece]
+        return out
 
 
 @lru_cache(maxsize=2)
