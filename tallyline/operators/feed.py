@@ -13,9 +13,9 @@ SALE_FIELDS = ("transaction_id", "provider_id", "product_id", "amount", "client_
 REALTIME_TARGET_SECONDS = 60
 
 
-def first_arrivals(parsed: DataFrame) -> DataFrame:
+def first_arrivals(parsed: DataFrame, keep: tuple[str, ...] = ("shard", "msg_offset")) -> DataFrame:
     """Keep the first arrival, by (arrival_time, shard, msg_offset), of every
-    transaction id; messages without an id all stay.
+    transaction id; messages without an id all stay. Returns ``keep`` and the sale fields.
 
     The minimum of a struct led by the arrival order is a plain aggregate, so each
     task keeps one candidate per id before the shuffle, even for a hot id."""
@@ -24,7 +24,7 @@ def first_arrivals(parsed: DataFrame) -> DataFrame:
              .groupBy("transaction_id").agg(F.min(ordered).alias("_first"))
              .select("_first.*"))
     no_id = parsed.where(F.col("transaction_id").isNull())
-    cols = ["shard", "msg_offset", *SALE_FIELDS]
+    cols = [*keep, *SALE_FIELDS]
     return keyed.select(*cols).unionByName(no_id.select(*cols))
 
 

@@ -9,10 +9,12 @@ is the stored output. Defaults are those of the daily schedule.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyline.functions import messages
 from tallyline.operators import audits
@@ -226,9 +228,8 @@ def purchases_since(spark, root, since: str | None = "2026-01-01"):
 def read_purchases_split(spark, root, splits: int = 16):
     """The purchases store read as ``splits`` ranges of purchase_id. A database is
     read with ``tallyline.sources.split_read.read_jdbc_split``; the Parquet copy
-    under ``root`` is read the same way, one pushed range scan per split."""
-    use_utc(spark)
-    return read_split(lambda: read_table(spark, root, "purchases"), "purchase_id", splits)
+    under ``root`` is scanned once and dealt out by range."""
+    return read_split(_t(spark, root, "purchases"), "purchase_id", splits)
 
 
 def sales_in_range(spark, root, after_id: int = 0, until_id: int = 250_000):
@@ -504,25 +505,30 @@ def parse_feed_batch(spark, root):
     return parse_sale_messages(_t(spark, root, "sale_feed"))
 
 
+def _drained(spark: SparkSession, root: str, start: Callable[..., StreamingQuery], schema: StructType,
+             out: str | None, checkpoint: str | None) -> DataFrame:
+    """Run a live job over the stored feed until nothing is left, and return its table.
+
+    A rerun with the same ``out`` and ``checkpoint`` adds only what arrived since.
+    """
+    base = fresh_dir(spark, "live")
+    out, checkpoint = out or f"{base}/table", checkpoint or f"{base}/_checkpoint"
+    messages = read_feed_stream(spark, table_path(root, "sale_feed"))
+    start(messages, out, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    return writers.read_back(spark, out, schema)
+
+
 def ingest_sale_feed(spark, root, out: str | None = None, checkpoint: str | None = None):
-    """Stream the feed into the typed raw sale table and return the table. The run
-    drains what is there (availableNow); a rerun with the same checkpoint adds
-    only messages that arrived since."""
-    use_utc(spark)
-    base = fresh_dir(spark, "ingest_sale_feed")
-    out = out or f"{base}/raw_sales"
-    checkpoint = checkpoint or f"{base}/_checkpoint"
-    stream = read_feed_stream(spark, table_path(root, "sale_feed"))
-    query = live.start_ingest(stream, out, checkpoint, trigger={"availableNow": True})
-    query.awaitTermination()
-    return spark.read.schema(parse_sale_messages(_t(spark, root, "sale_feed")).schema).parquet(out)
+    """Stream the feed into the typed raw sale table and return the table."""
+    return _drained(spark, root, live.start_ingest, parse_sale_messages(_t(spark, root, "sale_feed")).schema,
+                    out, checkpoint)
 
 
-def dedup_sale_stream(spark, root):
-    """The first arrival of every transaction id in the feed; messages without an id all kept."""
-    return fd.first_arrivals(_parsed_feed(spark, root)).select(
-        "shard", "msg_offset", "transaction_id", "provider_id", "product_id", "amount", "client_id",
-        "event_time")
+def dedup_sale_stream(spark, root, out: str | None = None, checkpoint: str | None = None):
+    """Stream the first arrival of every transaction id in the feed, and all messages
+    without an id, into the deduplicated raw table and return the table."""
+    return _drained(spark, root, live.start_dedup_ingest, fd.first_arrivals(_parsed_feed(spark, root)).schema,
+                    out, checkpoint)
 
 
 def feed_freshness(spark, root):
@@ -530,9 +536,11 @@ def feed_freshness(spark, root):
     return fd.feed_freshness(_parsed_feed(spark, root))
 
 
-def unparsable_messages(spark, root):
-    """Feed messages that cannot give a complete typed sale, with the reason."""
-    return fd.unparsable_messages(_t(spark, root, "sale_feed"))
+def unparsable_messages(spark, root, out: str | None = None, checkpoint: str | None = None):
+    """Stream feed messages that cannot give a complete typed sale into the quarantine
+    table, with the reason, and return the table."""
+    return _drained(spark, root, live.start_quarantine, fd.unparsable_messages(_t(spark, root, "sale_feed")).schema,
+                    out, checkpoint)
 
 
 def stream_batch_reconciliation(spark, root):
@@ -555,9 +563,13 @@ def minute_throughput(spark, root, max_count: int = 1000, lateness: str = "1 min
     return replay.minute_throughput(_parsed_feed(spark, root), max_count, lateness)
 
 
-def running_daily_counters(spark, root, lateness: str = "1 hour"):
-    """Per client, product and day: the live counters after the whole feed."""
-    return replay.running_daily_counters(_parsed_feed(spark, root), lateness)
+def running_daily_counters(spark, root, lateness: str = "1 hour", table: str | None = None):
+    """Store the live counters per client, product and day, as they are after the whole
+    feed, and return the table. Days that the feed does not touch stay as they are."""
+    counters = replay.running_daily_counters(_parsed_feed(spark, root), lateness)
+    table = table or fresh_dir(spark, "daily_counters")
+    writers.export_parquet(counters, table, ["event_date"], replace_all=False)
+    return writers.read_back(spark, table, counters.schema)
 
 
 def late_event_report(spark, root, lateness: str = "1 minute"):
@@ -565,21 +577,29 @@ def late_event_report(spark, root, lateness: str = "1 minute"):
     return replay.late_messages(_parsed_feed(spark, root), lateness)
 
 
-def large_sale_alerts(spark, root, threshold: float = 1000):
-    """One WARN alert per feed sale above a threshold."""
-    return transforms.large_sale_alerts(_parsed_feed(spark, root), threshold)
+def large_sale_alerts(spark, root, threshold: float = 1000, out: str | None = None, checkpoint: str | None = None):
+    """Stream one WARN alert per feed sale above a threshold into the alert table and return the table."""
+    def start(messages, *places, trigger):
+        return live.start_alerts(parse_sale_messages(messages), *places, threshold, trigger)
+
+    return _drained(spark, root, start, transforms.large_sale_alerts(_parsed_feed(spark, root)).schema, out, checkpoint)
+
 
+def large_sale_points(spark, root, threshold: float = 10000, out: str | None = None, checkpoint: str | None = None):
+    """Stream one metric point per feed sale above a threshold into the point table and return the table."""
+    def start(messages, *places, trigger):
+        return live.start_points(parse_sale_messages(messages), *places, threshold, trigger)
 
-def large_sale_points(spark, root, threshold: float = 10000):
-    """One metric point per feed sale above a large-sale threshold."""
-    return transforms.large_sale_points(_parsed_feed(spark, root), threshold)
+    return _drained(spark, root, start, transforms.large_sale_points(_parsed_feed(spark, root)).schema, out, checkpoint)
 
 
 def provider_day_counters(spark, root, provider_id: str = "2", day: str = COUNTER_DAY,
-                          lateness: str = "1 hour"):
-    """One provider's stored daily counters for one day, as the metrics API serves
-    them."""
-    counters = replay.running_daily_counters(_parsed_feed(spark, root), lateness)
+                          lateness: str = "1 hour", table: str | None = None):
+    """One provider's daily counters for one day, as the metrics API serves them: from
+    the stored counter ``table``, of which one partition is read, else from the feed."""
+    use_utc(spark)
+    counters = (writers.read_back(spark, table, table_schema("daily_counters")) if table
+                else replay.running_daily_counters(_parsed_feed(spark, root), lateness))
     one_day = counters.where(F.col("event_date") == F.lit(day).cast("date"))
     owned = flt.for_provider(one_day, provider_id, _t(spark, root, "product_owners"), "product_id")
     return owned.select("client_id", "product_id", "event_date", "txn_count", "total_amount",

@@ -4,6 +4,7 @@ serving tables from raw sale events, and the live ingest."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,25 +31,33 @@ def run_daily_export(purchases: DataFrame, buyers: DataFrame, product_owners: Da
 
 
 def refresh_serving_tables(spark: SparkSession, events: DataFrame, day: dt.date | str, year: int,
-                           out: str, top_n: int = 10) -> dict[str, str]:
-    """Raw sale events → metric tables → serving tables, under ``out``."""
+                           out: str, top_n: int = 10, database: str | None = None) -> dict[str, str]:
+    """Raw sale events → metric tables → serving tables, under ``out``. With ``database``,
+    the replaced tables are also tables of that catalog database, created if missing."""
     paths = {name: f"{out}/{name}" for name in (
         "daily_metrics", "top_clients", "provider_metrics", "hourly_trends",
         "api_monthly_metrics", "api_weekly_trends", "api_top_clients")}
+
+    def store(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        if database:
+            writers.replace_catalog_table(spark, df, database, name, partition_by, path=paths[name])
+        else:
+            writers.replace_table(df, paths[name], partition_by)
+
     writers.upsert_table(spark, ev.daily_metrics(events, day), paths["daily_metrics"],
                          ["event_date", "provider_id", "client_id"], ["event_date", "provider_id"])
     top = ev.top_clients_per_provider(events, day, top_n)
-    writers.replace_table(ev.provider_leaderboard(events, day), paths["top_clients"])
-    writers.replace_table(top, paths["api_top_clients"])
+    store(ev.provider_leaderboard(events, day), "top_clients")
+    store(top, "api_top_clients")
     cleaned = clean_events(events)  # each of the two scans reads only the columns it needs
     monthly = ev.provider_monthly_metrics(cleaned)
-    writers.replace_table(monthly, paths["provider_metrics"], ["provider_id"])
+    store(monthly, "provider_metrics", ["provider_id"])
     trends = ev.hourly_trends(cleaned)
-    writers.replace_table(trends, paths["hourly_trends"])
+    store(trends, "hourly_trends")
     stored_monthly = writers.read_back(spark, paths["provider_metrics"], monthly.schema)
-    writers.replace_table(ev.provider_year_summary(stored_monthly, year), paths["api_monthly_metrics"])
+    store(ev.provider_year_summary(stored_monthly, year), "api_monthly_metrics")
     stored_trends = writers.read_back(spark, paths["hourly_trends"], trends.schema)
-    writers.replace_table(ev.typical_hours(stored_trends), paths["api_weekly_trends"])
+    store(ev.typical_hours(stored_trends), "api_weekly_trends")
     return paths
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of every input table and of the parsed sale message.
+"""Declared schemas of the input tables, the stored daily counters and the parsed sale message.
 
 Nothing is inferred: every read in this library passes one of these.
 """
@@ -30,6 +30,8 @@ TABLE_DDL = {
     "staff": ("staff_id BIGINT, full_name STRING, department_id BIGINT, "
               "salary DECIMAL(18,2), hired DATE"),
     "departments": "department_id BIGINT, dept_name STRING",
+    "daily_counters": ("client_id STRING, product_id STRING, event_date DATE, txn_count BIGINT, "
+                       "total_amount DOUBLE, last_event_time TIMESTAMP"),
 }
 
 # The typed sale event: the raw sale table, the sale log and parsed feed messages.

@@ -75,14 +75,18 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, name: str,
-                          partition_by: Sequence[str] = (), location: str | None = None) -> None:
+                          partition_by: Sequence[str] = (), location: str | None = None,
+                          path: str | None = None) -> None:
     """Replace a whole table in the session catalog, creating its database if
-    missing (at ``location`` when given, else in the warehouse)."""
+    missing (at ``location`` when given, else in the warehouse). The table lies in its
+    database, or at ``path``."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(f"`{database}`.`{name}`")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.schemas import table_schema
+from tallyline.session import is_single_file
 
 TEXT_FIELDS = ("transaction_id", "provider_id", "product_id", "client_id")
 REQUIRED_FIELDS = ("transaction_id", "provider_id", "product_id", "amount", "client_id",
@@ -139,9 +140,10 @@ def read_feed_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(table_schema("sale_feed"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, _, name = path.rstrip("/").rpartition("/")
-    # As a pattern the path may name a folder of part files or a single file.
-    return reader.parquet(f"{folder}/{{{name}}}")
+    if is_single_file(spark, path):  # a stream takes a file only as a match of a pattern
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return reader.parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str,

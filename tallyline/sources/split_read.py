@@ -1,48 +1,20 @@
 """Parallel reads of a relational store split into ranges of a numeric column.
 
-The ranges tile the whole line: the first is open below (and takes nulls), the
-last is open above, and neighbours share a boundary as ``(lo, hi]``, so no row is
-lost or read twice whatever the number of splits. Bounds come from one MIN/MAX
-aggregate, answered from Parquet footers or by the database.
+The ranges tile the whole line: the first is open below and takes nulls, and the
+last is open above, so no row is lost or read twice whatever the number of splits.
+A database gets one query for each range. A file table cannot skip rows by a column
+it is not sorted by, so it is scanned once and then dealt out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def range_predicates(column: str, lower: int, upper: int, splits: int) -> list[Column]:
-    """``splits`` predicates covering every value of ``column`` (and nulls) once."""
-    splits = max(1, int(splits))
-    if splits == 1 or upper <= lower:
-        return [F.lit(True)]
-    step = (upper - lower) / splits
-    cuts = sorted({int(lower + step * i) for i in range(1, splits)})
-    col = F.col(column)
-    preds = [col.isNull() | (col <= cuts[0])]
-    preds += [(col > lo) & (col <= hi) for lo, hi in zip(cuts, cuts[1:])]
-    preds.append(col > cuts[-1])
-    return preds
-
-
-def read_split(scan: Callable[[], DataFrame], column: str, splits: int = 16) -> DataFrame:
-    """Read ``scan()`` as ``splits`` range-filtered scans, each pushed to the source.
-
-    ``scan`` returns a fresh scan with a declared schema. With files clustered by
-    the column, each range reads only its own row groups.
-    """
-    bounds = scan().agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect()[0]
-    if bounds.lo is None:
-        return scan()
-    parts = [scan().where(p) for p in range_predicates(column, bounds.lo, bounds.hi, splits)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+def read_split(table: DataFrame, column: str, splits: int = 16) -> DataFrame:
+    """The rows of ``table``, scanned once, in ``splits`` partitions by ranges of ``column``."""
+    return table.repartitionByRange(max(1, int(splits)), column)
 
 
 def read_jdbc_split(spark: SparkSession, url: str, table: str, column: str, schema: StructType,

@@ -2,58 +2,37 @@
 
 Spark's streaming ``dropDuplicates`` keeps whichever copy of an id reaches the
 state store first inside a micro-batch. The raw table needs the earliest copy by
-(arrival_time, shard, msg_offset), so this stateful operator sorts each id's
-copies within the batch and remembers the ids it has emitted. The state per id is
-one flag; ``retention`` bounds it by an arrival-time watermark when ids may be
-forgotten after a while.
+(arrival_time, shard, msg_offset). So each micro-batch is reduced to its first
+arrivals, and the ids that earlier batches stored are dropped from these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-ORDER = ["arrival_time", "shard", "msg_offset"]
-OUTPUT_DDL = ("shard INT, msg_offset BIGINT, arrival_time TIMESTAMP, transaction_id STRING, "
-              "provider_id STRING, product_id STRING, amount DOUBLE, client_id STRING, "
-              "event_time TIMESTAMP")
-STATE_DDL = "seen BOOLEAN"
-
-
-def _first_unseen(expires: bool):
-    """The per-id step: emit the earliest copy of an id not emitted before."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        state.update((True,))
-        if expires:
-            latest = int(rows["arrival_time"].max().timestamp() * 1000)
-            state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + 1)
-        yield rows.sort_values(ORDER, kind="stable").head(1)
-
-    return step
-
-
-def first_arrivals_stream(events: DataFrame, retention: str | None = None) -> DataFrame:
-    """Keep the first arrival of every transaction id of a stream of parsed sale
-    messages (with shard, msg_offset and arrival_time); messages without an id all
-    pass. With ``retention``, ids older than that behind the arrival watermark are
-    forgotten."""
-    cols = [c.split(" ")[0] for c in OUTPUT_DDL.split(", ")]
-    keyed = events.where(F.col("transaction_id").isNotNull()).select(*cols)
-    timeout = GroupStateTimeout.NoTimeout
-    if retention:
-        keyed = keyed.withWatermark("arrival_time", retention)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    firsts = keyed.groupBy("transaction_id").applyInPandasWithState(
-        _first_unseen(retention is not None), OUTPUT_DDL, STATE_DDL, "append", timeout)
-    return firsts.unionByName(events.where(F.col("transaction_id").isNull()).select(*cols))
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tallyline.operators.feed import first_arrivals
+from tallyline.session import path_exists
+from tallyline.sinks.writers import read_back
+
+
+def store_first_arrivals(batch: DataFrame, table: str, number: int, retention: str | None = None) -> None:
+    """Store the messages of one micro-batch whose transaction id was not seen before.
+
+    ``batch`` holds parsed messages with shard, msg_offset and arrival_time; those
+    without an id are all stored. Every batch has a folder of its own, so a batch that
+    is replayed after a failure replaces what it wrote. With ``retention``, ids that
+    arrived longer than that before the batch are not looked up any more.
+    """
+    spark = batch.sparkSession
+    new = first_arrivals(batch, keep=("shard", "msg_offset", "arrival_time"))
+    columns = new.columns
+    if number > 0 and path_exists(spark, table):
+        schema = StructType([*new.schema.fields, StructField("batch", LongType())])
+        stored = read_back(spark, table, schema).where(F.col("batch") < number)
+        if retention:
+            oldest = batch.agg((F.min("arrival_time") - F.expr(f"INTERVAL {retention}")).cast("string")).first()[0]
+            stored = stored.where(F.col("arrival_time") >= F.lit(oldest).cast("timestamp"))
+        new = new.join(stored.select("transaction_id"), "transaction_id", "left_anti")
+    new.select(*columns).write.mode("overwrite").parquet(f"{table}/batch={number}")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.sinks.writers import append_stream, upsert_table
 from tallyline.sources.feed import faulty_messages, parse_sale_messages
 from tallyline.streaming import transforms
-from tallyline.streaming.dedup import first_arrivals_stream
+from tallyline.streaming.dedup import store_first_arrivals
 
 COUNTER_KEYS = ("client_id", "product_id", "event_date")
 
@@ -31,10 +31,16 @@ def start_quarantine(messages: DataFrame, out: str, checkpoint: str,
 def start_dedup_ingest(messages: DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None, retention: str | None = None) -> StreamingQuery:
     """Messages → raw sale table keeping the first arrival of every transaction id
-    (by arrival time, shard and offset), across batches and restarts."""
+    (by arrival time, shard and offset), across batches and restarts. The table is
+    partitioned by batch number, so it belongs to one checkpoint."""
     parsed = parse_sale_messages(messages, keep=("shard", "msg_offset", "arrival_time"))
-    events = first_arrivals_stream(parsed, retention)
-    return append_stream(events, out, checkpoint, trigger)
+
+    def store(batch: DataFrame, number: int) -> None:
+        store_first_arrivals(batch, out, number, retention)
+
+    return (parsed.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .foreachBatch(store).start())
 
 
 def start_windowed(events: DataFrame, which: str, out: str, checkpoint: str,

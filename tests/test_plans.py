@@ -12,6 +12,7 @@ from tallyline.operators import events as ev
 from tallyline.plans import serving
 from tallyline.sources.feed import read_feed_stream
 from tallyline.sources.tables import read_json_events, read_table
+from tests.compare import assert_rows_match
 
 
 def test_refresh_serving_tables(spark, sf001):
@@ -25,6 +26,18 @@ def test_refresh_serving_tables(spark, sf001):
     assert weekly.count() == ev.typical_hours(ev.hourly_trends(events)).count()
 
 
+def test_serving_tables_in_a_database(spark, sf0001, tmp_path):
+    events = read_table(spark, sf0001, "sale_log")
+    for _ in range(2):  # the second run replaces the tables
+        serving.refresh_serving_tables(spark, events, "2026-03-16", 2026, str(tmp_path), database="serving_refresh")
+    monthly = ev.provider_monthly_metrics(events)
+    stored = spark.table("serving_refresh.provider_metrics")
+    assert dict(stored.dtypes)["provider_id"] == "string"
+    assert_rows_match(stored.select(*monthly.columns).collect(), monthly.collect(), context="monthly metrics")
+    hours = ev.typical_hours(ev.hourly_trends(events))
+    assert_rows_match(spark.table("serving_refresh.api_weekly_trends").collect(), hours.collect(), context="typical hours")
+
+
 def test_daily_export_plan_writes_exports_and_documents(spark, sf001):
     out = tempfile.mkdtemp(prefix="daily-")
     serving.run_daily_export(read_table(spark, sf001, "purchases"), read_table(spark, sf001, "buyers"),

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from collections import Counter
 import tempfile
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import replay
 from tallyline.operators.ranking import competition_rank
 from tallyline.sources.feed import parse_sale_messages, read_feed_stream
-from tallyline.sources.split_read import range_predicates
+from tallyline.sources.split_read import read_split
 from tallyline.streaming import jobs as live
 from tests.compare import assert_rows_match
 
@@ -40,12 +41,12 @@ def test_competition_rank_matches_brute_force(spark, values, buckets):
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(ids=st.lists(st.one_of(st.none(), st.integers(-1000, 1000)), min_size=1, max_size=30),
        splits=st.integers(1, 12))
-def test_range_predicates_tile_every_value(spark, ids, splits):
-    df = spark.createDataFrame([(i,) for i in ids], "k BIGINT")
-    numbers = [i for i in ids if i is not None] or [0]
-    preds = range_predicates("k", min(numbers), max(numbers), splits)
-    hits = df.select(sum(F.when(p, 1).otherwise(0) for p in preds).alias("n")).collect()
-    assert all(r.n == 1 for r in hits)
+def test_split_ranges_tile_every_value(spark, ids, splits):
+    split = read_split(spark.createDataFrame([(i,) for i in ids], "k BIGINT"), "k", splits)
+    rows = split.select("k", F.spark_partition_id().alias("part")).collect()
+    assert Counter(r.k for r in rows) == Counter(ids)
+    order = sorted((r.part, r.k is not None, r.k or 0) for r in rows)
+    assert [(known, k) for _, known, k in order] == sorted((i is not None, i or 0) for i in ids)
 
 
 def _random_batches(seed: int, batches: int = 6):

@@ -16,6 +16,8 @@ from tallyline.schemas import table_schema
 from tallyline.sinks import writers
 from tallyline.sources.feed import message_faults, parse_sale_messages
 from tallyline.sources.tables import read_json_events, read_table
+from tallyline.streaming.dedup import store_first_arrivals
+from tests.compare import assert_rows_match
 
 
 def copied(spark, source, target, **changed):
@@ -129,3 +131,39 @@ def test_missed_sales(spark, sf0001):
     expected = {r.purchase_id for r in sales.collect() if r.transaction_id not in seen}
     got = [r.purchase_id for r in jobs.missed_live_sales(spark, sf0001).collect()]
     assert sorted(got) == sorted(expected) and expected
+
+
+@pytest.mark.parametrize("job", [jobs.large_sale_alerts, jobs.large_sale_points, jobs.unparsable_messages, jobs.dedup_sale_stream])
+def test_live_tables_grow_by_new_messages_only(spark, sf001, tmp_path, job):
+    feed = read_table(spark, sf001, "sale_feed")
+    half = feed.agg(F.percentile_approx(F.col("arrival_time").cast("long"), 0.5)).first()[0]
+    early = F.col("arrival_time").cast("long") <= half
+    places = f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    counts = []
+    for part in (feed.where(early), feed.where(~early), feed.limit(0)):
+        part.write.mode("append").parquet(f"{tmp_path}/sale_feed.parquet")
+        stored = job(spark, str(tmp_path), out=places[0], checkpoint=places[1])
+        counts.append(stored.count())
+    assert 0 < counts[0] < counts[1] == counts[2]
+    whole = job(spark, sf001)
+    assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0
+
+
+def test_replayed_batch_replaces_its_first_arrivals(spark, sf0001, tmp_path):
+    parsed = parse_sale_messages(read_table(spark, sf0001, "sale_feed"), keep=("shard", "msg_offset", "arrival_time"))
+    counts = []
+    for number in (0, 1, 1, 0):
+        store_first_arrivals(parsed, str(tmp_path / "t"), number)
+        counts.append(spark.read.parquet(str(tmp_path / "t")).where("transaction_id IS NOT NULL").count())
+    assert len(set(counts)) == 1 and counts[0] > 0
+
+
+def test_lookup_reads_the_stored_counters_only(spark, sf001, tmp_path):
+    table = str(tmp_path / "counters")
+    jobs.running_daily_counters(spark, sf001, table=table)
+    read_table(spark, sf001, "product_owners").write.parquet(f"{tmp_path}/product_owners.parquet")  # there is no feed here
+    stored = jobs.provider_day_counters(spark, str(tmp_path), table=table)
+    replayed = jobs.provider_day_counters(spark, sf001)
+    assert_rows_match(stored.collect(), replayed.collect(), context="provider day counters")
+    assert replayed.count() > 0
+    assert "PartitionFilters: [isnotnull(event_date" in stored._jdf.queryExecution().executedPlan().toString()

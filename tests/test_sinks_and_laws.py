@@ -178,8 +178,9 @@ def test_filters_reach_the_scan(spark, sf001, name):
 def test_split_read_is_independent_of_splits(spark, sf001, splits):
     from tallyline.sources.split_read import read_split
     whole = read_table(spark, sf001, "purchases")
-    split = read_split(lambda: read_table(spark, sf001, "purchases"), "purchase_id", splits)
+    split = read_split(whole, "purchase_id", splits)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    assert split._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
 def test_top_k_per_provider_limits_before_the_shuffle(spark, sf001):
