@@ -12,29 +12,33 @@ from pyspark.sql import functions as F
 from tallyline.llm.exact_dedup import exact_duplicates
 from tallyline.llm.jaccard_join import linked_documents
 from tallyline.llm.jobs import table, tokenizer_file
-from tallyline.llm.language_id import UNKNOWN, fit_languages, predict_languages
+from tallyline.llm.language_id import UNKNOWN, fit_languages, label_rows
 from tallyline.llm.mixing import curriculum, mixed_documents
 from tallyline.llm.storage import staged
 from tallyline.llm.word_bpe import encode_documents
 
 
+def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``kept``. Rows that share an id, or have none, stay or go together."""
+    ids = kept.select(F.col("doc_id").alias("kept_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language, and name the language of the unlabelled."""
-    found = predict_languages(docs, fit_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
-    return (docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    found = label_rows(docs.select(F.struct("*").alias("row"), "text"), fit_languages(docs))
+    named = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return found.filter(F.col("lang_pred") != UNKNOWN).select(named.alias("row")).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    kept = exact_duplicates(docs).filter("doc_id = keep_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return only(docs, exact_duplicates(docs).filter("doc_id <=> keep_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group that near-duplicate links connect."""
-    kept = linked_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return only(docs, linked_documents(docs).filter("doc_id <=> component_id"))
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

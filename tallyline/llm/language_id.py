@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 SEGMENT = 64
 HIDDEN = 8
@@ -181,15 +182,14 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     return network
 
 
-def predict_languages(docs: DataFrame, network: LanguageNetwork | None) -> DataFrame:
-    """``doc_id, lang_pred, score``: the likeliest language of every whole text.
+def label_rows(rows: DataFrame, network: LanguageNetwork | None) -> DataFrame:
+    """``row, lang_pred, score`` from ``row, text``; row is a column of any type that is handed through.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
-    text where no language was learned. Rows with a null or repeated doc_id are
-    predicted like any other. Only the text is used.
+    text where no language was learned.
     """
-    model = docs.sparkSession.sparkContext.broadcast(network)
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
+    model = rows.sparkSession.sparkContext.broadcast(network)
+    schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,6 +202,17 @@ def predict_languages(docs: DataFrame, network: LanguageNetwork | None) -> DataF
                     found = model.value.documents([texts[i].encode() for i in known])
                     for i, p in zip(known, found):
                         names[i], scores[i] = model.value.languages[int(p.argmax())], float(min(1.0, p.max()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names), pa.array(scores)], schema=schema)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                                 names=["row", "lang_pred", "score"])
+
+    return rows.select("row", "text").mapInArrow(predict, schema)
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+def predict_languages(docs: DataFrame, network: LanguageNetwork | None) -> DataFrame:
+    """``doc_id, lang_pred, score``: the likeliest language of every whole text.
+
+    Rows with a null or repeated doc_id are predicted like any other. Only the text
+    is used.
+    """
+    found = label_rows(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), network)
+    return found.select(F.col("row").alias("doc_id"), "lang_pred", "score")
