@@ -160,10 +160,15 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     Only documents with a language that are not held out take part. Up to six
     segments, evenly spread over a document, are used. None if there are no labels.
     """
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("doc_id", "lang", F.row_number().over(ranked).alias("n"))
-              .filter(F.col("n") <= docs_per_language))
+    labelled = (docs.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+                .select("doc_id", "lang", F.xxhash64("doc_id").alias("turn")))
+    # About twice the rows wanted pass by their hash, so that a language with most documents is not ranked whole.
+    share = F.col("turn") / 2.0**64 + 0.5
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"))  # one row for each language name
+    near = (labelled.join(F.broadcast(counts), "lang")
+            .filter(share * F.col("documents") <= 2 * docs_per_language + 20))
+    ranked = Window.partitionBy("lang").orderBy("turn", "doc_id")
+    chosen = near.select("doc_id", F.row_number().over(ranked).alias("n")).filter(F.col("n") <= docs_per_language)
     ids = [r.doc_id for r in chosen.select("doc_id").collect()]
     if not ids:
         return None
