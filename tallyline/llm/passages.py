@@ -4,11 +4,13 @@ Texts are compared by seeds: hashes of six words in a row, of which the smallest
 every window of twelve is kept. Each seed's matches lead to the first document that
 holds it, so a passage in very many documents costs one match for each of them. The
 matches of two documents are chained in order, with a cost for gaps, and the chained
-stretches are aligned word by word.
+stretches are aligned word by word. A stretch that is not alike as a whole, as where
+other text stands between two shared passages, gives the parts that are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -149,6 +151,78 @@ def _chain_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
             yield doc_id, source_id, start, last, source_start, source_last
 
 
+def rising(values: list[int]) -> list[int]:
+    """Places of the longest strictly rising subsequence."""
+    tails, last, before = [], [], []
+    for k, value in enumerate(values):
+        at = bisect_left(tails, value)
+        before.append(last[at - 1] if at else -1)
+        tails[at:at + 1], last[at:at + 1] = [value], [k]
+    out, k = [], last[-1] if last else -1
+    while k >= 0:
+        out.append(k)
+        k = before[k]
+    return out[::-1]
+
+
+def alike_runs(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int, int]]:
+    """Stretches (start, end, other start, other end) in which two texts run alike, in order in both.
+
+    They start from six words in a row that both hold, of which as many as possible
+    in the same order are used, and go on both ways as far as the texts run alike.
+    """
+    grams = lambda words: zip(*(words[k:] for k in range(SEED_WORDS)))
+    places: dict[tuple, int] = {}
+    for j, gram in enumerate(grams(b)):
+        places.setdefault(gram, j)
+    met = [(i, places[gram]) for i, gram in enumerate(grams(a)) if gram in places]
+    runs, from_a, from_b = [], 0, 0
+    for i, j in (met[k] for k in rising([j for _, j in met])):
+        if i < from_a or j < from_b:
+            continue
+        ahead, other_ahead = extended(a[i:], b[j:])
+        back, other_back = extended(a[from_a:i][::-1], b[from_b:j][::-1])
+        from_a, from_b = i + ahead, j + other_ahead
+        runs.append((i - back, from_a, j - other_back, from_b))
+    return runs
+
+
+def alike_parts(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int, int, int]]:
+    """The passages (start, end, other start, other end, common words) in two texts that are not alike as a whole.
+
+    Neighbouring runs make one passage where it is still alike with the text between
+    them. Of all ways to join them, the one that keeps the most common words is taken.
+    """
+    runs = alike_runs(a, b)
+    if not runs:
+        return []
+    start, end, other_start, other_end = np.array(runs).T
+    common = np.array([common_words(a[r[0]:r[1]], b[r[2]:r[3]]) for r in runs])
+    sums = np.concatenate([[0], common.cumsum()])
+    best, first = np.zeros(len(runs) + 1, np.int64), []
+    for k in range(len(runs)):
+        shared = sums[k + 1] - sums[:k + 1]
+        words = end[k] - start[:k + 1] + other_end[k] - other_start[:k + 1]
+        kept = np.where((shared >= LEAST_WORDS) & (2 * shared >= LEAST_LIKENESS * words), best[:k + 1] + shared, -1)
+        at = int(kept.argmax())
+        first.append(at if kept[at] > best[k] else None)
+        best[k + 1] = max(best[k], kept[at])
+    out, k = [], len(runs) - 1
+    while k >= 0:
+        if (at := first[k]) is None:
+            k -= 1
+            continue
+        out.append((*map(int, (start[at], end[k], other_start[at], other_end[k], sums[k + 1] - sums[at])),))
+        k = at - 1
+    return out[::-1]
+
+
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, in bytes."""
+    blank = np.concatenate([[True], SPACE[np.frombuffer(text, np.uint8)], [True]])
+    return np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+
+
 def _align_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Aligned passages of rows that hold both stretches with the text around them."""
     for doc_id, source_id, start, last, source_start, source_last, *parts in rows:
@@ -162,11 +236,19 @@ def _align_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
         if min(len(words), len(source_words)) < LEAST_WORDS:
             continue
         common = len(words) if words == source_words else common_words(words, source_words)
+        if common < LEAST_WORDS:
+            continue
         alike = 2 * common / (len(words) + len(source_words))
-        if common >= LEAST_WORDS and alike >= LEAST_LIKENESS:
-            yield (doc_id, start - reach(left, back, True), last + reach(right, ahead, False), source_id,
-                   source_start - reach(source_left, source_back, True),
+        from_, source_from = start - reach(left, back, True), source_start - reach(source_left, source_back, True)
+        if alike >= LEAST_LIKENESS:
+            yield (doc_id, from_, last + reach(right, ahead, False), source_id, source_from,
                    source_last + reach(source_right, source_ahead, False), common, alike)
+            continue
+        starts, ends = word_edges((left + inner + right)[len(left) - start + from_:])
+        source_starts, source_ends = word_edges((source_left + source_inner + source_right)[len(source_left) - source_start + source_from:])
+        for i, end, j, source_end, common in alike_parts(words, source_words):
+            yield (doc_id, from_ + int(starts[i]), from_ + int(ends[end - 1]), source_id, source_from + int(source_starts[j]),
+                   source_from + int(source_ends[source_end - 1]), common, 2 * common / (end - i + source_end - j))
 
 
 def reach(text: bytes, words: int, backward: bool) -> int:

@@ -31,6 +31,20 @@ def test_planted_passages(documents, sentence):
             assert r.words >= 80
 
 
+def test_passages_with_other_text_between_them(documents, sentence):
+    rows, shared = [], {}
+    for gap in (40, 60, 100, 200, 300, 500):
+        shared[gap] = [sentence(60, gap + 1), sentence(60, gap + 2)]
+        for doc_id in (gap, gap + 1):
+            before, between, after = [sentence(n, 10 * doc_id + k) for k, n in enumerate((30, gap, 30), 5000)]
+            rows.append((doc_id, f"{before} {shared[gap][0]}\n {between}  {shared[gap][1]} {after}"))
+    texts = {k: t.encode() for k, t in rows}
+    got = sorted(repeated_passages(documents(rows)).collect(), key=lambda r: (r.doc_id, r.start))
+    assert [(r.doc_id, r.source_id) for r in got] == [(gap + 1, gap) for gap in shared for _ in range(2)]
+    assert [texts[r.doc_id][r.start:r.end].decode() for r in got] == sum(shared.values(), [])
+    assert [texts[r.source_id][r.source_start:r.source_end].decode() for r in got] == sum(shared.values(), [])
+
+
 def test_odd_tables(documents, odd_rows):
     got = repeated_passages(documents(odd_rows)).collect()
     assert [(r.doc_id, r.source_id, r.words) for r in got] == [(6, 5, 30_000)]
