@@ -2,7 +2,9 @@
 
 Texts are compared by seeds: hashes of six words in a row, of which the smallest in
 every window of twelve is kept. Each seed's matches lead to the first document that
-holds it, so a passage in very many documents costs one match for each of them. The
+holds it, so a passage in very many documents costs one match for each of them. That
+document may hold only a short piece, so they also lead to the first document that
+holds the same 50 words around the seed. The
 matches of two documents are chained in order, with a cost for gaps, and the chained
 stretches are aligned word by word. A stretch that is not alike as a whole, as where
 other text stands between two shared passages, gives the parts that are.
@@ -29,19 +31,32 @@ GAP_COST = 1 / 1000
 MARGIN = 700
 LEAST_WORDS = 50
 LEAST_LIKENESS = 0.8
+WORDS_BEFORE = 22  # of the 50 around a seed; they lie about its middle
 GIVE_UP = 8
 
+INVERSE = np.uint64(pow(int(FACTOR), -1, 2 ** 64))
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and byte positions of a text's seeds; every 17 words in a row hold one."""
+def wide_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of 50 words, from differences of one running sum."""
+    powers = np.full(len(hashes), FACTOR).cumprod()
+    sums = np.concatenate([np.zeros(1, np.uint64), (hashes * powers).cumsum()])
+    runs = sums[LEAST_WORDS:] - sums[:-LEAST_WORDS]
+    return mixed(runs * np.full(len(runs), INVERSE).cumprod(), 2)
+
+
+def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and byte positions of a text's seeds, and 32-bit hashes of the 50 words around them.
+
+    Every 17 words in a row hold a seed. Where the text ends within the 50 words, their hash is 0.
+    """
     data = text.encode().lower()
     words = data.split()
     count = len(words) - SEED_WORDS + 1
     if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
     blank = SPACE[np.frombuffer(data, np.uint8)]
     starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
     hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
@@ -54,7 +69,13 @@ def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     else:
         windows = np.lib.stride_tricks.sliding_window_view(out, WINDOW)
         chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return out[chosen], starts[chosen]
+    around = np.zeros(len(chosen), np.int32)
+    if len(words) >= LEAST_WORDS:
+        wide = wide_hashes(hashes).astype(np.uint32).view(np.int32)
+        at = chosen - WORDS_BEFORE
+        inside = (at >= 0) & (at < len(wide))
+        around[inside] = wide[at[inside]]
+    return out[chosen], starts[chosen], around
 
 
 class Fenwick:
@@ -139,9 +160,9 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
 
 def _seed_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text in rows:
-        hashes, starts = seeds(text or "")
-        for token, start in zip(hashes.view(np.int64).tolist(), starts.tolist()):
-            yield token, doc_id, start
+        hashes, starts, around = seeds(text or "")
+        for token, start, wide in zip(hashes.view(np.int64).tolist(), starts.tolist(), around.tolist()):
+            yield token, wide, doc_id, start
 
 
 def _chain_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -276,12 +297,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     table gives an empty result. Other columns are not read.
     """
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    found = staged(map_rows(texts, _seed_rows, "token long, doc_id long, start long"), "seeds")
+    found = staged(map_rows(texts, _seed_rows, "token long, wide int, doc_id long, start long"), "seeds")
     first = (found.groupBy("token").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
              .filter("first.doc_id < last_id")
              .select("token", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start")))
-    matches = (found.join(first, "token").filter("doc_id > source_id").select("doc_id", "source_id", "start", "source_start")
-               .repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id"))
+    shared = staged(found.join(first, "token"), "shared-seeds")
+    # Only where the seed's first document has other words around it is there a second one to look at.
+    wider = (shared.filter("wide <> 0").groupBy("token", "wide")
+             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"), F.min("source_id").alias("source_id"))
+             .filter("first.doc_id < last_id AND first.doc_id > source_id").select("token", "wide", "first"))
+    matches = (shared.select("doc_id", "source_id", "start", "source_start")
+               .union(shared.join(wider, ["token", "wide"]).select("doc_id", "first.doc_id", "start", "first.start"))
+               .filter("doc_id > source_id").repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id"))
     chained = staged(map_rows(matches, _chain_rows, "doc_id long, source_id long, start long, last long, "
                                                     "source_start long, source_last long"), "chains")
     data = texts.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"))

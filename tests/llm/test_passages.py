@@ -45,6 +45,18 @@ def test_passages_with_other_text_between_them(documents, sentence):
     assert [texts[r.source_id][r.source_start:r.source_end].decode() for r in got] == sum(shared.values(), [])
 
 
+def test_passage_of_which_earlier_documents_hold_short_pieces(documents, sentence):
+    rows = []
+    for n in range(0, 200, 10):
+        words = sentence(80, n).split()
+        for k, part in enumerate((words[:47], words[34:], words, words), 1):
+            rows.append((n + k, f"{sentence(40, 1000 + n + k)} {' '.join(part)} {sentence(40, 2000 + n + k)}"))
+    texts = {k: t.encode() for k, t in rows}
+    got = sorted(repeated_passages(documents(rows)).collect())
+    assert [(r.doc_id, r.source_id) for r in got] == [(n + 4, n + 3) for n in range(0, 200, 10)]
+    assert [texts[r.doc_id][r.start:r.end].decode() for r in got] == [sentence(80, n) for n in range(0, 200, 10)]
+
+
 def test_odd_tables(documents, odd_rows):
     got = repeated_passages(documents(odd_rows)).collect()
     assert [(r.doc_id, r.source_id, r.words) for r in got] == [(6, 5, 30_000)]
