@@ -14,6 +14,9 @@ could link at all, which small samples of their shingles decide:
   small sets). A document with fewer shared hashes has no partner.
 * Of a document's shared hashes in order of their frequency, the first few are
   enough to meet every partner. Documents that meet form a block.
+* A block with too many shingles for one task is dealt into cells of similar set
+  sizes. Every two cells that can hold partners are searched together, and the
+  groups found are joined where they share a document.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -39,6 +43,7 @@ LEAST_SHARED = 18
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 KEPT_WORDS = 500_000
 FEW_NUMBERS = 1_000
+CELL_SHINGLES = 1_000_000
 
 
 class WordHashes(dict):
@@ -190,15 +195,28 @@ def block_components(documents: list[tuple[int, np.ndarray]]) -> Iterator[tuple[
             yield documents[k][0], smallest
 
 
+def searches(size: int, doc_id: int, cells: list[int]) -> list[int]:
+    """Numbers of the searches that a document takes part in, one for each pair of cells.
+
+    ``cells`` has the number of cells for each bit length of the set size. Partners
+    have the same bit length or the next one, as their sizes differ by a third at most.
+    """
+    bits = size.bit_length()
+    first = sum(cells[:bits])
+    own = first + xxhash.xxh3_64_intdigest(str(doc_id)) % cells[bits]
+    others = [k for k in range(first, first + cells[bits]) if k != own] or [own]
+    if 4 * size >= 3 << bits and bits + 1 < len(cells):
+        others += range(first + cells[bits], first + cells[bits] + cells[bits + 1])
+    if 4 * ((1 << bits - 1) - 1) >= 3 * size:
+        others += range(first - cells[bits - 1], first)
+    return [min(own, k) * sum(cells) + max(own, k) for k in others]
+
+
 def _search_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Rows (block, size, doc_id, set) come sorted by block and size."""
-    block, held = None, []
-    for now, _, doc_id, data in rows:
-        if now != block:
-            yield from block_components(held)
-            block, held = now, []
-        held.append((doc_id, np.frombuffer(data, np.uint64)))
-    yield from block_components(held)
+    """Rows (block, search, size, doc_id, set) come sorted; search is -1 where a block is searched as a whole."""
+    for (_, search), held in groupby(rows, lambda r: r[:2]):
+        for doc_id, smallest in block_components([(r[3], np.frombuffer(r[4], np.uint64)) for r in held]):
+            yield doc_id, smallest, search >= 0
 
 
 def _describe(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -209,9 +227,10 @@ def _describe(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for block, doc_id, text in rows:
+    for block, cells, doc_id, text in rows:
         tokens = shingles(text or "")
-        yield block, len(tokens), doc_id, tokens.tobytes()
+        for search in searches(len(tokens), doc_id, cells) if cells and len(tokens) else [-1]:
+            yield block, search, len(tokens), doc_id, tokens.tobytes()
 
 
 def least_shared(size: Column) -> Column:
@@ -237,14 +256,25 @@ def candidate_blocks(classes: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
 
 
-def linked_documents(docs: DataFrame) -> DataFrame:
+def block_cells(blocks: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
+    """``block, cells`` of the blocks with more than ``most`` shingles: how many cells each bit length of the set size has."""
+    by_bits = (blocks.join(sizes, "doc_id").groupBy("block", F.length(F.bin("size")).alias("bits"))
+               .agg(F.sum("size").alias("shingles")))
+    counts = F.map_from_entries(F.collect_list(F.struct("bits", F.ceil(F.col("shingles") / most).alias("n"))))
+    return (by_bits.groupBy("block").agg(counts.alias("n"), F.max("bits").alias("bits"), F.sum("shingles").alias("shingles"))
+            .filter(F.col("shingles") > most)
+            .select("block", F.transform(F.sequence(F.lit(0), "bits"), lambda b: F.coalesce(F.col("n")[b], F.lit(0))).alias("cells")))
+
+
+def linked_documents(docs: DataFrame, cell_shingles: int = CELL_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     component_id is the smallest doc_id that can be reached by links, the document's
     own included. A null text, or one without words, has no shingles and no links.
     Rows that share a doc_id count as one document with several texts. Rows with a
     null doc_id take the smallest id of their equals, or null. An empty table gives an
-    empty result. Only doc_id and text are read.
+    empty result. Only doc_id and text are read. A task holds about twice
+    ``cell_shingles`` at most, or two documents.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = staged(map_rows(texts, _describe, "doc_id long, size long, set_key binary, sample array<long>"), "shingles")
@@ -252,11 +282,16 @@ def linked_documents(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("first_id"), F.min_by("sample", "doc_id").alias("sample"), F.max("size").alias("size"))
                .filter("first_id IS NOT NULL"))
     blocks = candidate_blocks(classes.select(F.col("first_id").alias("doc_id"), "size", "sample"))
+    cells = staged(block_cells(blocks, described.filter("size > 0").select("doc_id", "size"), cell_shingles), "cells")
     # The blocks grow with the corpus, so they are never broadcast.
-    sets = map_rows(texts.join(blocks.hint("merge"), "doc_id").select("block", "doc_id", "text"), _sets,
-                    "block long, size long, doc_id long, tokens binary")
-    found = (map_rows(sets.repartition("block").sortWithinPartitions("block", "size", "doc_id"), _search_blocks,
-                      "first_id long, component long").groupBy("first_id").agg(F.min("component").alias("component")))
+    placed = blocks.join(cells, "block", "left").hint("merge")
+    sets = map_rows(texts.join(placed, "doc_id").select("block", "cells", "doc_id", "text"), _sets,
+                    "block long, search long, size long, doc_id long, tokens binary")
+    links = staged(map_rows(sets.repartition("block", "search").sortWithinPartitions("block", "search", "size", "doc_id"),
+                            _search_blocks, "first_id long, component long, in_cells boolean"), "links")
+    joined = connected_components(links.filter("in_cells").select(F.col("first_id").alias("a"), F.col("component").alias("b")))
+    found = (links.filter("NOT in_cells").select("first_id", "component").union(joined)
+             .groupBy("first_id").agg(F.min("component").alias("component")))
     of_class = (classes.select("set_key", "first_id").join(found, "first_id", "left")
                 .select("set_key", F.coalesce("component", "first_id").alias("component")))
     return (described.select("doc_id", "size", "set_key").join(of_class, "set_key", "left")

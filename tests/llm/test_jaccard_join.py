@@ -4,7 +4,7 @@ import random
 import re
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.jaccard_join import Index, linked_documents
+from tallyline.llm.jaccard_join import Index, linked_documents, searches
 
 
 def shingle_set(text):
@@ -52,6 +52,28 @@ def test_groups_equal_those_of_all_pairs(documents, sentence):
     assert sorted(map(tuple, got)) == sorted((d, len(shingle_set(texts[d])), expected[d]) for d, _ in rows)
 
 
+def test_large_blocks_are_searched_in_cells(documents, sentence):
+    rng = random.Random(11)
+    rows, shared = [], sentence(60, 98)
+    for base in range(6):  # chains of edits that grow, with a passage that joins all of them in one block
+        words = sentence(70, 200 + base).split()
+        for k in range(25):
+            rows.append((len(rows) + 1, f"{shared} {' '.join(words)}"))
+            words[rng.randrange(len(words))] = f"w{rng.random()}"
+            words += sentence(rng.randint(0, 12), 1000 * base + k).split()
+    rng.shuffle(rows)
+    got = linked_documents(documents(rows), cell_shingles=2_000).collect()
+    assert {r.doc_id: r.component_id for r in got} == all_pairs(rows)
+
+
+def test_partners_meet_in_a_search():
+    cells = [0, 1, 2, 1, 3, 2, 4, 1]
+    for a in range(1, 128):
+        for b in range(a, 128):
+            if 100 * a >= 75 * b:
+                assert {*searches(a, 1000 + a, cells)} & {*searches(b, 2000 + b, cells)}
+
+
 def test_odd_and_empty_tables(documents, odd_rows):
     got = linked_documents(documents(odd_rows)).collect()
     assert len(got) == len(odd_rows)
