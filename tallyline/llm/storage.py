@@ -46,3 +46,9 @@ def write_new_file(folder: str, suffix: str, parts) -> str:
 def open_file(folder: str, name: str) -> BinaryIO:
     system, path = file_system(folder)
     return system.open_input_file(f"{path}/{name}")
+
+
+def delete_file(folder: str, name: str) -> None:
+    """Remove a file that this run wrote with ``write_new_file`` and has read to its end."""
+    system, path = file_system(folder)
+    system.delete_file(f"{path}/{name}")
