@@ -15,13 +15,16 @@ from pathlib import Path
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.arrow_rows import map_rows
 from tallyline.llm.token_store import loaded
 from tallyline.session import fresh_dir
 
+# Parts of a sequence number, below the length's.
+TASK_BITS, PLACE_BITS = 24, 33
+
 
 def binary_lengths(tokens: int, longest: int) -> Iterator[int]:
     """Powers of two, none above ``longest``, that add up to ``tokens``, longest first."""
@@ -35,8 +38,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
     """One row per sequence: ``key, start, length, doc_tokens, sequence_id, offset, ids``.
 
     ids are unsigned 32-bit little-endian integers in one binary value. start counts the
-    document's ids before the piece. sequence_id counts from 0 through the buckets, the
-    longest first, so a bucket is a range of numbers. ``longest`` is a power of two.
+    document's ids before the piece. sequence_id is made of the length, the writing task and
+    the place there, so every bucket is a range of numbers. ``longest`` is a power of two.
 
     A null or empty text gives one sequence with the end id alone. Rows with a null or
     repeated key are packed like any other. Only ``key`` and ``text`` are read. The
@@ -57,23 +60,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
                 ids = np.frombuffer(packed, f"<u{encoder.width}").astype("<u4").tobytes() + end
                 tokens, start = len(ids) // 4, 0
                 for length in binary_lengths(tokens, longest):
-                    yield doc, start, tokens, task, placed[length], length, ids[4 * start:4 * (start + length)]
+                    number = (length.bit_length() << TASK_BITS | task) << PLACE_BITS | placed[length]
+                    yield doc, start, tokens, number, 0, length, ids[4 * start:4 * (start + length)]
                     placed[length] += 1
                     start += length
 
     pieces = map_rows(docs.select(F.col(key).cast("long").alias("k"), "text"), cut,
-                      "k long, start long, doc_tokens long, task long, place long, length long, ids binary")
+                      "k long, start long, doc_tokens long, sequence_id long, offset long, length long, ids binary")
     path = fresh_dir(spark, "sequences")
     pieces.write.option("compression", "zstd").partitionBy("length").parquet(path)
     written = spark.read.schema(pieces.schema).parquet(path)
-
-    # One row for each task and length, then one for each length.
-    counts = written.groupBy("length", "task").agg(F.count("*").alias("n"))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = counts.groupBy("length").agg(F.sum("n").alias("n")).select(
-        "length", F.coalesce(F.sum("n").over(before.orderBy(F.desc("length"))), F.lit(0)).alias("bucket"))
-    firsts = counts.join(buckets, "length").select("length", "task", (F.col("bucket") + F.coalesce(
-        F.sum("n").over(before.partitionBy("length").orderBy("task")), F.lit(0))).alias("first"))
-    return written.join(firsts, ["length", "task"]).select(
-        F.col("k").alias(key), "start", "length", "doc_tokens", (F.col("first") + F.col("place")).alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"), "ids")
+    return written.select(F.col("k").alias(key), "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
