@@ -1,14 +1,17 @@
 """Packed sequences hold exactly the library's ids, cut at powers of two."""
 
 import os
+import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyline.llm.packing import binary_lengths, pack_documents
+from tallyline.llm.packing import TextEncoder, binary_lengths, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_lengths_are_powers_of_two_that_add_up():
@@ -45,3 +48,13 @@ def test_empty_tables_and_clashing_names(spark, documents):
     assert sorted(r.length for r in pack_documents(clashing, FILE, 1).collect()) == [1, 2]
     with pytest.raises(ValueError):
         pack_documents(clashing, FILE, 1, longest=100)
+
+
+def test_both_ways_to_encode_give_the_same_ids():
+    rng = random.Random(1)
+    ascii_texts = ["".join(rng.choices([chr(n) for n in range(128)] + list("  \n's abc123"), k=200)) for _ in range(300)]
+    texts = [*ascii_texts, "", "a <|endoftext|> b", "naïve   text\u2003é", "I'll don't  WON'T"]
+    tokenizer = Tokenizer.from_file(FILE)
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for ranks in (None, Path(RANKS).read_text("ascii")):
+        assert [ids.tolist() for ids in TextEncoder(Path(FILE).read_text("utf-8"), ranks).encode(texts)] == want
