@@ -3,6 +3,8 @@ arrival freshness, fault triage and the minute-versus-day reconciliation."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +76,15 @@ def minute_day_reconciliation(parsed: DataFrame) -> DataFrame:
         F.col("a.minute_total").alias("minute_total"), F.col("b.daily_total").alias("daily_total"))
     return out.withColumn("matches", (F.col("minute_count") == F.col("daily_count"))
                           & _close(F.col("minute_total"), F.col("daily_total")))
+
+
+def table_progress(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per live table: its rows, the messages they stand for and the latest time in it."""
+    def of_table(name: str, table: DataFrame) -> DataFrame:
+        count = F.sum("txn_count") if "txn_count" in table.columns else F.count("*")
+        time = next((c for c in ("event_time", "window_start", "last_event_time", "alert_time") if c in table.columns), None)
+        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"),
+                         F.coalesce(count, F.lit(0)).cast("bigint").alias("message_count"),
+                         (F.max(time) if time else F.lit(None).cast("timestamp")).alias("latest_time"))
+
+    return reduce(DataFrame.unionByName, [of_table(name, table) for name, table in tables.items()])

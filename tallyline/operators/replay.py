@@ -10,7 +10,7 @@ arrival minute's largest event time (a table with one row per minute of the
 feed's time span, independent of the message volume); a running maximum over it
 gives the watermark left by the previous minute; a join hands that watermark to
 every message. The rest is an ordinary distributed aggregation. The streaming
-jobs in ``tallyline.streaming`` compute the same rows incrementally.
+jobs in ``tallyline.streaming.tables`` compute the same rows incrementally.
 """
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ from tallyline.sources.feed import parse_sale_messages, read_feed_stream
 from tallyline.sources.split_read import read_split
 from tallyline.sources.tables import read_purchases_since, read_table, table_path
 from tallyline.streaming import jobs as live
-from tallyline.streaming import transforms
+from tallyline.streaming import tables, transforms
 
 AS_OF = "2026-03-31"
 EVENT_DAY = "2026-03-16"
@@ -505,6 +505,20 @@ def parse_feed_batch(spark, root):
     return parse_sale_messages(_t(spark, root, "sale_feed"))
 
 
+# The live tables and their declared schemas.
+LIVE_SCHEMAS = {
+    "raw_sales": "raw_sales", "realtime_metrics": "provider_minutes", "client_minutes": "client_minutes",
+    "daily_counters": "daily_counters", "alerts": "alerts", "sale_points": "sale_points", "quarantine": "quarantine",
+}
+
+
+def live_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One of the live tables under ``out``, as it is now; empty when nothing has arrived for it."""
+    if name == "daily_counters":
+        return tables.read_counters(spark, f"{out}/{name}")
+    return writers.read_back(spark, f"{out}/{name}", table_schema(LIVE_SCHEMAS[name]))
+
+
 def _drained(spark: SparkSession, root: str, start: Callable[..., StreamingQuery], schema: StructType,
              out: str | None, checkpoint: str | None) -> DataFrame:
     """Run a live job over the stored feed until nothing is left, and return its table.
@@ -513,6 +527,7 @@ def _drained(spark: SparkSession, root: str, start: Callable[..., StreamingQuery
     """
     base = fresh_dir(spark, "live")
     out, checkpoint = out or f"{base}/table", checkpoint or f"{base}/_checkpoint"
+    use_utc(spark)
     messages = read_feed_stream(spark, table_path(root, "sale_feed"))
     start(messages, out, checkpoint, trigger={"availableNow": True}).awaitTermination()
     return writers.read_back(spark, out, schema)
@@ -548,28 +563,50 @@ def stream_batch_reconciliation(spark, root):
     return fd.minute_day_reconciliation(_parsed_feed(spark, root))
 
 
-def realtime_provider_metrics(spark, root, lateness: str = "1 minute"):
-    """Closed one-minute windows per provider and product, as the live job emits them."""
-    return replay.minute_provider_metrics(_parsed_feed(spark, root), lateness)
+def _minutes(spark: SparkSession, root: str, kind: tables.MinuteTable, schema: str, lateness: str,
+             out: str | None, checkpoint: str | None) -> DataFrame:
+    def start(messages, *places, trigger):
+        return tables.start_minutes(messages, kind, *places, trigger, lateness)
+
+    return _drained(spark, root, start, table_schema(schema), out, checkpoint)
+
 
+def realtime_provider_metrics(spark, root, lateness: str = "1 minute", out: str | None = None, checkpoint: str | None = None):
+    """Stream the feed into the table of closed one-minute windows per provider and product."""
+    return _minutes(spark, root, tables.provider_minutes(), "provider_minutes", lateness, out, checkpoint)
 
-def minute_client_metrics(spark, root, lateness: str = "1 minute"):
-    """Closed one-minute windows per client and product with the serving key."""
-    return replay.minute_client_metrics(_parsed_feed(spark, root), lateness)
 
+def minute_client_metrics(spark, root, lateness: str = "1 minute", out: str | None = None, checkpoint: str | None = None):
+    """Stream the feed into the table of closed one-minute windows per client and product, with the serving key."""
+    return _minutes(spark, root, tables.client_minutes(), "client_minutes", lateness, out, checkpoint)
 
-def minute_throughput(spark, root, max_count: int = 1000, lateness: str = "1 minute"):
-    """Closed one-minute windows over all sales, flagged above a volume limit."""
-    return replay.minute_throughput(_parsed_feed(spark, root), max_count, lateness)
 
+def minute_throughput(spark, root, max_count: int = 1000, lateness: str = "1 minute", out: str | None = None,
+                      checkpoint: str | None = None):
+    """Stream the feed into the table of closed one-minute windows over all sales, flagged above a volume limit."""
+    return _minutes(spark, root, tables.throughput_minutes(max_count), "throughput_minutes", lateness, out, checkpoint)
 
-def running_daily_counters(spark, root, lateness: str = "1 hour", table: str | None = None):
-    """Store the live counters per client, product and day, as they are after the whole
-    feed, and return the table. Days that the feed does not touch stay as they are."""
-    counters = replay.running_daily_counters(_parsed_feed(spark, root), lateness)
-    table = table or fresh_dir(spark, "daily_counters")
-    writers.export_parquet(counters, table, ["event_date"], replace_all=False)
-    return writers.read_back(spark, table, counters.schema)
+
+def running_daily_counters(spark, root, lateness: str = "1 hour", out: str | None = None, checkpoint: str | None = None):
+    """Stream the feed into the daily counters per client and product and return them as they are now."""
+    out = out or fresh_dir(spark, "daily_counters")
+
+    def start(messages, *places, trigger):
+        return tables.start_counters(messages, *places, trigger, lateness)
+
+    _drained(spark, root, start, table_schema("daily_counters"), out, checkpoint)
+    return tables.read_counters(spark, out)
+
+
+def live_sale_tables(spark, root, out: str | None = None, checkpoint: str | None = None):
+    """Bring all live tables of the sale topic up to date and report how far each has got."""
+    base = fresh_dir(spark, "live")
+    out, checkpoint = out or f"{base}/tables", checkpoint or f"{base}/checkpoints"
+    messages = read_feed_stream(spark, table_path(root, "sale_feed"))
+    use_utc(spark)
+    for query in live.start_live_tables(messages, out, checkpoint, {"availableNow": True}).values():
+        query.awaitTermination()
+    return fd.table_progress({name: live_table(spark, out, name) for name in LIVE_SCHEMAS})
 
 
 def late_event_report(spark, root, lateness: str = "1 minute"):
@@ -595,15 +632,19 @@ def large_sale_points(spark, root, threshold: float = 10000, out: str | None = N
 
 def provider_day_counters(spark, root, provider_id: str = "2", day: str = COUNTER_DAY,
                           lateness: str = "1 hour", table: str | None = None):
-    """One provider's daily counters for one day, as the metrics API serves them: from
-    the stored counter ``table``, of which one partition is read, else from the feed."""
-    use_utc(spark)
-    counters = (writers.read_back(spark, table, table_schema("daily_counters")) if table
-                else replay.running_daily_counters(_parsed_feed(spark, root), lateness))
-    one_day = counters.where(F.col("event_date") == F.lit(day).cast("date"))
-    owned = flt.for_provider(one_day, provider_id, _t(spark, root, "product_owners"), "product_id")
-    return owned.select("client_id", "product_id", "event_date", "txn_count", "total_amount",
-                        "last_event_time")
+    """One provider's daily counters for one day, as the metrics API serves them.
+
+    They are looked up in the stored counter ``table``, of which one day is read, and there
+    only the parts that hold the provider's products. Without one, the table is stored first.
+    """
+    if table is None:
+        table = fresh_dir(spark, "daily_counters")
+        running_daily_counters(spark, root, lateness, table)
+        tables.merge_counters(spark, table)
+    owners = _t(spark, root, "product_owners").where(F.col("provider_id") == provider_id)
+    owned = [r.product_id for r in owners.select("product_id").distinct().collect()]  # one provider's catalogue
+    return tables.read_counters(spark, table).where(
+        (F.col("event_date") == F.lit(day).cast("date")) & F.col("product_id").isin(owned))
 
 
 def metric_key_counters(spark, root, lateness: str = "1 hour"):

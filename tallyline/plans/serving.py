@@ -1,5 +1,5 @@
 """End-to-end plans: the daily provider export, the refresh of the metric and
-serving tables from raw sale events, and the live ingest."""
+serving tables from raw sale events."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ from tallyline.operators import events as ev
 from tallyline.operators import providers as prov
 from tallyline.operators.filters import clean_events
 from tallyline.sinks import writers
-from tallyline.sources.feed import parse_sale_messages
-from tallyline.streaming import jobs as live
 
 
 def run_daily_export(purchases: DataFrame, buyers: DataFrame, product_owners: DataFrame,
@@ -59,14 +57,3 @@ def refresh_serving_tables(spark: SparkSession, events: DataFrame, day: dt.date
     stored_trends = writers.read_back(spark, paths["hourly_trends"], trends.schema)
     store(ev.typical_hours(stored_trends), "api_weekly_trends")
     return paths
-
-
-def start_ingest_with_metrics(messages: DataFrame, out: str, checkpoint: str,
-                              trigger: dict | None = None) -> list:
-    """Messages → the raw sale table and the per-minute provider metric table, as
-    two queries with checkpoints of their own."""
-    raw = live.start_ingest(messages, f"{out}/raw_sales", f"{checkpoint}/raw_sales", trigger)
-    events = parse_sale_messages(messages)
-    minutes = live.start_windowed(events, "provider", f"{out}/realtime_metrics",
-                                  f"{checkpoint}/realtime_metrics", trigger)
-    return [raw, minutes]

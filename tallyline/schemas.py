@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, the stored daily counters and the parsed sale message.
+"""Declared schemas of the input tables, the live metric tables and the parsed sale message.
 
 Nothing is inferred: every read in this library passes one of these.
 """
@@ -32,6 +32,19 @@ TABLE_DDL = {
     "departments": "department_id BIGINT, dept_name STRING",
     "daily_counters": ("client_id STRING, product_id STRING, event_date DATE, txn_count BIGINT, "
                        "total_amount DOUBLE, last_event_time TIMESTAMP"),
+    "provider_minutes": ("window_start TIMESTAMP, window_end TIMESTAMP, provider_id STRING, product_id STRING, "
+                         "txn_count BIGINT, total_amount DOUBLE, avg_amount DOUBLE"),
+    "client_minutes": ("metric_key STRING, client_id STRING, product_id STRING, window_start TIMESTAMP, "
+                       "txn_count BIGINT, total_amount DOUBLE"),
+    "raw_sales": ("shard INT, msg_offset BIGINT, transaction_id STRING, provider_id STRING, product_id STRING, "
+                  "amount DOUBLE, client_id STRING, event_time TIMESTAMP"),
+    "alerts": ("shard INT, msg_offset BIGINT, alert_time TIMESTAMP, level STRING, message STRING, "
+               "client_id STRING, amount DOUBLE"),
+    "sale_points": ("shard INT, msg_offset BIGINT, metric STRING, value DOUBLE, event_time TIMESTAMP, "
+                    "dimensions ARRAY<STRUCT<name: STRING, value: STRING>>"),
+    "quarantine": "shard INT, msg_offset BIGINT, reason STRING, payload STRING",
+    "throughput_minutes": ("window_start TIMESTAMP, window_end TIMESTAMP, txn_count BIGINT, total_amount DOUBLE, "
+                           "over_limit BOOLEAN"),
 }
 
 # The typed sale event: the raw sale table, the sale log and parsed feed messages.

@@ -91,7 +91,10 @@ def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, nam
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a written table with the schema it was written with, in that column order."""
+    """Read a written table with the schema it was written with, in that column order.
+    A table that no stream or job has written to yet is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     frame = spark.read.schema(schema).format(fmt).load(path)
     return frame.select(*schema.fieldNames())
 

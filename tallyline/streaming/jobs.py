@@ -1,19 +1,17 @@
-"""Starting the live jobs: raw ingest, per-minute metrics, daily counters,
-alerts and metric points. Every query has its own checkpoint folder, so each
-resumes independently after a stop or a lost executor."""
+"""Starting the live jobs: raw ingest, quarantine, alerts, metric points, and the whole
+live side. Every query has its own checkpoint folder, so each resumes independently
+after a stop or a lost executor."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.sinks.writers import append_stream, upsert_table
+from tallyline.sinks.writers import append_stream
 from tallyline.sources.feed import faulty_messages, parse_sale_messages
-from tallyline.streaming import transforms
+from tallyline.streaming import tables, transforms
 from tallyline.streaming.dedup import store_first_arrivals
 
-COUNTER_KEYS = ("client_id", "product_id", "event_date")
-
 
 def start_ingest(messages: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
@@ -43,15 +41,6 @@ def start_dedup_ingest(messages: DataFrame, out: str, checkpoint: str,
             .foreachBatch(store).start())
 
 
-def start_windowed(events: DataFrame, which: str, out: str, checkpoint: str,
-                   trigger: dict | None = None, **params) -> StreamingQuery:
-    """Append closed windows of one of the per-minute aggregates to a table."""
-    build = {"provider": transforms.minute_provider_metrics,
-             "client": transforms.minute_client_metrics,
-             "throughput": transforms.minute_throughput}[which]
-    return append_stream(build(events, **params), out, checkpoint, trigger)
-
-
 def start_alerts(events: DataFrame, out: str, checkpoint: str, threshold: float = 1000,
                  trigger: dict | None = None) -> StreamingQuery:
     return append_stream(transforms.large_sale_alerts(events, threshold), out, checkpoint, trigger)
@@ -62,29 +51,18 @@ def start_points(events: DataFrame, out: str, checkpoint: str, threshold: float
     return append_stream(transforms.large_sale_points(events, threshold), out, checkpoint, trigger)
 
 
-def start_daily_counters(spark: SparkSession, events: DataFrame, table: str, checkpoint: str,
-                         lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Update-mode daily counters upserted after every batch as absolute values,
-    so replaying a batch after a restart leaves every row as it was."""
-    counters = transforms.running_daily_counters(events, lateness)
-
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_table(spark, batch, table, COUNTER_KEYS, ["event_date"])
-
-    return (counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .foreachBatch(upsert).start())
-
-
-def start_live_metrics(spark: SparkSession, events: DataFrame, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
-    """The live metrics set: per-minute client metrics, alerts and daily counters,
-    each in ``out/<name>`` with its checkpoint in ``checkpoint/<name>``."""
-    return [
-        start_windowed(events, "client", f"{out}/minute_client_metrics",
-                       f"{checkpoint}/minute_client_metrics", trigger),
-        start_alerts(events, f"{out}/large_sale_alerts", f"{checkpoint}/large_sale_alerts",
-                     trigger=trigger),
-        start_daily_counters(spark, events, f"{out}/daily_counters", f"{checkpoint}/daily_counters",
-                             trigger=trigger),
-    ]
+def start_live_tables(messages: DataFrame, out: str, checkpoint: str,
+                      trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """The whole live side of one sale topic: a stream for each table, in ``out/<table>``
+    with its checkpoint in ``checkpoint/<table>``, so that each resumes on its own."""
+    events = parse_sale_messages(messages)
+    start = {
+        "raw_sales": lambda *places: start_ingest(messages, *places, trigger),
+        "realtime_metrics": lambda *places: tables.start_minutes(messages, tables.provider_minutes(), *places, trigger),
+        "client_minutes": lambda *places: tables.start_minutes(messages, tables.client_minutes(), *places, trigger),
+        "daily_counters": lambda *places: tables.start_counters(messages, *places, trigger),
+        "alerts": lambda *places: start_alerts(events, *places, trigger=trigger),
+        "sale_points": lambda *places: start_points(events, *places, trigger=trigger),
+        "quarantine": lambda *places: start_quarantine(messages, *places, trigger),
+    }
+    return {name: begin(f"{out}/{name}", f"{checkpoint}/{name}") for name, begin in start.items()}

@@ -1,9 +1,8 @@
 """Transforms of the live sale stream. Each accepts a streaming or a batch
 DataFrame of typed sale events (see ``tallyline.sources.feed``).
 
-Windowed aggregates group on ``window()`` of a watermarked event time, so their
-state is evicted once the watermark passes a window; stateless alerts and
-metric points need no state at all.
+Alerts and metric points need no state. The windowed metric tables are in
+``tallyline.streaming.tables``.
 """
 
 from __future__ import annotations
@@ -11,63 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import metric_key, plain_amount, seconds_between
+from tallyline.functions.columns import plain_amount, seconds_between
 
 ALERT_THRESHOLD = 1000
 POINT_THRESHOLD = 10000
-VOLUME_LIMIT = 1000
-
-
-def _timed(events: DataFrame, time_col: str, lateness: str) -> DataFrame:
-    return events.where(F.col(time_col).isNotNull()).withWatermark(time_col, lateness)
-
-
-def minute_provider_metrics(events: DataFrame, lateness: str = "1 minute",
-                            time_col: str = "event_time") -> DataFrame:
-    """One-minute tumbling windows per provider and product: count, total, mean.
-    In append mode each window is emitted once, after the watermark closes it."""
-    return (_timed(events, time_col, lateness)
-            .groupBy(F.window(time_col, "1 minute"), "provider_id", "product_id")
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
-                 F.avg("amount").alias("avg_amount"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "provider_id", "product_id", "txn_count", "total_amount", "avg_amount"))
-
-
-def minute_client_metrics(events: DataFrame, lateness: str = "1 minute",
-                          time_col: str = "event_time") -> DataFrame:
-    """One-minute windows per client and product with the key-value serving key
-    ``client#product#day``. The time column is a parameter: event time by
-    default, arrival time for arrival-ordered metrics."""
-    return (_timed(events, time_col, lateness)
-            .groupBy(F.window(time_col, "1 minute"), "client_id", "product_id")
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
-            .select(metric_key(F.col("client_id"), F.col("product_id"), F.col("window.start"))
-                    .alias("metric_key"), "client_id", "product_id",
-                    F.col("window.start").alias("window_start"), "txn_count", "total_amount"))
-
-
-def minute_throughput(events: DataFrame, max_count: int = VOLUME_LIMIT,
-                      lateness: str = "1 minute", time_col: str = "event_time") -> DataFrame:
-    """Overall count and total per minute, flagged when the count exceeds the limit."""
-    return (_timed(events, time_col, lateness)
-            .groupBy(F.window(time_col, "1 minute"))
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "txn_count", "total_amount",
-                    (F.col("txn_count") > F.lit(max_count)).alias("over_limit")))
-
-
-def running_daily_counters(events: DataFrame, lateness: str = "1 hour",
-                           time_col: str = "event_time") -> DataFrame:
-    """Live count, total and latest time per client, product and UTC day. Grouping
-    on a one-day window (not on the date) lets the watermark evict closed days."""
-    return (_timed(events, time_col, lateness)
-            .groupBy(F.window(time_col, "1 day"), "client_id", "product_id")
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount"),
-                 F.max(time_col).alias("last_event_time"))
-            .select("client_id", "product_id", F.to_date("window.start").alias("event_date"),
-                    "txn_count", "total_amount", "last_event_time"))
 
 
 def arrival_freshness(messages: DataFrame, target_seconds: int = 60,

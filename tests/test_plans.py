@@ -1,5 +1,5 @@
 """End-to-end plans: the serving refresh writes every table and the daily export
-plan writes exports and documents; the live ingest plan runs its two queries."""
+plan writes exports and documents."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import events as ev
 from tallyline.plans import serving
-from tallyline.sources.feed import read_feed_stream
 from tallyline.sources.tables import read_json_events, read_table
 from tests.compare import assert_rows_match
 
@@ -48,23 +47,9 @@ def test_daily_export_plan_writes_exports_and_documents(spark, sf001):
     assert export_folders and len(export_folders) == len(document_folders)
 
 
-def test_ingest_plan_runs_two_queries(spark, sf0001):
-    base = tempfile.mkdtemp(prefix="ingest-")
-    stream = read_feed_stream(spark, f"{sf0001}/sale_feed.parquet")
-    queries = serving.start_ingest_with_metrics(stream, f"{base}/out", f"{base}/checkpoints",
-                                                {"availableNow": True})
-    for q in queries:
-        q.awaitTermination()
-    raw = spark.read.parquet(f"{base}/out/raw_sales")
-    assert raw.count() == read_table(spark, sf0001, "sale_feed").count()
-    assert spark.read.parquet(f"{base}/out/realtime_metrics").count() >= 0
-
-
 def test_json_events_round_trip(spark, sf0001):
     path = tempfile.mkdtemp(prefix="json-events-") + "/events"
     events = read_table(spark, sf0001, "sale_log")
-    events.withColumnRenamed("event_time", "timestamp").write.json(path)
-    back = read_json_events(spark, path)
-    assert back.count() == events.count()
-    assert back.where(F.col("event_time").isNotNull()).count() == events.where(
-        F.col("event_time").isNotNull()).count()
+    events.withColumnRenamed("event_time", "timestamp").write.json(
+        path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    assert_rows_match(read_json_events(spark, path).collect(), events.collect(), context="json events")

@@ -19,7 +19,7 @@ from tallyline.operators import replay
 from tallyline.operators.ranking import competition_rank
 from tallyline.sources.feed import parse_sale_messages, read_feed_stream
 from tallyline.sources.split_read import read_split
-from tallyline.streaming import jobs as live
+from tallyline.streaming import tables
 from tests.compare import assert_rows_match
 
 FEED = "shard INT, msg_offset BIGINT, arrival_time TIMESTAMP, msg_key BINARY, payload BINARY"
@@ -74,21 +74,19 @@ def test_replay_equals_stream_on_random_batches(spark):
     base = tempfile.mkdtemp(prefix="random-stream-")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{base}/landing/batch={i:04d}")
-        events = parse_sale_messages(read_feed_stream(spark, f"{base}/landing").drop("batch"))
-        for q in (live.start_windowed(events, "provider", f"{base}/minutes", f"{base}/cp-minutes",
-                                      {"availableNow": True}),
-                  live.start_windowed(events, "throughput", f"{base}/throughput", f"{base}/cp-throughput",
-                                      {"availableNow": True}),
-                  live.start_daily_counters(spark, events, f"{base}/counters", f"{base}/cp-counters",
-                                            "10 minutes", {"availableNow": True})):
+        messages = read_feed_stream(spark, f"{base}/landing").drop("batch")
+        now = {"availableNow": True}
+        for q in (tables.start_minutes(messages, tables.provider_minutes(), f"{base}/minutes", f"{base}/cp-minutes", now),
+                  tables.start_minutes(messages, tables.throughput_minutes(), f"{base}/throughput", f"{base}/cp-throughput", now),
+                  tables.start_counters(messages, f"{base}/counters", f"{base}/cp-counters", now, "10 minutes")):
             q.awaitTermination()
     parsed = parse_sale_messages(spark.createDataFrame([r for b in batches for r in b], FEED),
                                  keep=("shard", "msg_offset", "arrival_time"))
-    for path, expected in ((f"{base}/minutes", replay.minute_provider_metrics(parsed)),
-                           (f"{base}/throughput", replay.minute_throughput(parsed)),
-                           (f"{base}/counters", replay.running_daily_counters(parsed, "10 minutes"))):
-        stored = spark.read.parquet(path).select(*expected.columns)
-        assert_rows_match(stored.collect(), expected.collect(), context=path)
+    plain = spark.read.parquet
+    for stored, expected in ((plain(f"{base}/minutes"), replay.minute_provider_metrics(parsed)),
+                             (plain(f"{base}/throughput"), replay.minute_throughput(parsed)),
+                             (tables.read_counters(spark, f"{base}/counters"), replay.running_daily_counters(parsed, "10 minutes"))):
+        assert_rows_match(stored.select(*expected.columns).collect(), expected.collect())
 
 
 def test_daily_export_scans_purchases_once(spark, sf001):

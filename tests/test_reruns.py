@@ -160,7 +160,7 @@ def test_replayed_batch_replaces_its_first_arrivals(spark, sf0001, tmp_path):
 
 def test_lookup_reads_the_stored_counters_only(spark, sf001, tmp_path):
     table = str(tmp_path / "counters")
-    jobs.running_daily_counters(spark, sf001, table=table)
+    jobs.running_daily_counters(spark, sf001, out=table)
     read_table(spark, sf001, "product_owners").write.parquet(f"{tmp_path}/product_owners.parquet")  # there is no feed here
     stored = jobs.provider_day_counters(spark, str(tmp_path), table=table)
     replayed = jobs.provider_day_counters(spark, sf001)

@@ -32,7 +32,7 @@ def test_daily_export_rerun_replaces_only_its_run_date(spark, sf001):
     jobs.daily_provider_export(spark, sf001, "2026-03-20", out=out)
     again = jobs.daily_provider_export(spark, sf001, "2026-03-31", out=out)
     assert sorted(map(tuple, again.collect())) == first_rows
-    folders = {p.split("/")[-1] for p in glob.glob(f"{out}/provider_id=*/run_date=*")}
+    folders = {p.split("/")[-2] for p in glob.glob(f"{out}/run_date=*/provider_id=*")}
     assert folders == {"run_date=2026-03-31", "run_date=2026-03-20"}
 
 

@@ -6,15 +6,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import replay
+from tallyline.plans import jobs
+from tallyline.schemas import table_schema
 from tallyline.sources.feed import parse_sale_messages, read_feed_stream
+from tallyline.sources.tables import read_table
 from tallyline.streaming import jobs as live
-from tallyline.streaming import transforms
+from tallyline.streaming import tables, transforms
 from tests.compare import assert_rows_match
 
 FEED = "shard INT, msg_offset BIGINT, arrival_time TIMESTAMP, msg_key BINARY, payload BINARY"
@@ -58,8 +62,7 @@ def _run_batches(spark, start, batches):
 
 def test_minute_windows_emit_once_with_late_rows_dropped(spark):
     def start(stream, out, checkpoint):
-        events = parse_sale_messages(stream)
-        return live.start_windowed(events, "provider", out, checkpoint, AVAILABLE_NOW)
+        return tables.start_minutes(stream, tables.provider_minutes(), out, checkpoint, AVAILABLE_NOW)
 
     out, messages = _run_batches(spark, start, BATCHES)
     got = spark.read.parquet(out).select("window_start", "txn_count", "total_amount").collect()
@@ -80,14 +83,12 @@ def test_daily_counters_upsert_matches_replay(spark):
     batches = BATCHES + [day_two]
 
     def start(stream, out, checkpoint):
-        events = parse_sale_messages(stream)
-        return live.start_daily_counters(spark, events, out, checkpoint, "1 hour", AVAILABLE_NOW)
+        return tables.start_counters(stream, out, checkpoint, AVAILABLE_NOW)
 
     out, messages = _run_batches(spark, start, batches)
     parsed = parse_sale_messages(messages, keep=("shard", "msg_offset", "arrival_time"))
     replayed = replay.running_daily_counters(parsed, "1 hour")
-    stored = spark.read.parquet(out).select(*replayed.columns)
-    assert_rows_match(stored.collect(), replayed.collect(), context="daily counters")
+    assert_rows_match(tables.read_counters(spark, out).collect(), replayed.collect(), context="daily counters")
     assert len(rows) + 2 == messages.count()
 
 
@@ -134,7 +135,6 @@ def test_dedup_stream_remembers_ids_across_restarts(spark):
 
 @pytest.mark.parametrize("lateness", ["1 minute", "5 minutes"])
 def test_replay_keeps_windows_consistent(spark, sf0001, lateness):
-    from tallyline.sources.tables import read_table
     parsed = parse_sale_messages(read_table(spark, sf0001, "sale_feed"),
                                  keep=("shard", "msg_offset", "arrival_time"))
     minutes = replay.minute_provider_metrics(parsed, lateness)
@@ -145,24 +145,6 @@ def test_replay_keeps_windows_consistent(spark, sf0001, lateness):
     assert emitted + dropped <= timed
 
 
-def test_live_metrics_set_matches_replay(spark):
-    base = tempfile.mkdtemp(prefix="live-set-")
-    for i, rows in enumerate(BATCHES):
-        spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{base}/landing/batch={i:04d}")
-        events = parse_sale_messages(read_feed_stream(spark, f"{base}/landing").drop("batch"))
-        for q in live.start_live_metrics(spark, events, f"{base}/out", f"{base}/checkpoints", AVAILABLE_NOW):
-            q.awaitTermination()
-    messages = spark.createDataFrame([r for b in BATCHES for r in b], FEED)
-    parsed = parse_sale_messages(messages, keep=("shard", "msg_offset", "arrival_time"))
-    expected = replay.minute_client_metrics(parsed)
-    stored = spark.read.parquet(f"{base}/out/minute_client_metrics").select(*expected.columns)
-    assert_rows_match(stored.collect(), expected.collect(), context="minute client metrics")
-    counters = replay.running_daily_counters(parsed, "1 hour")
-    stored_counters = spark.read.parquet(f"{base}/out/daily_counters").select(*counters.columns)
-    assert_rows_match(stored_counters.collect(), counters.collect(), context="daily counters")
-    assert spark.read.parquet(f"{base}/out/large_sale_alerts").count() == 0
-
-
 def test_quarantine_stream_collects_faults(spark):
     broken = [[(0, 1, _t(12, 0, 1), None, b'{"transaction_id": "x", "provider_id": '),
                _message(2, _t(12, 0, 2), _t(12, 0), 3.0)],
@@ -231,34 +213,8 @@ def test_points_stream(spark):
     assert (point.msg_offset, point.metric, point.value) == (50, "large_transaction", 20000.0)
 
 
-def test_streams_on_the_sample_feed_equal_the_replay(spark, sf0001):
-    """The sample feed lands one arrival day per micro-batch; the real streams must
-    equal the replay with day-long batches."""
-    from tallyline.sources.tables import read_table
-    feed = read_table(spark, sf0001, "sale_feed")
-    base = tempfile.mkdtemp(prefix="sample-stream-")
-    days = [r.d for r in feed.select(F.to_date("arrival_time").alias("d")).distinct().orderBy("d").collect()]
-    for i, day in enumerate(days):
-        (feed.where(F.to_date("arrival_time") == F.lit(day)).coalesce(1)
-         .write.parquet(f"{base}/landing/batch={i:04d}"))
-        events = parse_sale_messages(read_feed_stream(spark, f"{base}/landing").drop("batch"))
-        for q in (live.start_windowed(events, "provider", f"{base}/minutes", f"{base}/cp-minutes",
-                                      AVAILABLE_NOW),
-                  live.start_daily_counters(spark, events, f"{base}/counters", f"{base}/cp-counters",
-                                            "1 hour", AVAILABLE_NOW)):
-            q.awaitTermination()
-    parsed = parse_sale_messages(feed, keep=("shard", "msg_offset", "arrival_time"))
-    minutes = replay.minute_provider_metrics(parsed, "1 minute", batch="day")
-    counters = replay.running_daily_counters(parsed, "1 hour", batch="day")
-    assert_rows_match(spark.read.parquet(f"{base}/minutes").select(*minutes.columns).collect(),
-                      minutes.collect(), context="sample minutes")
-    assert_rows_match(spark.read.parquet(f"{base}/counters").select(*counters.columns).collect(),
-                      counters.collect(), context="sample counters")
-
-
 def test_dedup_stream_on_the_sample_feed_equals_first_arrivals(spark, sf0001):
     from tallyline.operators.feed import first_arrivals
-    from tallyline.sources.tables import read_table
     feed = read_table(spark, sf0001, "sale_feed")
     base = tempfile.mkdtemp(prefix="sample-dedup-")
     days = [r.d for r in feed.select(F.to_date("arrival_time").alias("d")).distinct().orderBy("d").collect()]
@@ -270,3 +226,44 @@ def test_dedup_stream_on_the_sample_feed_equals_first_arrivals(spark, sf0001):
     expected = first_arrivals(parse_sale_messages(feed, keep=("shard", "msg_offset", "arrival_time")))
     stored = spark.read.parquet(f"{base}/raw").select(*expected.columns)
     assert_rows_match(stored.collect(), expected.collect(), context="sample dedup")
+
+
+def test_any_pattern_of_stops_leaves_the_same_live_tables(spark, sf0001, tmp_path):
+    """The feed arrives in pieces that cut arrival minutes in two; some runs find nothing new."""
+    feed = read_table(spark, sf0001, "sale_feed").orderBy("arrival_time", "shard", "msg_offset").toPandas()
+    whole = jobs.live_sale_tables(spark, sf0001, f"{tmp_path}/whole", f"{tmp_path}/whole-checkpoints").collect()
+    cuts = sorted(random.Random(1).sample(range(len(feed)), 3))
+    for start, end in zip([0, *cuts], [*cuts, len(feed)]):
+        spark.createDataFrame(feed[start:end], table_schema("sale_feed")).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/sale_feed.parquet")
+        for _ in range(1 + start % 2):
+            pieces = jobs.live_sale_tables(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoints").collect()
+    assert_rows_match(pieces, whole, context="progress")
+    for name in jobs.LIVE_SCHEMAS:
+        got, want = (jobs.live_table(spark, f"{tmp_path}/{folder}", name).collect() for folder in ("out", "whole"))
+        assert_rows_match(got, want, context=name)
+    parsed = parse_sale_messages(read_table(spark, sf0001, "sale_feed"), keep=("shard", "msg_offset", "arrival_time"))
+    for name, expected in (("realtime_metrics", replay.minute_provider_metrics(parsed)),
+                           ("client_minutes", replay.minute_client_metrics(parsed)),
+                           ("daily_counters", replay.running_daily_counters(parsed))):
+        assert_rows_match(jobs.live_table(spark, f"{tmp_path}/out", name).collect(), expected.collect(), context=name)
+
+
+def test_a_replayed_batch_changes_no_live_table(spark, tmp_path):
+    batches = [parse_sale_messages(spark.createDataFrame(rows, FEED), keep=("shard", "msg_offset", "arrival_time"))
+               for rows in BATCHES]
+    tables_after = []
+    for numbers in ([0, 1, 2], [0, 0, 1, 2, 2]):
+        place = f"{tmp_path}/{len(numbers)}"
+        for number in numbers:
+            tables.store_minutes(batches[number], number, tables.provider_minutes(), f"{place}/minutes", f"{place}/a", "1 minute")
+            tables.store_counters(batches[number], number, f"{place}/counters", f"{place}/b", "1 hour")
+        tables_after.append([sorted(map(str, df.collect())) for df in (
+            spark.read.parquet(f"{place}/minutes").drop("batch"), tables.read_counters(spark, f"{place}/counters"))])
+    assert tables_after[0] == tables_after[1] and all(tables_after[0])
+
+
+def test_live_tables_of_an_empty_feed(spark, tmp_path):
+    spark.createDataFrame([], FEED).write.parquet(f"{tmp_path}/sale_feed.parquet")
+    rows = jobs.live_sale_tables(spark, str(tmp_path)).collect()
+    assert len(rows) == 7 and all((r.row_count, r.message_count, r.latest_time) == (0, 0, None) for r in rows)
