@@ -100,3 +100,19 @@ def is_success_status(status: Column) -> Column:
 def record_count(text: Column) -> Column:
     """A record count stored as text ('12,345', '812', 'N/A') as a whole number."""
     return F.regexp_replace(text, ",", "").try_cast("bigint")
+
+
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+
+
+def composed(text: Column) -> Column:
+    """Text in Unicode form NFC, so that an accented letter is one character however it was typed."""
+    normal = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(text, F.lit("")), F.lit(False))
+    return F.when(text.isNotNull(), normal)
+
+
+def stripped(text: Column) -> Column:
+    """Text without Unicode white space at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.providers import with_owner
 from tallyline.operators.purchases import distinct_purchases
 
 
@@ -52,3 +53,27 @@ def missed_sales(store_sales: DataFrame, feed: DataFrame, product_owners: DataFr
     sales = distinct_purchases(store_sales, ["transaction_id", "buyer_id", "product", "purchase_date", "amount"])
     return (sales.join(received, "transaction_id", "left_anti").join(owners, "product", "left")
             .select("purchase_id", "transaction_id", "provider_id", "buyer_id", "product", "purchase_date", "amount"))
+
+
+def counters_vs_export(accepted: DataFrame, store_sales: DataFrame, buyers: DataFrame, product_owners: DataFrame) -> DataFrame:
+    """Per provider and day: what the live counters took in against what the batch export gives.
+
+    ``accepted`` holds the typed messages that the live watermark let through. Exported are
+    the store's sales, each once, of buyers in the client table. Both sides are summed by
+    product and day before the owners are joined.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    live = (accepted.groupBy(F.col("product_id").alias("product"), F.to_date("event_time").alias("day"))
+            .agg(F.count("*").alias("live_txns"), F.sum(amount).alias("live_total")))
+    sales = distinct_purchases(store_sales, ["buyer_id", "product", "purchase_date", "amount"])
+    exported = (sales.join(buyers.select("buyer_id"), "buyer_id", "left_semi").groupBy("product", F.col("purchase_date").alias("day"))
+                .agg(F.count("*").alias("export_txns"), F.sum("amount").alias("export_total")))
+    sides = with_owner(live.unionByName(exported, allowMissingColumns=True), product_owners)
+    none = F.lit(0)
+    both = sides.groupBy("provider_id", "day").agg(
+        F.coalesce(F.sum("live_txns"), none).alias("live_txns"), F.coalesce(F.sum("export_txns"), none).alias("export_txns"),
+        F.coalesce(F.sum("live_total"), F.lit(0.0)).alias("live_total"),
+        F.coalesce(F.sum("export_total"), none).cast("decimal(28,2)").alias("export_total"))
+    return both.select(
+        "provider_id", "day", "live_txns", "export_txns", (F.col("export_txns") - F.col("live_txns")).alias("missing_txns"),
+        "live_total", "export_total", F.round(F.col("export_total").cast("double") - F.col("live_total"), 2).alias("missing_total"))

@@ -140,3 +140,22 @@ def approx_distinct_clients(events: DataFrame, rsd: float = 0.02) -> DataFrame:
 def events_by(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Standard measures of cleaned events for any keys."""
     return standard_metrics(clean_events(events), list(by))
+
+
+def provider_pages(year_summary: DataFrame, hours: DataFrame, top_clients: DataFrame) -> DataFrame:
+    """Each provider's page of the metrics API, put together from its serving tables.
+
+    One row per provider in any of them, null included: the year's count and total, the hour
+    with the most sales (the earliest if tied), and the best clients in order.
+    """
+    totals = year_summary.select("provider_id", "txn_count", "total_amount")
+    busiest = (hours.where("hour_of_day IS NOT NULL").groupBy("provider_id")
+               .agg(F.max_by("hour_of_day", F.struct("avg_count", -F.col("hour_of_day"))).alias("busiest_hour")))
+    order = Window.partitionBy("provider_id").orderBy(F.col("total_amount").desc_nulls_last(), F.col("client_id").asc_nulls_last())
+    ranked = top_clients.withColumn("place", F.row_number().over(order))
+    best = (ranked.groupBy("provider_id").agg(F.array_sort(F.collect_list(F.struct("place", "client_id"))).alias("best"))
+            .select("provider_id", F.col("best")["client_id"].alias("top_clients")))
+    known = totals.unionByName(busiest, allowMissingColumns=True).unionByName(best, allowMissingColumns=True).unionByName(
+        hours.select("provider_id").distinct(), allowMissingColumns=True)
+    columns = ["txn_count", "total_amount", "busiest_hour", "top_clients"]
+    return known.groupBy("provider_id").agg(*[F.any_value(c, F.lit(True)).alias(c) for c in columns])

@@ -131,16 +131,15 @@ def clients_above_average(purchases: DataFrame, buyers: DataFrame,
                           baseline: str = "sale") -> DataFrame:
     """Buyers whose all-time total is strictly above a baseline: the mean single
     purchase (``"sale"``, over all purchases) or the mean buyer total
-    (``"client"``, over buyers with a buyers row). The baseline is an uncorrelated
-    scalar subquery, planned once."""
-    distinct = distinct_purchases(purchases, ["buyer_id", "amount"])
-    grouped = distinct.groupBy("buyer_id").agg(F.sum("amount").alias("total_amount"))
-    totals = (with_buyer_names(grouped, buyers)
+    (``"client"``, over buyers with a buyers row). Purchases are read once: the buyers'
+    sums, one row each, are checkpointed, and both the totals and the mean come from them."""
+    work_dir(purchases.sparkSession)
+    sums = (distinct_purchases(purchases, ["buyer_id", "amount"]).groupBy("buyer_id")
+            .agg(F.sum("amount").alias("total_amount"), F.count("amount").alias("valued")).checkpoint())
+    totals = (with_buyer_names(sums, buyers)
               .select("buyer_id", full_name().alias("full_name"), "total_amount"))
     if baseline == "sale":
-        # the same distinct purchases as the totals, so the shuffle is planned once and reused
-        valued = distinct.where(F.col("amount").isNotNull())
-        mean = valued.agg((F.sum("amount").cast("double") / F.count(F.lit(1))).alias("m"))
+        mean = sums.agg((F.sum("total_amount").cast("double") / F.sum("valued")).alias("m"))
     elif baseline == "client":
         mean = totals.agg(F.avg(F.col("total_amount").cast("double")).alias("m"))
     else:

@@ -27,7 +27,9 @@ from tallyline.operators import purchases as pur
 from tallyline.operators import quality, relational, replay
 from tallyline.schemas import table_schema
 from tallyline.session import fresh_dir, use_utc
+from tallyline.plans import serving
 from tallyline.sinks import writers
+from tallyline.sinks.publishing import publish_sales
 from tallyline.sources.feed import parse_sale_messages, read_feed_stream
 from tallyline.sources.split_read import read_split
 from tallyline.sources.tables import read_purchases_since, read_table, table_path
@@ -306,6 +308,11 @@ def purchase_constraint_violations(spark, root):
     return quality.purchase_violations(_t(spark, root, "purchases"), _t(spark, root, "buyers"))
 
 
+def buyer_name_quality(spark, root):
+    """Every buyer with cleaned names, faults in the stored ones and the number of namesakes."""
+    return quality.buyer_name_quality(_t(spark, root, "buyers"))
+
+
 def department_average_salary(spark, root):
     """Mean salary per department, with its name."""
     means = relational.average_by_dimension(_t(spark, root, "staff"), _t(spark, root, "departments"),
@@ -330,17 +337,20 @@ def daily_event_metrics(spark, root, day: str = EVENT_DAY):
     return ev.daily_metrics(_t(spark, root, "sale_log"), day)
 
 
-def daily_metrics_upsert(spark, root, day: str = EVENT_DAY, table: str | None = None):
-    """Merge one day's metrics into the daily metrics table (partitioned by date
-    and provider, keyed by date, provider and client) and return that day."""
-    day_rows = ev.daily_metrics(_t(spark, root, "sale_log"), day)
-    table = table or fresh_dir(spark, "daily_metrics")
-    writers.upsert_table(spark, day_rows, table, ["event_date", "provider_id", "client_id"],
-                         ["event_date", "provider_id"])
-    stored = writers.read_back(spark, table, day_rows.schema)
+def daily_metrics_upsert(spark, root, day: str = EVENT_DAY, table: str | None = None, database: str = "sale_metrics"):
+    """Merge one day's metrics into the daily metrics table (partitioned by date and provider,
+    keyed by date, provider and client), which a catalog database lists, and return that day."""
+    stored = serving.merge_daily_metrics(spark, _t(spark, root, "sale_log"), day, table or fresh_dir(spark, "daily_metrics"), database)
     return stored.where(F.col("event_date") == F.lit(day).cast("date"))
 
 
+def refresh_serving_tables(spark, root, day: str = EVENT_DAY, out: str | None = None, database: str = "sale_serving"):
+    """Refresh all metric and serving tables for a day, and return each provider's page as the API reads it."""
+    events = _t(spark, root, "sale_log")
+    serving.refresh_serving_tables(spark, events, day, dt.date.fromisoformat(day).year, out or fresh_dir(spark, "serving"), database)
+    return ev.provider_pages(*[spark.table(f"`{database}`.{name}") for name in ("api_monthly_metrics", "api_weekly_trends", "api_top_clients")])
+
+
 def standard_event_metrics(spark, root, by: Sequence[str] = ("provider_id", "product_id")):
     """Count, total, mean and distinct clients of cleaned sale events for any keys."""
     return ev.events_by(_t(spark, root, "sale_log"), by)
@@ -428,16 +438,9 @@ def approx_distinct_clients(spark, root, rsd: float = 0.02):
 
 def publish_new_sales(spark, root, after: str = "2026-03-15T00:00:00Z",
                       until: str = "2026-03-15T01:00:00Z", out: str | None = None):
-    """Sale log rows with after < event_time <= until as keyed JSON messages,
-    written to a folder of the sink that is named for the range. Publishing a range
-    again replaces its folder only."""
-    picked = flt.between_times(_t(spark, root, "sale_log"), after, until)
-    msgs = picked.select(messages.message_key().alias("msg_key"),
-                         messages.sale_event_message().alias("payload"))
-    name = "_".join("".join(c for c in t if c.isalnum()) for t in (after, until))
-    folder = f"{out or fresh_dir(spark, 'published_sales')}/{name}"
-    writers.export_parquet(msgs, folder)
-    return writers.read_back(spark, folder, msgs.schema)
+    """Sale log rows with after < event_time <= until as keyed JSON messages in a folder
+    sink. Each sale is published there once, also when ranges overlap."""
+    return publish_sales(_t(spark, root, "sale_log"), after, until, out or fresh_dir(spark, "published_sales"))
 
 
 def encode_sale_messages(spark, root):
@@ -467,9 +470,12 @@ def error_counts(spark, root):
     return ops.error_counts(_t(spark, root, "job_runs"))
 
 
-def evaluate_alarms(spark, root):
-    """Periods that end a run of consecutive breaches of an alarm rule."""
-    return ops.evaluate_alarms(_t(spark, root, "metric_points"), _t(spark, root, "alarm_rules"))
+def evaluate_alarms(spark, root, points: str | None = None):
+    """Periods that end a run of consecutive breaches of an alarm rule, over the metric points
+    or those of a stored table such as ``log_metric_points`` writes."""
+    watched = writers.read_back(spark, points, table_schema("metric_points")) if points else _t(spark, root, "metric_points")
+    use_utc(spark)
+    return ops.evaluate_alarms(watched, _t(spark, root, "alarm_rules"))
 
 
 def log_metric_points(spark, root, table: str | None = None):
@@ -670,3 +676,9 @@ def missed_live_sales(spark, root):
     """Store sales that never reached the live feed, to be sent again."""
     return audits.missed_sales(_t(spark, root, "store_sales"), _parsed_feed(spark, root),
                                _t(spark, root, "product_owners"))
+
+
+def counters_vs_export(spark, root, lateness: str = "1 hour"):
+    """Per provider and day: live daily counters against the next day's batch export of the same sales."""
+    accepted = replay.accepted(_parsed_feed(spark, root), lateness, "day")
+    return audits.counters_vs_export(accepted, _t(spark, root, "store_sales"), _t(spark, root, "buyers"), _t(spark, root, "product_owners"))

@@ -29,31 +29,38 @@ def run_daily_export(purchases: DataFrame, buyers: DataFrame, product_owners: Da
 
 
 def refresh_serving_tables(spark: SparkSession, events: DataFrame, day: dt.date | str, year: int,
-                           out: str, top_n: int = 10, database: str | None = None) -> dict[str, str]:
-    """Raw sale events → metric tables → serving tables, under ``out``. With ``database``,
-    the replaced tables are also tables of that catalog database, created if missing."""
-    paths = {name: f"{out}/{name}" for name in (
-        "daily_metrics", "top_clients", "provider_metrics", "hourly_trends",
-        "api_monthly_metrics", "api_weekly_trends", "api_top_clients")}
-
-    def store(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        if database:
-            writers.replace_catalog_table(spark, df, database, name, partition_by, path=paths[name])
-        else:
-            writers.replace_table(df, paths[name], partition_by)
-
-    writers.upsert_table(spark, ev.daily_metrics(events, day), paths["daily_metrics"],
-                         ["event_date", "provider_id", "client_id"], ["event_date", "provider_id"])
-    top = ev.top_clients_per_provider(events, day, top_n)
+                           out: str, database: str, top_n: int = 10) -> dict[str, str]:
+    """Raw sale events → metric tables → serving tables, under ``out`` and by name in a catalog database.
+
+    ``day`` is merged into the daily metrics, whose other days stay; the other six tables are
+    replaced. The serving tables are built from the stored metric tables. Every table is
+    written in few large files. Running a day again changes nothing. No table has a folder
+    for each provider here, as folder names can't tell an empty provider from none.
+    """
+    paths: dict[str, str] = {}
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        paths[name] = f"{out}/{name}"
+        writers.replace_table(df.hint("rebalance"), paths[name])
+        writers.register_table(spark, database, name, paths[name], df.schema)
+        return writers.read_back(spark, paths[name], df.schema)
+
+    merge_daily_metrics(spark, events, day, f"{out}/daily_metrics", database, ["event_date"])
+    paths["daily_metrics"] = f"{out}/daily_metrics"
     store(ev.provider_leaderboard(events, day), "top_clients")
-    store(top, "api_top_clients")
+    store(ev.top_clients_per_provider(events, day, top_n), "api_top_clients")
     cleaned = clean_events(events)  # each of the two scans reads only the columns it needs
-    monthly = ev.provider_monthly_metrics(cleaned)
-    store(monthly, "provider_metrics", ["provider_id"])
-    trends = ev.hourly_trends(cleaned)
-    store(trends, "hourly_trends")
-    stored_monthly = writers.read_back(spark, paths["provider_metrics"], monthly.schema)
-    store(ev.provider_year_summary(stored_monthly, year), "api_monthly_metrics")
-    stored_trends = writers.read_back(spark, paths["hourly_trends"], trends.schema)
-    store(ev.typical_hours(stored_trends), "api_weekly_trends")
+    monthly = store(ev.provider_monthly_metrics(cleaned), "provider_metrics")
+    trends = store(ev.hourly_trends(cleaned), "hourly_trends")
+    store(ev.provider_year_summary(monthly, year), "api_monthly_metrics")
+    store(ev.typical_hours(trends), "api_weekly_trends")
     return paths
+
+
+def merge_daily_metrics(spark: SparkSession, events: DataFrame, day: dt.date | str, table: str, database: str,
+                        partition_by: Sequence[str] = ("event_date", "provider_id")) -> DataFrame:
+    """Merge one day's metrics into the table of all days, by date, provider and client, and return that table."""
+    rows = ev.daily_metrics(events, day)
+    writers.upsert_table(spark, rows, table, ["event_date", "provider_id", "client_id"], partition_by)
+    writers.register_table(spark, database, "daily_metrics", table, rows.schema, partition_by)
+    return writers.read_back(spark, table, rows.schema)

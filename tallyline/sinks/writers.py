@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -90,6 +90,25 @@ def replace_catalog_table(spark: SparkSession, df: DataFrame, database: str, nam
     writer.saveAsTable(f"`{database}`.`{name}`")
 
 
+def register_table(spark: SparkSession, database: str, name: str, path: str, schema: StructType,
+                   partition_by: Sequence[str] = ()) -> None:
+    """Give the Parquet table at ``path`` a name in the session catalog, creating the database if missing.
+
+    A name that already stands for a table elsewhere moves to ``path``; that table's files stay.
+    """
+    full = f"`{database}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.tableExists(full):
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} keeps its own files; choose another name")
+        spark.sql(f"DROP TABLE {full}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the schema it was written with, in that column order.
     A table that no stream or job has written to yet is empty."""
@@ -137,7 +156,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
     staging = fresh_dir(spark, "staging")
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = read_back(spark, staging, updates.schema)
-    _dynamic(staged.write).partitionBy(*partition_by).parquet(path)
+    _dynamic(_clustered(staged, partition_by).write).partitionBy(*partition_by).parquet(path)
     delete_own_folder(spark, staging)
     delete_own_folder(spark, new)
 
@@ -161,32 +180,43 @@ def upsert_small_table(spark: SparkSession, updates: DataFrame, path: str, key:
     delete_own_folder(spark, staging)
 
 
-def _in_blocks(df: DataFrame, rows_per_block: int) -> DataFrame:
-    """Deal the rows out so that every task but the last holds exactly ``rows_per_block``.
+def _in_blocks(df: DataFrame, rows_per_block: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Deal the rows out so that each task holds one block: ``rows_per_block`` rows of one
+    partition, or what is left of it.
 
-    A row's number is its place in its scan task plus the rows of the tasks before.
+    A row's number in its partition is its place among the partition's rows in its scan task,
+    plus the rows that earlier tasks hold. Both need only one count for each task and partition.
     """
-    counts = dict(df.groupBy(F.spark_partition_id()).count().collect())  # one number per scan task
-    if not counts:
+    task = F.spark_partition_id()
+    counts = df.groupBy(task.alias("_task"), F.struct(F.lit(0), *partition_by).alias("_part")).agg(F.count("*").alias("_rows"))
+    until_here = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = lambda over, of="_rows": F.coalesce(F.sum(of).over(over), F.lit(0))
+    counts = counts.select(
+        "_task", "_part", sums(until_here.partitionBy("_part").orderBy("_task")).alias("_earlier"),
+        sums(until_here.partitionBy("_task").orderBy("_part")).alias("_first"), F.sum("_rows").over(Window.partitionBy("_part")).alias("_all"))
+    blocks = counts.select("_part", F.ceil(F.col("_all") / rows_per_block).alias("_blocks")).distinct()
+    total = blocks.agg(F.sum("_blocks")).first()[0]
+    if not total:
         return df.coalesce(1)
-    before = [sum(counts.get(k, 0) for k in range(task)) for task in range(max(counts) + 1)]
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    block = F.floor((F.element_at(F.lit(before), F.spark_partition_id() + 1) + place) / rows_per_block).cast("int")
-    blocks = -(-sum(counts.values()) // rows_per_block)
-    return df.withColumn("_block", block).repartitionById(blocks, F.col("_block")).drop("_block")
+    blocks = blocks.select("_part", sums(until_here.orderBy("_part"), "_blocks").alias("_base"))  # one row for each partition
+    # Sorting each task's rows by partition puts the rows of one partition side by side.
+    rows = df.sortWithinPartitions(*partition_by) if partition_by else df
+    rows = rows.select("*", task.alias("_task"), F.struct(F.lit(0), *partition_by).alias("_part"),
+                       F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place"))
+    number = F.col("_place") - F.col("_first") + F.col("_earlier")
+    block = (F.col("_base") + F.floor(number / rows_per_block)).cast("int")
+    placed = rows.join(counts.join(blocks, "_part"), ["_task", "_part"]).withColumn("_block", block)
+    return placed.repartitionById(int(total), F.col("_block")).select(*df.columns)
 
 
 def compact_table(spark: SparkSession, source: str, target: str, schema: StructType,
                   rows_per_file: int = 1_000_000, partition_by: Sequence[str] = ()) -> None:
     """Rewrite a table of many small files into few large ones at a new location.
 
-    An unpartitioned table is cut into blocks of ``rows_per_file`` rows, one file
-    each. A partitioned table is rebalanced by its partition columns and each file is
-    capped by ``maxRecordsPerFile``. The source is only read.
+    Each partition, or the whole table if it has none, is cut into blocks of
+    ``rows_per_file`` rows, one file each. The source is only read.
     """
-    df = spark.read.schema(schema).parquet(source)
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else _in_blocks(df, rows_per_file)
-    writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", str(rows_per_file))
+    writer = _in_blocks(spark.read.schema(schema).parquet(source), rows_per_file, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -38,11 +38,13 @@ def _with_message(messages: DataFrame, keep: tuple[str, ...], text: Column) -> D
 
     The parser stops at the end of a first object and ignores what follows. So the
     payload is read as the only item of a list with another field behind it, which
-    is reached only when nothing else is there.
+    is reached only when nothing else is there. Text that closes the list itself can
+    still reach it, but then there are more fields than these two.
     """
     wrapped = F.concat(F.lit('{"m":['), text, F.lit('],"z":1}'))
-    read = messages.select(*keep, text.alias("payload"), F.from_json(wrapped, _MESSAGE_SCHEMA, _STRICT_JSON).alias("_j"))
-    whole = (F.col("_j.z") == 1) & (F.size("_j.m") == 1)
+    read = messages.select(*keep, text.alias("payload"), F.from_json(wrapped, _MESSAGE_SCHEMA, _STRICT_JSON).alias("_j"),
+                           (~text.contains("]") | (F.json_object_keys(wrapped) == F.array(F.lit("m"), F.lit("z")))).alias("_closed"))
+    whole = (F.col("_j.z") == 1) & (F.size("_j.m") == 1) & F.col("_closed")
     return read.select(*keep, "payload", F.when(whole, F.col("_j.m")[0]).alias("_m"))
 
 

@@ -8,6 +8,8 @@ it is not sorted by, so it is scanned once and then dealt out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,21 +19,33 @@ def read_split(table: DataFrame, column: str, splits: int = 16) -> DataFrame:
     return table.repartitionByRange(max(1, int(splits)), column)
 
 
+def range_conditions(column: str, limits: Sequence[int]) -> list[str]:
+    """SQL conditions of the ranges between ascending ``limits``; every row meets exactly one."""
+    limits = sorted(set(limits))
+    if not limits:
+        return ["1 = 1"]
+    inner = [f"{column} > {a} AND {column} <= {b}" for a, b in zip(limits, limits[1:])]
+    return [f"{column} <= {limits[0]} OR {column} IS NULL", *inner, f"{column} > {limits[-1]}"]
+
+
+def limits_query(table: str, column: str, splits: int) -> str:
+    """SQL for the greatest value of each of ``splits`` equally large parts, the last one left out.
+
+    Ids are sparse, so ranges of equal width would hold very different numbers of rows.
+    """
+    return (f"SELECT MAX(v) AS v FROM (SELECT {column} AS v, NTILE({int(splits)}) OVER (ORDER BY {column}) AS part "
+            f"FROM {table} WHERE {column} IS NOT NULL) parts WHERE part < {int(splits)} GROUP BY part")
+
+
 def read_jdbc_split(spark: SparkSession, url: str, table: str, column: str, schema: StructType,
                     splits: int = 16, properties: dict | None = None) -> DataFrame:
-    """Read a database table in ``splits`` parallel ranges of ``column``.
+    """Read a database table in up to ``splits`` parallel ranges of ``column`` with near-equal row counts.
 
-    Spark's partitioned JDBC read gives the first range the nulls and leaves the
-    outer ranges open, so the whole table is read once. The column types are
-    declared through ``customSchema``.
+    The column types are declared through ``customSchema``.
     """
     props = dict(properties or {})
-    bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    lo, hi = spark.read.jdbc(url, bounds_query, properties=props).collect()[0]
+    found = spark.read.jdbc(url, f"({limits_query(table, column, splits)}) limits", properties=props)
+    conditions = range_conditions(column, [int(r[0]) for r in found.collect()])  # at most one for each split
     custom = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    reader = spark.read.option("customSchema", custom)
-    if lo is None:
-        return reader.jdbc(url, table, properties=props).select(*schema.fieldNames())
-    return (reader.jdbc(url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,
-                        numPartitions=max(1, splits), properties=props)
+    return (spark.read.option("customSchema", custom).jdbc(url, table, predicates=conditions, properties=props)
             .select(*schema.fieldNames()))

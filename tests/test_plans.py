@@ -14,27 +14,24 @@ from tallyline.sources.tables import read_json_events, read_table
 from tests.compare import assert_rows_match
 
 
-def test_refresh_serving_tables(spark, sf001):
-    out = tempfile.mkdtemp(prefix="serving-")
-    events = read_table(spark, sf001, "sale_log")
-    paths = serving.refresh_serving_tables(spark, events, "2026-03-16", 2026, out)
-    assert len(paths) == 7
-    for path in paths.values():
-        assert spark.read.parquet(path).count() > 0
-    weekly = spark.read.parquet(paths["api_weekly_trends"])
-    assert weekly.count() == ev.typical_hours(ev.hourly_trends(events)).count()
-
-
-def test_serving_tables_in_a_database(spark, sf0001, tmp_path):
-    events = read_table(spark, sf0001, "sale_log")
-    for _ in range(2):  # the second run replaces the tables
-        serving.refresh_serving_tables(spark, events, "2026-03-16", 2026, str(tmp_path), database="serving_refresh")
-    monthly = ev.provider_monthly_metrics(events)
-    stored = spark.table("serving_refresh.provider_metrics")
-    assert dict(stored.dtypes)["provider_id"] == "string"
-    assert_rows_match(stored.select(*monthly.columns).collect(), monthly.collect(), context="monthly metrics")
-    hours = ev.typical_hours(ev.hourly_trends(events))
-    assert_rows_match(spark.table("serving_refresh.api_weekly_trends").collect(), hours.collect(), context="typical hours")
+def test_refreshing_a_day_twice_changes_no_table(spark, sf0001, tmp_path):
+    events = read_table(spark, sf0001, "sale_log").withColumn(
+        "provider_id", F.when(F.col("provider_id") == "3", "").when(F.col("provider_id") == "4", "01").otherwise(F.col("provider_id")))
+    stored = []
+    for day in ("2026-03-15", "2026-03-16", "2026-03-16"):
+        paths = serving.refresh_serving_tables(spark, events, day, 2026, str(tmp_path), "serving_refresh")
+        stored.append({name: spark.table(f"serving_refresh.{name}").collect() for name in paths})
+    assert len(stored[0]) == 7 and all(stored[2].values())
+    for name, rows in stored[2].items():
+        assert_rows_match(rows, stored[1][name], context=name)
+    days = ev.daily_metrics(events, "2026-03-15").unionByName(ev.daily_metrics(events, "2026-03-16"))
+    for name, expected in (("daily_metrics", days), ("provider_metrics", ev.provider_monthly_metrics(events)),
+                           ("api_weekly_trends", ev.typical_hours(ev.hourly_trends(events)))):
+        table = spark.table(f"serving_refresh.{name}")
+        assert dict(table.dtypes) == dict(expected.dtypes)
+        assert_rows_match(table.select(*expected.columns).collect(), expected.collect(), context=name)
+    pages = ev.provider_pages(*[spark.table(f"serving_refresh.api_{n}") for n in ("monthly_metrics", "weekly_trends", "top_clients")])
+    assert {"", "01", "1"} <= {r.provider_id for r in pages.collect()}
 
 
 def test_daily_export_plan_writes_exports_and_documents(spark, sf001):

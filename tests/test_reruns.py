@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import glob
 import math
+import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.operators import filters as flt
 from tallyline.operators import operations as ops
+from tallyline.operators.quality import buyer_name_quality
 from tallyline.operators.ranking import dense_value_ranks
 from tallyline.plans import jobs
 from tallyline.schemas import table_schema
 from tallyline.sinks import writers
+from tallyline.sinks.publishing import unpublished
 from tallyline.sources.feed import message_faults, parse_sale_messages
+from tallyline.sources.split_read import limits_query, range_conditions
 from tallyline.sources.tables import read_json_events, read_table
 from tallyline.streaming.dedup import store_first_arrivals
 from tests.compare import assert_rows_match
@@ -55,20 +60,30 @@ def test_corrected_exports_lose_emptied_providers(spark, sf0001, tmp_path):
         assert untouched and untouched == sorted(glob.glob(f"{out}/run_date={other[0]}/provider_id=*/*"))
 
 
-def test_published_ranges_stay_beside_each_other(spark, sf001, tmp_path):
-    edges = ["2026-03-15T00:00:00Z", "2026-03-15T01:00:00Z", "2026-03-15T02:00:00Z"]
-    counts = [jobs.publish_new_sales(spark, sf001, a, b, out=str(tmp_path)).count()
-              for a, b in (edges[:2], edges[1:], edges[:2])]
-    assert counts[0] == counts[2] > 0
-    assert spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path)).count() == counts[0] + counts[1]
+def test_overlapping_ranges_publish_each_sale_once(spark, sf001, tmp_path):
+    hours = [f"2026-03-15T0{h}:00:00Z" for h in range(6)]
+    counts = {}
+    for a, b in ((1, 2), (3, 4), (0, 5), (1, 2), (2, 3)):
+        got = jobs.publish_new_sales(spark, sf001, hours[a], hours[b], out=str(tmp_path))
+        picked = flt.between_times(read_table(spark, sf001, "sale_log"), hours[a], hours[b])
+        counts[a, b] = got.count()
+        assert counts[a, b] == picked.count() > 0
+        assert spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path)).count() == (
+            counts[0, 5] if (0, 5) in counts else sum(counts.values()))
+
+
+def test_gaps_between_published_ranges():
+    assert unpublished(0, 10, []) == [(0, 10)]
+    assert unpublished(0, 10, [(2, 4), (3, 5), (8, 12)]) == [(0, 2), (5, 8)]
+    assert unpublished(3, 4, [(2, 5)]) == []
 
 
 BROKEN = ['{"amount": 1} xyz', '{"amount": 1}{"amount": 2}', "{'amount': 1}", '{"amount": NaN}', '{"amount": 1', "[]", "1", "", None,
-          '{"amount": 1},{"amount": 2}', '{"amount": 1},"z":1,"q":2']
+          '{"amount": 1},{"amount": 2}', '{"amount": 1},"z":1,"q":2', '{"amount": 1}],"x":[0', '{"amount": 1}],"m":[{"amount": 2}']
 
 
 def test_only_whole_objects_parse(spark):
-    whole = '{"transaction_id":"t","provider_id":"1","product_id":"p","amount":1.5,"client_id":"c","timestamp":"2026-03-30T10:00:00Z"}'
+    whole = '{"transaction_id":"t","provider_id":"1","product_id":"p","amount":1.5,"client_id":"c","timestamp":"2026-03-30T10:00:00Z","note":"[a]"}'
     rows = [(0, k, text) for k, text in enumerate([*BROKEN, whole, f" {whole}\n"])]
     messages = spark.createDataFrame(rows, "shard int, msg_offset long, payload string")
     good = {r.msg_offset for r in parse_sale_messages(messages).where("amount IS NOT NULL").collect()}
@@ -86,14 +101,23 @@ def test_ranking_with_any_number_of_ranges(spark, ranges):
     assert got == {v: 1 + sum(n for u, n in counts.items() if u > v) for v in counts}
 
 
-def test_compaction_of_uneven_files(spark, tmp_path):
-    log = spark.range(10_007).select(*[F.col("id").cast(f.dataType).alias(f.name) if f.name != "event_time"
-                                       else F.timestamp_seconds("id").alias(f.name) for f in table_schema("sale_log")])
+@pytest.mark.parametrize("partition_by", [[], ["provider_id"]])
+def test_compaction_of_uneven_files_and_partitions(spark, tmp_path, partition_by):
+    """One partition holds nearly all rows, one is null, and rows of all lie mixed in each file."""
+    provider = F.when(F.col("id") % 50 == 1, None).when(F.col("id") % 50 == 2, "2").otherwise("1")
+    columns = {"event_time": F.timestamp_seconds("id"), "provider_id": provider}
+    log = spark.range(10_007).select(*[columns.get(f.name, F.col("id").cast(f.dataType)).alias(f.name) for f in table_schema("sale_log")])
     for k, rows in enumerate((1, 37, 5000, 9000)):
-        log.where(f"event_time < timestamp_seconds({rows})").repartition(k * 5 + 1).write.mode("append").parquet(f"{tmp_path}/in")
-    writers.compact_table(spark, f"{tmp_path}/in", f"{tmp_path}/out", table_schema("sale_log"), 100)
-    sizes = [pq.read_metadata(f).num_rows for f in glob.glob(f"{tmp_path}/out/*.parquet")]
-    assert sum(sizes) == 14_038 and max(sizes) <= 100 and len(sizes) <= math.ceil(14_038 / 100) + 1
+        (log.where(f"event_time < timestamp_seconds({rows})").repartition(k * 5 + 1).write.mode("append")
+         .partitionBy(*partition_by).parquet(f"{tmp_path}/in"))
+    writers.compact_table(spark, f"{tmp_path}/in", f"{tmp_path}/out", table_schema("sale_log"), 100, partition_by)
+    back = writers.read_back(spark, f"{tmp_path}/out", table_schema("sale_log"))
+    source = writers.read_back(spark, f"{tmp_path}/in", table_schema("sale_log"))
+    assert back.exceptAll(source).count() == source.exceptAll(back).count() == 0
+    folders = glob.glob(f"{tmp_path}/out/provider_id=*") if partition_by else [f"{tmp_path}/out"]
+    for folder in folders:
+        sizes = [pq.read_metadata(f).num_rows for f in glob.glob(f"{folder}/*.parquet")]
+        assert max(sizes) <= 100 and len(sizes) == math.ceil(sum(sizes) / 100)
 
 
 def test_upsert_reads_only_touched_partitions(spark, tmp_path):
@@ -167,3 +191,35 @@ def test_lookup_reads_the_stored_counters_only(spark, sf001, tmp_path):
     assert_rows_match(stored.collect(), replayed.collect(), context="provider day counters")
     assert replayed.count() > 0
     assert "PartitionFilters: [isnotnull(event_date" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alarms_watch_the_stored_log_points(spark, sf001, tmp_path):
+    jobs.log_metric_points(spark, sf001, table=f"{tmp_path}/points")
+    direct = ops.evaluate_alarms(read_table(spark, sf001, "metric_points").limit(0).unionByName(
+        ops.log_metric_points(read_table(spark, sf001, "job_runs"), read_table(spark, sf001, "api_requests"))),
+        read_table(spark, sf001, "alarm_rules"))
+    assert_rows_match(jobs.evaluate_alarms(spark, sf001, points=f"{tmp_path}/points").collect(), direct.collect())
+
+
+def test_split_limits_give_near_equal_parts_of_sparse_ids(spark):
+    rows = spark.range(5_000).select((F.col("id") * F.col("id") * F.col("id")).alias("key")).union(
+        spark.createDataFrame([(None,), (None,)], "key long"))
+    rows.createOrReplaceTempView("sparse_keys")
+    limits = [r.v for r in spark.sql(limits_query("sparse_keys", "key", 8)).collect()]
+    parts = [rows.where(condition).count() for condition in range_conditions("key", limits)]
+    assert len(parts) == 8 and sum(parts) == 5_002 and max(parts) - min(parts) <= 3
+    assert [rows.where(c).count() for c in range_conditions("key", [])] == [5_002]
+
+
+def test_name_cleaning_laws(spark):
+    """Padding or decomposing a name changes neither its clean form nor its namesakes."""
+    plain = [(1, "José", "Núñez"), (2, "josé", "núñez"), (3, "Ana", "ÅNGSTRÖM"), (4, None, "x"), (5, "", "x"), (6, "", "x")]
+    changed = [(n, f and f"\u2003{unicodedata.normalize('NFD', f)}\u00a0", l and unicodedata.normalize("NFD", l) + "\t") for n, f, l in plain]
+    schema = "buyer_id long, first_name string, last_name string"
+    reports = [sorted(buyer_name_quality(spark.createDataFrame(rows, schema)).collect()) for rows in (plain, changed)]
+    kept = [[(r.buyer_id, r.clean_first_name, r.clean_last_name, r.namesakes) for r in rows] for rows in reports]
+    assert kept[0] == kept[1] and [r[-1] for r in kept[0]] == [1, 1, 0, 0, 0, 0]
+    assert [r.decomposed for r in reports[1]] == [True, True, True, False, False, False]
+    assert all(r.padded for r in reports[1]) and not any(r.padded for r in reports[0])
+    clean = buyer_name_quality(spark.createDataFrame([r[:3] for r in kept[1]], schema)).collect()
+    assert sorted((r.buyer_id, r.clean_first_name, r.clean_last_name, r.namesakes) for r in clean) == kept[0]
