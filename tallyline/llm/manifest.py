@@ -50,7 +50,8 @@ def with_proofs(rows: DataFrame, group: str = "lang", key: str = "doc_id", diges
     order too. Null is a group like any other, and groups are ordered with it first.
     ``digest`` must not be null. An empty table gives an empty result.
     """
-    inner, tops = _tree_paths(rows, [group], [key, digest], digest, arity)
+    # Sorting reads its input twice, so the digests are stored rather than computed again.
+    inner, tops = _tree_paths(staged(rows, "manifest-rows"), [group], [key, digest], digest, arity)
     outer, _ = _tree_paths(tops, [], ["tree"], "digest", arity)
     roots = outer.select(F.col("row.tree").alias("tree"), F.col("top").alias("root"), F.col("proof").alias("rest"))
     return inner.join(roots, "tree").select(
