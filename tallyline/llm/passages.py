@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -21,20 +22,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.arrow_rows import map_rows
-from tallyline.llm.jaccard_join import FACTOR, word_hashes
+from tallyline.llm.jaccard_join import FACTOR
 from tallyline.llm.perfect_hash import mixed
-from tallyline.llm.storage import staged
+from tallyline.llm.storage import staged, written
+from tallyline.session import delete_own_folder, fresh_dir
 
 SEED_WORDS = 6
 WINDOW = 12
-GAP_COST = 1 / 1000
-MARGIN = 700
+GAP_COST = 6 / 1000
+# Bytes of text that are looked at beyond the outer matches: the least of these that hold enough words.
+MARGINS = [700 * 4 ** k for k in range(8)]
+MARGIN_WORDS = 64
 LEAST_WORDS = 50
 LEAST_LIKENESS = 0.8
 WORDS_BEFORE = 22  # of the 50 around a seed; they lie about its middle
 GIVE_UP = 8
 
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2 ** 64))
+HASHED_BYTES = 1 << 16
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64), 4)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -47,19 +53,61 @@ def wide_hashes(hashes: np.ndarray) -> np.ndarray:
     return mixed(runs * np.full(len(runs), INVERSE).cumprod(), 2)
 
 
+@lru_cache(maxsize=4)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of a fixed odd number and of its inverse."""
+    return tuple(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, base).cumprod()]) for base in (FACTOR, INVERSE))
+
+
+def hashed_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, from differences of one running sum over a text's bytes.
+
+    Long texts are taken in parts of whole words, so memory stays small.
+    """
+    out = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + HASHED_BYTES, "right")))
+        part = text[starts[i]:ends[j - 1]]
+        up, down = powers(max(HASHED_BYTES, 1 << len(part).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * up[:len(part)], out=sums[1:])
+        first = starts[i:j] - starts[i]
+        out[i:j] = (sums[ends[i:j] - starts[i]] - sums[first]) * down[first]
+        i = j
+    return mixed(out, 3)
+
+
+def packed_spots(starts: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
+    """Where seeds lie, each in one number: its word, its byte (31 bits) and the margin it needs (3 bits).
+
+    Words differ much in length: those of link lists or of texts without spaces can take
+    hundreds of bytes. So distances are counted in words, and margins hold a number of words.
+    """
+    edges = np.append(starts, size)
+    before = starts[chosen] - starts[np.maximum(chosen - MARGIN_WORDS, 0)]
+    after = edges[np.minimum(chosen + MARGIN_WORDS, len(starts))] - starts[chosen]
+    margin = np.searchsorted(MARGINS[:-1], np.maximum(before, after))
+    return chosen << 34 | starts[chosen] << 3 | margin
+
+
+def unpacked(spot: int) -> tuple[int, int, int]:
+    """Word, byte and margin in bytes."""
+    return spot >> 34, spot >> 3 & (1 << 31) - 1, MARGINS[spot & 7]
+
+
 def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and byte positions of a text's seeds, and 32-bit hashes of the 50 words around them.
+    """Hashes and packed spots of a text's seeds, and 32-bit hashes of the 50 words around them.
 
     Every 17 words in a row hold a seed. Where the text ends within the 50 words, their hash is 0.
     """
-    data = text.encode().lower()
-    words = data.split()
-    count = len(words) - SEED_WORDS + 1
+    data = np.frombuffer(text.encode().lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    count = len(starts) - SEED_WORDS + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-    blank = SPACE[np.frombuffer(data, np.uint8)]
-    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = hashed_words(data, starts, ends)
     out = hashes[:count].copy()
     for k in range(1, SEED_WORDS):
         out = out * FACTOR + hashes[k:count + k]
@@ -70,12 +118,12 @@ def seeds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         windows = np.lib.stride_tricks.sliding_window_view(out, WINDOW)
         chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     around = np.zeros(len(chosen), np.int32)
-    if len(words) >= LEAST_WORDS:
+    if len(starts) >= LEAST_WORDS:
         wide = wide_hashes(hashes).astype(np.uint32).view(np.int32)
         at = chosen - WORDS_BEFORE
         inside = (at >= 0) & (at < len(wide))
         around[inside] = wide[at[inside]]
-    return out[chosen], starts[chosen], around
+    return out[chosen], packed_spots(starts, chosen, len(data)), around
 
 
 class Fenwick:
@@ -101,8 +149,8 @@ class Fenwick:
 def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """Stretches (start, last, source start, source last) of the best chains of matches.
 
-    A match scores 1, and a step to the next costs a thousandth for every byte that
-    it moves on in either text. Along a chain both positions rise.
+    A match scores 1, and a step to the next has a cost for every word that it moves on
+    in either text. Along a chain both positions rise.
     """
     matches = sorted(set(matches), key=lambda m: (m[0], -m[1]))  # of one place, no two can follow each other
     rank = {y: k + 1 for k, y in enumerate(sorted({y for _, y in matches}))}
@@ -130,16 +178,23 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
 
 def extended(a: list[bytes], b: list[bytes]) -> tuple[int, int]:
     """How far two texts run alike from their starts; single words may be changed, added or left out."""
-    i = j = good_i = good_j = missed = 0
-    while i < len(a) and j < len(b) and missed < GIVE_UP:
+    i = 0
+    for word, other in zip(a, b):  # most runs are equal up to where they end
+        if word != other:
+            break
+        i += 1
+    j = good_i = good_j = i
+    missed = 0
+    size, other_size = len(a), len(b)
+    while i < size and j < other_size and missed < GIVE_UP:
         if a[i] == b[j]:
             i, j = i + 1, j + 1
-            good_i, good_j, missed = i, j, max(0, missed - 1)
+            good_i, good_j, missed = i, j, missed and missed - 1
             continue
         missed += 2
-        if a[i + 1:i + 3] == b[j:j + 2] and len(b) > j + 1:
+        if a[i + 1:i + 3] == b[j:j + 2] and other_size > j + 1:
             i += 1
-        elif a[i:i + 2] == b[j + 1:j + 3] and len(a) > i + 1:
+        elif a[i:i + 2] == b[j + 1:j + 3] and size > i + 1:
             j += 1
         else:
             i, j = i + 1, j + 1
@@ -160,16 +215,24 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
 
 def _seed_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text in rows:
-        hashes, starts, around = seeds(text or "")
-        for token, start, wide in zip(hashes.view(np.int64).tolist(), starts.tolist(), around.tolist()):
-            yield token, wide, doc_id, start
+        hashes, spots, around = seeds(text or "")
+        for token, spot, wide in zip(hashes.view(np.int64).tolist(), spots.tolist(), around.tolist()):
+            yield token, wide, doc_id, spot
 
 
 def _chain_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Rows (doc_id, source_id, start, source_start) come sorted by the pair."""
+    """Rows (doc_id, source_id, spot, source_spot) come sorted by the pair."""
     for (doc_id, source_id), found in groupby(rows, lambda r: r[:2]):
-        for start, last, source_start, source_last in chains([(r[2], r[3]) for r in found]):
-            yield doc_id, source_id, start, last, source_start, source_last
+        spots = [(r[2], r[3]) for r in found]
+        if len(spots) == 1:  # as most are
+            (_, start, room), (_, source_start, source_room) = map(unpacked, spots[0])
+            yield doc_id, source_id, start, start, source_start, source_start, max(room, source_room)
+            continue
+        own, source = ({spot >> 34: spot for spot in side} for side in zip(*spots))
+        for start, last, source_start, source_last in chains([(a >> 34, b >> 34) for a, b in spots]):
+            (_, start, room), (_, last, more) = unpacked(own[start]), unpacked(own[last])
+            (_, source_start, source_room), (_, source_last, source_more) = unpacked(source[source_start]), unpacked(source[source_last])
+            yield doc_id, source_id, start, last, source_start, source_last, max(room, more, source_room, source_more)
 
 
 def rising(values: list[int]) -> list[int]:
@@ -246,14 +309,16 @@ def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _align_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Aligned passages of rows that hold both stretches with the text around them."""
-    for doc_id, source_id, start, last, source_start, source_last, *parts in rows:
+    for doc_id, source_id, start, last, source_start, source_last, _, *parts in rows:
         left, inner, right, source_left, source_inner, source_right = [(p or b"").lower() for p in parts]
         a, b = right.split(), source_right.split()
         ahead, source_ahead = extended(a, b)
         c, d = left.split()[::-1], source_left.split()[::-1]
         back, source_back = extended(c, d)
-        words = [*c[:back][::-1], *inner.split(), *a[:ahead]]
-        source_words = [*d[:source_back][::-1], *source_inner.split(), *b[:source_ahead]]
+        between = inner.split()
+        source_between = between if source_inner == inner else source_inner.split()
+        words = [*c[:back][::-1], *between, *a[:ahead]]
+        source_words = [*d[:source_back][::-1], *source_between, *b[:source_ahead]]
         if min(len(words), len(source_words)) < LEAST_WORDS:
             continue
         common = len(words) if words == source_words else common_words(words, source_words)
@@ -297,28 +362,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     table gives an empty result. Other columns are not read.
     """
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    found = staged(map_rows(texts, _seed_rows, "token long, wide int, doc_id long, start long"), "seeds")
-    first = (found.groupBy("token").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
+    spark = docs.sparkSession
+    seeds_path, shared_path = fresh_dir(spark, "seeds"), fresh_dir(spark, "shared-seeds")
+    found = written(map_rows(texts, _seed_rows, "token long, wide int, doc_id long, spot long"), seeds_path)
+    first = (found.groupBy("token").agg(F.min(F.struct("doc_id", "spot")).alias("first"), F.max("doc_id").alias("last_id"))
              .filter("first.doc_id < last_id")
-             .select("token", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start")))
-    shared = staged(found.join(first, "token"), "shared-seeds")
+             .select("token", F.col("first.doc_id").alias("source_id"), F.col("first.spot").alias("source_spot")))
+    shared = written(found.join(first, "token"), shared_path)
+    delete_own_folder(spark, seeds_path)
     # Only where the seed's first document has other words around it is there a second one to look at.
     wider = (shared.filter("wide <> 0").groupBy("token", "wide")
-             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"), F.min("source_id").alias("source_id"))
+             .agg(F.min(F.struct("doc_id", "spot")).alias("first"), F.max("doc_id").alias("last_id"), F.min("source_id").alias("source_id"))
              .filter("first.doc_id < last_id AND first.doc_id > source_id").select("token", "wide", "first"))
-    matches = (shared.select("doc_id", "source_id", "start", "source_start")
-               .union(shared.join(wider, ["token", "wide"]).select("doc_id", "first.doc_id", "start", "first.start"))
+    matches = (shared.select("doc_id", "source_id", "spot", "source_spot")
+               .union(shared.join(wider, ["token", "wide"]).select("doc_id", "first.doc_id", "spot", "first.spot"))
                .filter("doc_id > source_id").repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id"))
     chained = staged(map_rows(matches, _chain_rows, "doc_id long, source_id long, start long, last long, "
-                                                    "source_start long, source_last long"), "chains")
+                                                    "source_start long, source_last long, margin long"), "chains")
+    delete_own_folder(spark, shared_path)
     data = texts.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"))
 
     def around(start: str, last: str):
         """The text before the first match, between the first and the last, and after the last."""
         a, b = F.col(start).cast("int"), F.col(last).cast("int")
-        from_ = F.greatest(a - MARGIN, F.lit(0))
+        margin = F.col("chain.margin").cast("int")
+        from_ = F.greatest(a - margin, F.lit(0))
         return [F.substring("data", from_ + 1, a - from_), F.substring("data", a + 1, b - a),
-                F.substring("data", b + 1, F.lit(MARGIN))]
+                F.substring("data", b + 1, margin)]
 
     asked = (chained.select(F.col("doc_id").alias("id"), F.lit(True).alias("own"), F.struct(chained.columns).alias("chain"))
              .union(chained.select("source_id", F.lit(False), F.struct(chained.columns))))

@@ -17,10 +17,13 @@ from tallyline.session import fresh_dir
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a shared Parquet table and read it back, which cuts its lineage."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
+    return written(df, fresh_dir(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """The same at a new path that the caller knows, and can delete once the table is of no more use."""
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def file_system(folder: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tallyline.llm.passages import chains, repeated_passages
 
 
@@ -57,6 +59,36 @@ def test_passage_of_which_earlier_documents_hold_short_pieces(documents, sentenc
     assert [texts[r.doc_id][r.start:r.end].decode() for r in got] == [sentence(80, n) for n in range(0, 200, 10)]
 
 
+@pytest.mark.parametrize("letters", [6, 50, 200, 3_000])
+def test_passages_of_long_words(documents, letters):
+    """Link lists, encoded data and texts without spaces have words of any length."""
+    rng = random.Random(letters)
+    made = lambda words, size: " ".join("".join(rng.choices("abcdefghijklmnop", k=size)) for _ in range(words))
+    rows, shared = [], {}
+    for k in range(0, 40, 2):
+        shared[k + 1] = made(60, letters)
+        rows += [(k + n, f"{made(30, 5)} {shared[k + 1]} {made(30, 5)}") for n in range(2)]
+    texts = dict(rows)
+    got = repeated_passages(documents(rows)).collect()
+    assert {r.doc_id: texts[r.doc_id][r.start:r.end] for r in got} == shared and len(got) == len(shared)
+
+
+def test_exact_passages_match_a_plain_search(documents, sentence):
+    """Every run of 61 words or more that an earlier text holds lies in a reported passage."""
+    rng = random.Random(5)
+    pool = [sentence(rng.randint(61, 90), 3_000 + n).split() for n in range(12)]
+    texts = {k: " ".join(sum(([*sentence(rng.randint(5, 60), 100 * k + n).split(), *rng.choice(pool)] for n in range(2)), []))
+             for k in range(30)}
+    got = repeated_passages(documents(list(texts.items()))).collect()
+    for k, text in texts.items():
+        words = text.split()
+        starts = [sum(len(w) + 1 for w in words[:i]) for i in range(len(words) + 1)]
+        for i in range(len(words) - 60):
+            run = " ".join(words[i:i + 61])
+            if any(run in texts[j] for j in range(k)):
+                assert any(r.doc_id == k and r.start <= starts[i] and r.end >= starts[i + 61] - 1 for r in got), (k, i)
+
+
 def test_odd_tables(documents, odd_rows):
     got = repeated_passages(documents(odd_rows)).collect()
     assert [(r.doc_id, r.source_id, r.words) for r in got] == [(6, 5, 30_000)]
