@@ -172,16 +172,16 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     ids = [r.doc_id for r in chosen.select("doc_id").collect()]
     if not ids:
         return None
-    rows = docs.filter(F.col("doc_id").isin(ids) & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.lang, r.text or ""))
-    languages = sorted({r.lang for r in rows})
-    segments, labels = [], []
-    for r in rows:
-        data = (r.text or "").encode()
-        last = max(0, len(data) - SEGMENT)
-        for at in sorted({last * k // (SEGMENTS_PER_DOC - 1) for k in range(SEGMENTS_PER_DOC)}):
-            segments.append(data[at:at + SEGMENT].ljust(SEGMENT, b"\0"))
-            labels.append(languages.index(r.lang))
+    # Only the segments reach the driver, not the texts.
+    data = F.coalesce(F.col("text").cast("binary"), F.lit("").cast("binary"))
+    last = F.greatest(F.octet_length(data) - SEGMENT, F.lit(0)).cast("long")
+    places = F.array_distinct(F.array(*[F.floor(last * k / (SEGMENTS_PER_DOC - 1)).cast("int") for k in range(SEGMENTS_PER_DOC)]))
+    rows = docs.filter(F.col("doc_id").isin(ids) & F.col("lang").isNotNull()).select(
+        "doc_id", "lang", F.transform(places, lambda at: F.substring(data, at + 1, F.lit(SEGMENT))).alias("segments"))
+    rows = sorted((r.doc_id, r.lang, [bytes(s) for s in r.segments]) for r in rows.collect())
+    languages = sorted({lang for _, lang, _ in rows})
+    segments = [s.ljust(SEGMENT, b"\0") for _, _, found in rows for s in found]
+    labels = [languages.index(lang) for _, lang, found in rows for _ in found]
     network = LanguageNetwork(languages)
     network.train(np.frombuffer(b"".join(segments), np.uint8).reshape(-1, SEGMENT), np.array(labels))
     return network

@@ -7,6 +7,7 @@ an earlier response already holds is written as a revisit of that response.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import struct
 import uuid
@@ -22,11 +23,14 @@ from tallyline.llm.storage import open_file, staged, write_new_file
 from tallyline.session import fresh_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
+FRAME_MAGIC = 0xFD2FB528
 LEAST_REVISITED = 100
 SAMPLE_BYTES = 2 << 20
 DICTIONARY_BYTES = 64 << 10
 READ_BYTES = 128 << 10
 VERSION = b"WARC/1.1"
+VERSIONS = (b"WARC/1.0", VERSION)
+REQUIRED = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
 END = b"\r\n\r\n"
 
 
@@ -35,13 +39,17 @@ def record_id(page_id) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
 
 
-def record_bytes(page_id, url: str, payload: bytes, digest: str, refers_to) -> bytes:
-    """One record: version line, named fields, blank line, content block, two line ends."""
+def record_bytes(page_id, url: str, payload: bytes, digest: str, refers_to, date: str) -> bytes:
+    """One record: version line, named fields, blank line, content block, two line ends.
+
+    ``date`` is when the page was stored, as ISO-8601 text in UTC.
+    """
     revisit = refers_to is not None
     block = b"" if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_id(page_id),
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Page-ID": "" if page_id is None else page_id,
@@ -59,7 +67,7 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """Named fields and content block; raises ValueError on a malformed record."""
     head, blank, rest = data.partition(END)
     lines = head.split(b"\r\n")
-    if lines[0] != VERSION or not blank:
+    if lines[0] not in VERSIONS or not blank:
         raise ValueError("not a WARC record")
     fields = {}
     for line in lines[1:]:
@@ -67,7 +75,7 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
         if not colon:
             raise ValueError(f"malformed header line: {line[:80]!r}")
         fields[name] = value.strip()
-    if missing := {"WARC-Type", "WARC-Record-ID", "Content-Length"} - fields.keys():
+    if missing := REQUIRED - fields.keys():
         raise ValueError(f"missing header: {sorted(missing)}")
     length = int(fields["Content-Length"])
     if len(rest) != length + len(END) or rest[length:] != END:
@@ -93,17 +101,25 @@ def raw_dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) if content else None
 
 
+def stored_dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:
+    """A dictionary as archives hold it: trained or raw content, plain or in a frame of its own."""
+    if content[:4] == FRAME_MAGIC.to_bytes(4, "little"):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_AUTO) if content else None
+
+
 def read_archive(file) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Records one by one, holding no more than one of them."""
-    head = file.read(8)
-    magic, size = struct.unpack("<II", head) if len(head) == 8 else (0, 0)
-    if magic != DICTIONARY_MAGIC:
-        raise ValueError("the archive does not start with a dictionary frame")
-    content = file.read(size)
-    if len(content) != size:
-        raise ValueError("the dictionary frame is cut short")
-    unpacker = zstandard.ZstdDecompressor(dict_data=raw_dictionary(content))
-    data = b""
+    """Records one by one, holding no more than one of them. An archive may do without a dictionary."""
+    data = file.read(8)
+    magic, size = struct.unpack("<II", data) if len(data) == 8 else (0, 0)
+    content = b""
+    if magic == DICTIONARY_MAGIC:
+        content, data = file.read(size), b""
+        if len(content) != size:
+            raise ValueError("the dictionary frame is cut short")
+    elif magic != FRAME_MAGIC:
+        raise ValueError("the archive starts with neither a dictionary nor a record")
+    unpacker = zstandard.ZstdDecompressor(dict_data=stored_dictionary(content))
     while data or (data := file.read(READ_BYTES)):
         frame, parts = unpacker.decompressobj(), []
         while not frame.eof:
@@ -132,6 +148,7 @@ def write_archives(pages: DataFrame) -> Archives:
     another page. An empty table gives no archive. Other columns are not read.
     """
     folder = fresh_dir(pages.sparkSession, "archives")
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.col("page_id").cast("long").alias("page_id")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digests = (pages.select(page, payload.alias("payload"))
@@ -159,7 +176,7 @@ def write_archives(pages: DataFrame) -> Archives:
                 for page_id, url, html, refers_to in source:
                     data = (html or "").encode()
                     count += 1
-                    yield record_bytes(page_id, url, data, hashlib.sha256(data).hexdigest(), refers_to)
+                    yield record_bytes(page_id, url, data, hashlib.sha256(data).hexdigest(), refers_to, date)
 
         samples = [(html or "").encode() for _, _, html, _ in held[:64]]
         yield write_new_file(folder, ".warc.zst", archive_parts(records(), samples)), count

@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tallyline.llm.arrow_rows import ROWS_AT_ONCE
 
@@ -157,15 +159,10 @@ def loaded(tokenizer_json: str) -> WordBpe:
     return WordBpe(tokenizer_json)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Columns ``doc_id long, token_ids array<int>, decoded string`` of every text.
-
-    A null or empty text has no ids and an empty decoded text. Rows with a null or
-    repeated doc_id are encoded like any other; an empty table gives an empty one.
-    Only doc_id and text are read, whatever other columns there are.
-    """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    schema = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+def encode_rows(rows: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``row, token_ids array<int>, decoded string`` from ``row, text``; row is a column of any type that is handed through."""
+    vocabulary = rows.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    schema = StructType([rows.schema["row"], StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(vocabulary.value)
@@ -177,7 +174,17 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 values = pa.array(np.frombuffer(b"".join([ids for ids, _ in done]), "<i4"), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends), values),
-                     pa.array([text for _, text in done], pa.string())], schema=schema)
+                     pa.array([text for _, text in done], pa.string())], names=["row", "token_ids", "decoded"])
+
+    return rows.select("row", "text").mapInArrow(encode, schema)
 
-    selected = docs.selectExpr("cast(doc_id AS long) AS doc_id", "text")
-    return selected.mapInArrow(encode, "doc_id long, token_ids array<int>, decoded string")
+
+def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Columns ``doc_id long, token_ids array<int>, decoded string`` of every text.
+
+    A null or empty text has no ids and an empty decoded text. Rows with a null or
+    repeated doc_id are encoded like any other; an empty table gives an empty one.
+    Only doc_id and text are read, whatever other columns there are.
+    """
+    done = encode_rows(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), tokenizer_file)
+    return done.withColumnRenamed("row", "doc_id")
