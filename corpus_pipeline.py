@@ -1,7 +1,11 @@
 """The corpus pipeline: from raw documents to token ids in training order.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written and
-read again as the next stage's documents. All but the last keep the columns.
+read again as the next stage's documents. All but the last keep the columns; the mix adds
+each document's training position, which the last one hands on.
+
+Every stage keeps repeated rows and rows without a doc_id together with those that share
+it, treats a null text as an empty one, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from tallyline.llm.jobs import table, tokenizer_file
 from tallyline.llm.language_id import UNKNOWN, fit_languages, label_rows
 from tallyline.llm.mixing import curriculum, mixed_documents
 from tallyline.llm.storage import staged
-from tallyline.llm.word_bpe import encode_documents
+from tallyline.llm.word_bpe import encode_rows
 
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -47,8 +51,10 @@ def in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token ids of every document, with its training position where it has one."""
+    kept = F.struct(*[c for c in ("doc_id", "position") if c in docs.columns])
+    done = encode_rows(docs.select(kept.alias("row"), "text"), tokenizer_file("word_bpe_49k.json"))
+    return done.select("row.*", "token_ids", "decoded")
 
 
 STAGES = [("language", with_language), ("exact copies", without_copies), ("near copies", without_near_copies),
