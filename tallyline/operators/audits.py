@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.feed import first_with_id
 from tallyline.operators.providers import with_owner
 from tallyline.operators.purchases import distinct_purchases
 
@@ -77,3 +78,18 @@ def counters_vs_export(accepted: DataFrame, store_sales: DataFrame, buyers: Data
     return both.select(
         "provider_id", "day", "live_txns", "export_txns", (F.col("export_txns") - F.col("live_txns")).alias("missing_txns"),
         "live_total", "export_total", F.round(F.col("export_total").cast("double") - F.col("live_total"), 2).alias("missing_total"))
+
+
+def corrected_sales(feed: DataFrame, store_sales: DataFrame) -> DataFrame:
+    """Live sales that the store has since voided, or holds with another amount.
+
+    The first message of a transaction counts, so later redeliveries change nothing. The
+    store's amount is the sum over the transaction's purchases; both are compared in cents.
+    """
+    live = first_with_id(feed).withColumn("live_amount", F.when(~F.isnan("amount"), F.col("amount")))
+    stored = (distinct_purchases(store_sales, ["transaction_id", "amount"]).groupBy("transaction_id")
+              .agg(F.sum("amount").cast("decimal(28,2)").alias("store_amount"), F.lit(True).alias("in_store")))
+    same = F.round("live_amount", 2).eqNullSafe(F.col("store_amount").cast("double"))
+    change = F.when(F.col("in_store").isNull(), "voided").when(~same, "amount")
+    return (live.join(stored, "transaction_id", "left").withColumn("change", change).where("change IS NOT NULL")
+            .select("transaction_id", "change", "provider_id", "product_id", "client_id", "event_time", "live_amount", "store_amount"))

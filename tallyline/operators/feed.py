@@ -21,13 +21,17 @@ def first_arrivals(parsed: DataFrame, keep: tuple[str, ...] = ("shard", "msg_off
 
     The minimum of a struct led by the arrival order is a plain aggregate, so each
     task keeps one candidate per id before the shuffle, even for a hot id."""
-    ordered = F.struct("arrival_time", "shard", "msg_offset", *SALE_FIELDS)
-    keyed = (parsed.where(F.col("transaction_id").isNotNull())
-             .groupBy("transaction_id").agg(F.min(ordered).alias("_first"))
-             .select("_first.*"))
     no_id = parsed.where(F.col("transaction_id").isNull())
     cols = [*keep, *SALE_FIELDS]
-    return keyed.select(*cols).unionByName(no_id.select(*cols))
+    return first_with_id(parsed).select(*cols).unionByName(no_id.select(*cols))
+
+
+def first_with_id(parsed: DataFrame) -> DataFrame:
+    """The first arrival of every transaction id; messages without an id drop out."""
+    ordered = F.struct("arrival_time", "shard", "msg_offset", *SALE_FIELDS)
+    return (parsed.where(F.col("transaction_id").isNotNull())
+            .groupBy("transaction_id").agg(F.min(ordered).alias("_first"))
+            .select("_first.*"))
 
 
 def feed_freshness(parsed: DataFrame, target_seconds: int = REALTIME_TARGET_SECONDS) -> DataFrame:

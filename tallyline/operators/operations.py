@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import is_error_status, is_success_status, record_count
+from tallyline.functions.columns import as_timestamp, is_error_status, is_success_status, ratio, record_count
 from tallyline.operators.filters import on_day
 
 PERIOD_SECONDS = 300
@@ -104,7 +104,16 @@ def period_means(points: DataFrame, period_seconds: int = PERIOD_SECONDS) -> Dat
 def evaluate_alarms(points: DataFrame, rules: DataFrame,
                     period_seconds: int = PERIOD_SECONDS) -> DataFrame:
     """Every period that ends a run of at least ``periods`` consecutive breaching
-    periods of a rule. A period without points ends a run.
+    periods of a rule. A period without points ends a run."""
+    return (fired_alarms(points, rules, period_seconds)
+            .select("rule_name", "metric",
+                    F.timestamp_seconds(F.col("period") * period_seconds).alias("period_start"),
+                    "mean_value"))
+
+
+def fired_alarms(points: DataFrame, rules: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """The fired alarms by period number, each with ``run_length``, the breaching periods
+    of its run so far.
 
     Runs are found as islands: among one rule's breaching periods, ``period -
     row_number`` is constant along a run of consecutive periods, and the row
@@ -123,11 +132,51 @@ def evaluate_alarms(points: DataFrame, rules: DataFrame,
     ordered = Window.partitionBy("rule_name").orderBy("period")
     islands = breaching.withColumn("_island", F.col("period") - F.row_number().over(ordered))
     in_island = Window.partitionBy("rule_name", "_island").orderBy("period")
-    runs = islands.withColumn("_run_length", F.row_number().over(in_island))
-    return (runs.where(F.col("_run_length") >= F.col("periods"))
-            .select("rule_name", "metric",
-                    F.timestamp_seconds(F.col("period") * period_seconds).alias("period_start"),
-                    "mean_value"))
+    runs = islands.withColumn("run_length", F.row_number().over(in_island))
+    return (runs.where(F.col("run_length") >= F.col("periods"))
+            .select("rule_name", "metric", "period", "mean_value", "run_length"))
+
+
+def incidents(points: DataFrame, rules: DataFrame, runs: DataFrame, requests: DataFrame,
+              period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """Fired alarms merged into incidents, with the failed jobs and API errors within each.
+
+    An alarm stands for its whole run of breaching periods. Periods of any rules that
+    coincide or adjoin are one incident. An incident is made of whole periods, so runs and
+    requests are summed by period and joined on its number, not on a time range. The one
+    window over all periods holds a row for each alarmed period (at most 288 a day).
+    """
+    first = F.col("period") - F.col("run_length") + 1
+    alarmed = (fired_alarms(points, rules, period_seconds)
+               .select("rule_name", F.explode(F.sequence(first, F.col("period"))).alias("period"))
+               .groupBy("period").agg(F.collect_set("rule_name").alias("rules")))
+    period_of = lambda time: F.floor(F.unix_seconds(time) / F.lit(period_seconds)).cast("bigint").alias("period")
+    failed = (distinct_runs(runs, "job_name", "run_time", "status").where(is_error_status(F.col("status")))
+              .groupBy(period_of("run_time")).agg(F.count("*").alias("failed"), F.collect_set("job_name").alias("jobs")))
+    served = requests.groupBy(period_of("event_time")).agg(
+        F.count("*").alias("served"), F.count_if(F.col("status_code").between(500, 599)).alias("broken"),
+        F.sum("latency_ms").alias("latency"), F.count("latency_ms").alias("timed"))
+    island = F.col("period") - F.row_number().over(Window.orderBy("period"))
+    periods = alarmed.withColumn("incident", island).join(failed, "period", "left").join(served, "period", "left")
+    names = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    at = lambda period: F.timestamp_seconds(period * period_seconds)
+    return periods.groupBy("incident").agg(
+        at(F.min("period")).alias("start_time"), at(F.max("period") + 1).alias("end_time"), names("rules").alias("rule_names"),
+        total("failed").alias("failed_runs"), names("jobs").alias("failed_jobs"), total("served").alias("requests"),
+        total("broken").alias("server_errors"), ratio(F.sum("latency"), F.sum("timed")).alias("latency_ms")).drop("incident")
+
+
+def export_runs(exported: DataFrame, reconciled: DataFrame, run_time: dt.datetime | str) -> DataFrame:
+    """One job ledger entry per provider for a daily export: its rows, and whether it balances with its source."""
+    rows = exported.groupBy("provider_id").agg(F.count("*").alias("rows"))
+    ok = F.coalesce("balanced", F.lit(False))
+    fault = F.format_string("exported %d purchases of %s, the source has %d of %s", "export_txns", F.col("export_total").cast("string"),
+                            "source_txns", F.col("source_total").cast("string"))
+    return reconciled.join(rows, "provider_id", "left").select(
+        F.concat(F.lit("daily_export_provider_"), "provider_id").alias("job_name"), F.lit(None).cast("bigint").alias("run_id"),
+        as_timestamp(run_time).alias("last_run_time"), F.when(ok, "success").otherwise("error").alias("status"),
+        F.coalesce("rows", F.lit(0)).cast("string").alias("records_processed"), F.when(~ok, fault).alias("error_message"))
 
 
 def log_metric_points(runs: DataFrame, requests: DataFrame) -> DataFrame:

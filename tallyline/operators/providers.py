@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.columns import as_date
 from tallyline.operators.measures import count_total
-from tallyline.operators.purchases import daily_client_report, distinct_purchases
-from tallyline.operators.filters import trailing
+from tallyline.operators.purchases import daily_client_report, distinct_purchases, with_buyer_names
+from tallyline.operators.filters import on_day, trailing
 
 EXPORT_COLUMNS = ("provider_id", "product", "buyer_id", "purchase_date", "first_name",
                   "last_name", "txn_count", "total_amount", "run_date")
@@ -85,3 +85,42 @@ def export_reconciliation(export_rows: DataFrame, purchases: DataFrame, buyers:
                    F.coalesce(F.col("source_total").cast("decimal(28,2)"), zero).alias("source_total")))
     return out.withColumn("balanced", (F.col("export_txns") == F.col("source_txns"))
                           & (F.col("export_total") == F.col("source_total")))
+
+
+def restated_rows(purchases: DataFrame, repaired: DataFrame, buyers: DataFrame, product_owners: DataFrame) -> DataFrame:
+    """The export rows, before and after a repair, of every provider and day that it touches.
+
+    ``purchases`` are those stored, ``repaired`` the ones among them that had no owned product
+    and have one now. Only days and providers with a repaired purchase of a known buyer are
+    aggregated. ``txn_count`` and ``total_amount`` are the new values; ``old_txns`` is 0 where
+    the row is new.
+    """
+    columns = ["provider_id", "product", "buyer_id", "purchase_date", "amount"]
+    new = repaired.join(buyers.select("buyer_id"), "buyer_id", "left_semi").select(*columns, F.lit(True).alias("new"))
+    touched = new.select("provider_id", "purchase_date").distinct()
+    kept = (with_owner(distinct_purchases(purchases), product_owners).join(touched, ["provider_id", "purchase_date"], "left_semi")
+            .select(*columns, F.lit(False).alias("new")))
+    old = ~F.col("new")
+    rows = kept.unionByName(new).groupBy(*columns[:-1]).agg(
+        *count_total(), F.count_if(old).alias("old_txns"), F.sum(F.when(old, F.col("amount"))).alias("old_total"))
+    return with_buyer_names(rows, buyers)
+
+
+def live_and_stored_metrics(store_sales: DataFrame, accepted: DataFrame, buyers: DataFrame, product_owners: DataFrame,
+                            today: dt.date | str) -> tuple[DataFrame, DataFrame]:
+    """Sales per provider, buyer and day: closed days from the store, and ``today`` from the live feed.
+
+    ``accepted`` holds the typed messages that the live watermark let through. Both sides are
+    summed before they meet the buyers.
+    """
+    total = F.round(F.sum("amount").cast("double"), 2).alias("total_amount")
+    columns = ["provider_id", "buyer_id", "day", "txn_count", "total_amount"]
+    closed = distinct_purchases(store_sales.where(F.col("purchase_date") < as_date(today)), ["buyer_id", "product", "purchase_date", "amount"])
+    stored = (with_owner(closed, product_owners).groupBy("provider_id", "buyer_id", F.col("purchase_date").alias("day"))
+              .agg(F.count("*").alias("txn_count"), total).join(buyers.select("buyer_id"), "buyer_id", "left_semi"))
+    messages = (on_day(accepted, today).drop("provider_id")
+                .select("product_id", F.trim("client_id").alias("client"), F.when(~F.isnan("amount"), F.col("amount")).alias("amount")))
+    known = buyers.select("buyer_id", F.col("buyer_id").cast("string").alias("client"))
+    live = (with_owner(messages, product_owners.select("product_id", "provider_id"), "product_id").groupBy("provider_id", "client")
+            .agg(F.count("*").alias("txn_count"), total).join(known, "client").withColumn("day", as_date(today)))
+    return stored.select(*columns), live.select(*columns)

@@ -25,6 +25,7 @@ from tallyline.operators import operations as ops
 from tallyline.operators import providers as prov
 from tallyline.operators import purchases as pur
 from tallyline.operators import quality, relational, replay
+from tallyline.operators import retention as client_returns
 from tallyline.schemas import table_schema
 from tallyline.session import fresh_dir, use_utc
 from tallyline.plans import serving
@@ -109,6 +110,62 @@ def export_reconciliation(spark: SparkSession, root: str, as_of: str = AS_OF) ->
                                       _t(spark, root, "product_owners"), as_of)
 
 
+def run_daily_batch(spark: SparkSession, root: str, as_of: str = AS_OF, run_time: str = "2026-04-01T00:00:00Z",
+                    out: str | None = None) -> DataFrame:
+    """Export every provider's sales, check each export against its source, and return the job ledger.
+
+    The ledger, the exports and a notification for each provider are stored under ``out``. A
+    provider whose export does not balance gets an error entry; the others are not held up.
+    """
+    out = out or fresh_dir(spark, "daily_batch")
+    exported = daily_provider_export(spark, root, as_of, f"{out}/exports")
+    reconciled = prov.export_reconciliation(exported, _t(spark, root, "purchases"), _t(spark, root, "buyers"),
+                                            _t(spark, root, "product_owners"), as_of)
+    runs = ops.export_runs(exported, reconciled, run_time).persist()  # one row for each provider
+    ledger = job_ledger_latest(spark, root, f"{out}/ledger")
+    writers.upsert_small_table(spark, runs, f"{out}/ledger", "job_name", ["last_run_time"])
+    writers.store_notifications(spark, runs, "job_name", "last_run_time", f"{out}/notifications")
+    runs.unpersist()
+    return writers.read_back(spark, f"{out}/ledger", ledger.schema).drop("run_id")
+
+
+def restate_provider_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair misspelled products of past purchases, export the affected days again and return the rows that changed.
+
+    The repaired purchases are stored under ``out``; the purchases table stays as it is. Only
+    export folders of affected days and providers are replaced.
+    """
+    out = out or fresh_dir(spark, "restated")
+    misspelled = unexported_purchases(spark, root).where("reason = 'misspelled_product'")
+    repaired = misspelled.select("purchase_id", "provider_id", F.col("likely_product").alias("product"),
+                                 F.col("product").alias("stored_product"), "buyer_id", "purchase_date", "amount")
+    writers.replace_table(repaired, f"{out}/repaired_purchases")
+    rows = prov.restated_rows(_t(spark, root, "purchases"), writers.read_back(spark, f"{out}/repaired_purchases", repaired.schema),
+                              _t(spark, root, "buyers"), _t(spark, root, "product_owners"))
+    writers.replace_table(rows, f"{out}/restated_rows")
+    rows = writers.read_back(spark, f"{out}/restated_rows", rows.schema)
+    writers.export_json(rows.drop("old_txns", "old_total"), f"{out}/exports", ["purchase_date", "provider_id"])
+    return rows.where("txn_count <> old_txns").select(
+        "provider_id", "product", "buyer_id", "purchase_date", "old_txns", "old_total",
+        F.col("txn_count").alias("new_txns"), F.col("total_amount").alias("new_total"))
+
+
+def unified_provider_metrics(spark: SparkSession, root: str, today: str = AS_OF, lateness: str = "1 hour",
+                             table: str | None = None) -> DataFrame:
+    """One serving table of sales per provider, client and day: closed days from the store, ``today`` from the live feed.
+
+    Each source has its own part of the table, which is replaced whole. So a day's live rows
+    are gone once it has closed and the store's have come.
+    """
+    table = table or fresh_dir(spark, "unified_metrics")
+    accepted = replay.accepted(_parsed_feed(spark, root), lateness, "day")
+    stored, live_rows = prov.live_and_stored_metrics(_t(spark, root, "store_sales"), accepted, _t(spark, root, "buyers"),
+                                                     _t(spark, root, "product_owners"), today)
+    writers.replace_table(stored, f"{table}/source=batch")
+    writers.replace_table(live_rows, f"{table}/source=live")
+    return writers.read_back(spark, table, stored.withColumn("source", F.lit("batch")).schema)
+
+
 def export_sales_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Purchases as Parquet partitioned by product, then purchase date."""
     purchases = _t(spark, root, "purchases")
@@ -164,6 +221,11 @@ def client_totals(spark, root):
     return pur.client_totals(_t(spark, root, "purchases"), _t(spark, root, "buyers"))
 
 
+def client_retention(spark, root):
+    """Per provider and month of first purchase: how many clients buy again in each later month."""
+    return client_returns.client_retention(_t(spark, root, "purchases"), _t(spark, root, "product_owners"))
+
+
 def monthly_average_sale(spark, root):
     """Mean single purchase per calendar month, in month order."""
     return pur.monthly_average(_t(spark, root, "purchases"))
@@ -478,6 +540,18 @@ def evaluate_alarms(spark, root, points: str | None = None):
     return ops.evaluate_alarms(watched, _t(spark, root, "alarm_rules"))
 
 
+def incident_report(spark, root, out: str | None = None):
+    """Incidents that the fired alarms make up, with the failed jobs and API errors within each.
+    They and one notification for each are stored under ``out``."""
+    found = ops.incidents(_t(spark, root, "metric_points"), _t(spark, root, "alarm_rules"), _t(spark, root, "job_runs"),
+                          _t(spark, root, "api_requests"))
+    out = out or fresh_dir(spark, "incidents")
+    writers.replace_table(found, f"{out}/incidents")
+    stored = writers.read_back(spark, f"{out}/incidents", found.schema)
+    writers.store_notifications(spark, stored, "start_time", "end_time", f"{out}/notifications")
+    return stored
+
+
 def log_metric_points(spark, root, table: str | None = None):
     """Store metric points of the job and request logs where the alarms can read them."""
     points = ops.log_metric_points(_t(spark, root, "job_runs"), _t(spark, root, "api_requests"))
@@ -682,3 +756,8 @@ def counters_vs_export(spark, root, lateness: str = "1 hour"):
     """Per provider and day: live daily counters against the next day's batch export of the same sales."""
     accepted = replay.accepted(_parsed_feed(spark, root), lateness, "day")
     return audits.counters_vs_export(accepted, _t(spark, root, "store_sales"), _t(spark, root, "buyers"), _t(spark, root, "product_owners"))
+
+
+def corrected_live_sales(spark, root):
+    """Live sales that the store has since voided or changed in amount."""
+    return audits.corrected_sales(_parsed_feed(spark, root), _t(spark, root, "store_sales"))

@@ -164,13 +164,13 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
 def upsert_small_table(spark: SparkSession, updates: DataFrame, path: str, key: str,
                        newer: Sequence[str]) -> None:
     """Upsert into an unpartitioned table with one row per ``key`` (such as a job
-    ledger): for each key the row with the greatest ``newer`` tuple wins, so
-    replaying older or equal rows changes nothing."""
+    ledger): for each key the row with the greatest ``newer`` tuple wins, and an update
+    wins a tie. Replaying older or equal rows changes nothing."""
     columns = updates.columns
-    combined = updates.select(*columns)
+    combined = updates.select(*columns, F.lit(True).alias("_update"))
     if path_exists(spark, path):
-        combined = read_back(spark, path, updates.schema).unionByName(combined)
-    order = F.struct(*[F.col(c) for c in newer])
+        combined = read_back(spark, path, updates.schema).withColumn("_update", F.lit(False)).unionByName(combined)
+    order = F.struct(*[F.col(c) for c in newer], F.col("_update"))
     latest = (combined.groupBy(key)
               .agg(F.max_by(F.struct(*columns), order).alias("row"))
               .select("row.*"))
@@ -180,6 +180,17 @@ def upsert_small_table(spark: SparkSession, updates: DataFrame, path: str, key:
     delete_own_folder(spark, staging)
 
 
+def store_notifications(spark: SparkSession, about: DataFrame, subject: str, sent_at: str, path: str) -> None:
+    """Store one notification for each row of ``about``, for a mailer to pick up.
+
+    ``subject`` names the column that tells the rows apart, ``sent_at`` the one with their time.
+    The message is the row as JSON. A rerun replaces a subject's notification by one as new or newer.
+    """
+    message = F.to_json(F.struct(*about.columns), {"ignoreNullFields": "false"})
+    notes = about.select(F.col(subject).cast("string").alias("subject"), F.col(sent_at).alias("sent_at"), message.alias("message"))
+    upsert_small_table(spark, notes, path, "subject", ["sent_at"])
+
+
 def _in_blocks(df: DataFrame, rows_per_block: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Deal the rows out so that each task holds one block: ``rows_per_block`` rows of one
     partition, or what is left of it.
