@@ -55,9 +55,9 @@ def corpus_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What the mix takes of every document, and when in the training."""
+    """What the mix takes of every document, when in the training, and at which place in its order."""
     return mixed_documents(table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "position")
+        "doc_id", "size", "source_size", "target", "taken", "position", "places")
 
 
 def corpus_token_ids(spark: SparkSession, folder: str) -> DataFrame:

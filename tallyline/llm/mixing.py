@@ -3,7 +3,8 @@
 Every source has a target number of words and a weight schedule over the training
 time from 0 to 1. The schedule's integral is the number of words that the source
 has given by then. Inverting it gives the time at which each word is needed, and
-so each document's training position. The mix is the documents in that order.
+so each document's training position. A range sort by position puts the uses of
+all documents in order, which is the mix, and gives each use its place there.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2.0
 TILT = 0.8
+DOCUMENT = ("row", "doc_id", "source", "size", "source_size", "target")
+LINE_BITS = 33  # of the numbers that Spark gives to lines, below the partition's
 
 
 def n_words(text: Column) -> Column:
@@ -64,12 +67,13 @@ def needed_at(given: Column, tilt: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE,
                     most: float = MOST_REPEATS, tilt: float = TILT, leans: dict[str | None, float] | None = None) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken, position, positions``.
+    """``doc_id, source, size, source_size, target, taken, position, positions, places``.
 
     The documents of a source queue in an order that their ids' hashes fix, and the
     queue is passed until its target is reached, so only the document at the end is
     cut. taken counts the words used in all passes; positions holds the times from
     0 to 1 at which the document is used, position the first of them (null if none).
+    places numbers these uses, from 0, in the order in which the training meets all documents.
     ``leans`` says for a source how its weight changes over the training, from -1 (falling to
     nothing) over 0 (even) to 1 (growing from nothing). Other sources lean by ``tilt`` to the
     start or the end, as their name's hash says.
@@ -79,7 +83,7 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, share: float = TOTAL_SHARE
     gives an empty result. Other columns are not read.
     """
     sized = docs.select(F.col("doc_id").cast("long"), "source", n_words(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id").alias("turn"))
+                        F.xxhash64("doc_id").alias("turn"), F.monotonically_increasing_id().alias("row"))
     return place_documents(sized, weights, share, most, tilt, leans or {})
 
 
@@ -122,10 +126,30 @@ def place_documents(sized: DataFrame, weights, share, most, tilt, leans) -> Data
     lean = F.when(F.pmod(F.xxhash64("source"), F.lit(2)) == 0, F.lit(tilt)).otherwise(F.lit(-tilt))
     for source, asked in leans.items():
         lean = F.when(F.col("source").eqNullSafe(F.lit(source)), F.lit(float(asked))).otherwise(lean)
-    return (placed.withColumn("goal", goal).withColumn("starts_at", starts_at).withColumn("used", used)
-            .withColumn("taken", F.aggregate("used", F.lit(0).cast("long"),
-                                             lambda sum_, at: sum_ + F.least(F.col("size"), F.col("goal") - at)))
-            .withColumn("lean", lean)
-            .withColumn("positions", F.transform("used", lambda at: needed_at(at / F.col("goal"), F.col("lean"))))
+    uses = (placed.withColumn("goal", goal).withColumn("starts_at", starts_at).withColumn("at", F.explode_outer(used))
+            .select(*DOCUMENT, "at", F.when(F.col("at").isNotNull(), F.least("size", F.col("goal") - F.col("at"))).alias("words"),
+                    needed_at(F.col("at") / F.col("goal"), lean).alias("position")))
+    one_use = F.when(F.col("at").isNotNull(), F.struct("place", "position"))
+    return (in_training_order(uses).groupBy(*DOCUMENT)
+            .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"), F.array_sort(F.collect_list(one_use)).alias("uses"))
             .select("doc_id", "source", "size", "source_size", "target", "taken",
-                    F.try_element_at("positions", F.lit(1)).alias("position"), "positions"))
+                    F.try_element_at("uses", F.lit(1))["position"].alias("position"),
+                    F.col("uses")["position"].alias("positions"), F.col("uses")["place"].alias("places")))
+
+
+def in_training_order(uses: DataFrame) -> DataFrame:
+    """Range-sort the uses by training position and number them in that order as ``place``.
+
+    At equal positions the source decides, then the place in its queue. Rows of unused
+    documents, without ``at``, come last.
+    """
+    order = [F.col("at").isNull(), "position", "source", "at", "row"]
+    lines = staged(uses.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("line", F.monotonically_increasing_id()), "training-order")
+    # A line's number is its partition's, then its own within the partition.
+    lines = (lines.withColumn("part", F.shiftright("line", LINE_BITS))
+             .withColumn("line", F.col("line").bitwiseAND(F.lit((1 << LINE_BITS) - 1))))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (lines.groupBy("part").agg(F.count("*").alias("lines"))
+             .select("part", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")))
+    return lines.join(parts, "part").withColumn("place", F.col("before") + F.col("line"))

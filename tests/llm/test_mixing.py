@@ -64,3 +64,12 @@ def test_sources_of_equal_size_and_weight(documents):
     rows = [(k, "a b c d", None, "pqrstuvw"[k % 8]) for k in range(80)]
     got = {r.source: r.target for r in mixed_documents(documents(rows)).collect()}
     assert got == pytest.approx(plain_targets(dict.fromkeys("pqrstuvw", 40)))
+
+
+def test_places_follow_the_training_positions(documents, sentence):
+    rows = [(k % 900, sentence(k % 30, k), None, ("a", "b", None)[k % 3]) for k in range(1_000)]
+    got = mixed_documents(documents(rows)).collect()
+    uses = sorted((place, position) for r in got for place, position in zip(r.places, r.positions, strict=True))
+    assert [place for place, _ in uses] == list(range(len(uses)))
+    assert [position for _, position in uses] == sorted(position for _, position in uses)
+    assert any(len(r.places) == 2 for r in got) and all((r.taken > 0) == bool(r.places) for r in got)
