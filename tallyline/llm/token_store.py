@@ -13,11 +13,14 @@ Index: numpy arrays ``sizes bits fingerprint shard row copies`` in one .npz file
 from __future__ import annotations
 
 import io
+import json
 import re
+from codecs import charmap_decode
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tallyline.llm.arrow_rows import map_rows
 from tallyline.llm.perfect_hash import PerfectHash, mixed
@@ -36,8 +40,17 @@ LONG_PIECE = 200
 SPACE_LETTER = "Ġ"  # what byte-level vocabularies write for a space
 KEYS_PER_INDEX = 500_000
 FINGERPRINT_SEED = 1_000
-RUN = re.compile(r"\s\s")
+RUN = re.compile(r" (?:\s|(?<=\s ))")
 CUT = re.compile(r"(?<=\S) (?=\S)")
+# Latin letters, then signs: byte-level vocabularies cut such a piece between the two only.
+LETTER, SIGN = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"
+PLAIN_WORD = re.compile(f"(?m)^[{LETTER}]+[{SIGN}]*$")
+PART_OF_WORD = re.compile(f"\\s*[{LETTER}]*[{SIGN}]*\\s*")
+SIGNS = re.compile(f"[{SIGN}]+")
+# The letter that byte-level vocabularies write for each byte, but a new line stays one.
+PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+OTHERS = count(0x100)
+BYTE_LETTERS = "".join([chr(b if b in PRINTED else next(OTHERS)) for b in range(0x100)]).replace("Ċ", "\n")
 FOOTER = np.dtype([("rows", "<i8"), ("ids", "<i8"), ("width", "<i8")])
 
 
@@ -45,7 +58,8 @@ class PieceEncoder:
     """Ids of texts from the tokenizer library, which sees each repeated piece once.
 
     Byte-level vocabularies start a new word at a single space between two other
-    characters. So a text is cut there, and the library encodes the pieces.
+    characters. So a text is cut there, and the library encodes the pieces. Every piece
+    has a number, under which arrays hold its ids.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -56,44 +70,88 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for piece, i in vocabulary.items() if piece.startswith(SPACE_LETTER)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        kind = f"<u{self.width}"
-        return [np.array(e.ids, kind).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces not met before, each with the space in front of it.
-
-        Pieces without a space of their own are encoded as one text, and the ids that
-        start with a space show where each piece begins.
+        self.words = self._word_tokenizer(tokenizer_json)
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.pieces = 0
+        self.ids = np.empty(0, f"<u{self.width}")
+        self.ends = np.zeros(1, np.int64)  # where each piece's ids end, after a 0
+
+    def _word_tokenizer(self, tokenizer_json: str) -> Tokenizer | None:
+        """The same vocabulary and merges for words that are already cut and written in byte letters.
+
+        Only for tokenizers that cut texts in the usual byte-level way, without special tokens
+        that a plain word could hold.
         """
-        plain = [p for p in pieces if " " not in p]
-        [packed] = self._pack(["".join([f" {p}" for p in plain])])
-        starts = (np.flatnonzero(self.spaced[np.frombuffer(packed, f"<u{self.width}")]) * self.width).tolist()
-        if len(starts) != len(plain):
-            return dict(zip(pieces, self._pack([f" {p}" for p in pieces])))
-        out = {p: packed[a:b] for p, a, b in zip(plain, starts, [*starts[1:], len(packed)])}
+        settings = json.loads(tokenizer_json)
+        cutting = settings.get("pre_tokenizer") or {}
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if (settings.get("normalizer") or cutting.get("type") != "ByteLevel" or cutting.get("add_prefix_space")
+                or not cutting.get("use_regex", True) or any(PART_OF_WORD.fullmatch(t) for t in special)):
+            return None
+        words = Tokenizer.from_str(tokenizer_json)
+        words.no_truncation()
+        words.no_padding()
+        words.pre_tokenizer = WhitespaceSplit()
+        return words
+
+    def _pack(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        encoded = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.ids.dtype).tobytes() for e in encoded]
+
+    def _split(self, packed: bytes, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of pieces that were encoded as one text, by the ids that start with a space; nothing if these don't fit."""
+        starts = (np.flatnonzero(self.spaced[np.frombuffer(packed, self.ids.dtype)]) * self.width).tolist()
+        return {p: packed[a:b] for p, a, b in zip(pieces, starts, [*starts[1:], len(packed)])} if len(starts) == len(pieces) else {}
+
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces not met before, each with the space in front of it."""
+        out: dict[str, bytes] = {}
+        if self.words:
+            plain = list(dict.fromkeys(PLAIN_WORD.findall("\n".join(pieces))))
+            lines = SIGNS.sub(r"\n\g<0>", "".join([f"\n {p}" for p in plain])).encode()
+            out |= self._split(*self._pack([charmap_decode(lines, "strict", BYTE_LETTERS)[0]], self.words), plain)
+        others = [p for p in pieces if p not in out and p and " " not in p]
+        out |= self._split(*self._pack(["".join([f" {p}" for p in others])]), others)
         rest = [p for p in pieces if p not in out]
-        return out | dict(zip(rest, self._pack([f" {p}" for p in rest])))
+        out |= zip(rest, self._pack([f" {p}" for p in rest]))
+        return [*map(out.__getitem__, pieces)]
+
+    def _keep(self, packed: list[bytes]) -> None:
+        """Store the ids of the pieces with the next numbers."""
+        first, last = self.pieces, self.pieces + len(packed)
+        ends = self.ends[first] + np.cumsum([len(p) for p in packed], dtype=np.int64) // self.width
+        if last >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.empty(last, np.int64)])
+        self.ends[first + 1:last + 1] = ends
+        if self.ends[last] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty(self.ends[last], self.ids.dtype)])
+        self.ids[self.ends[first]:self.ends[last]] = np.frombuffer(b"".join(packed), self.ids.dtype)
+        self.pieces = last
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        known, new, cut = self.known, set(), []
-        for text in texts:
-            # Runs of white space need the careful cut.
-            pieces = CUT.split(text) if RUN.search(text) else text.split(" ")
-            cut.append(pieces)
-            new |= {*pieces[1:]}.difference(known)
-        here = self._encode_new(list(new))
-        known.update(here)
-        firsts = self._pack([pieces[0] for pieces in cut])
-        out = [first + b"".join(map(known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
-        full = len(known) > KEPT_PIECES
-        for piece in here:
-            if full or len(piece) > LONG_PIECE:
-                del known[piece]
+        # Runs of white space need the careful cut.
+        cut = [CUT.split(text) if RUN.search(text) else text.split(" ") for text in texts]
+        numbered = [np.fromiter(map(self.numbers.__getitem__, islice(pieces, 1, None)), np.int64, len(pieces) - 1) for pieces in cut]
+        known = self.pieces
+        new = [*islice(reversed(self.numbers), len(self.numbers) - known)][::-1]
+        packed = self._encode_new(new)
+        self._keep(packed)
+        out = []
+        for first, pieces in zip(self._pack([pieces[0] for pieces in cut]), numbered):
+            starts = self.ends[pieces]
+            sizes = self.ends[pieces + 1] - starts
+            at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            out.append(first + self.ids[at + np.arange(len(at))].tobytes())
+        if known > KEPT_PIECES or max(map(len, new), default=0) > LONG_PIECE:
+            kept = [k for k, piece in enumerate(new) if known <= KEPT_PIECES and len(piece) <= LONG_PIECE]
+            for piece in new:
+                del self.numbers[piece]
+            self.pieces = known
+            for k in kept:
+                self.numbers[new[k]]
+            self._keep([packed[k] for k in kept])
         return out
 
 

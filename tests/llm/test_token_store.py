@@ -1,12 +1,15 @@
 """The store gives back what the tokenizer library makes of every text."""
 
 import os
+import random
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tallyline.llm import token_store
 from tallyline.llm.perfect_hash import PerfectHash
-from tallyline.llm.token_store import locate, read_documents, write_token_store
+from tallyline.llm.token_store import PieceEncoder, locate, read_documents, write_token_store
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -34,6 +37,22 @@ def test_round_trip(documents, odd_rows):
     assert ids == sorted(ids)
 
 
+def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
+    """Made-up texts of known, new, signed, foreign and very long words, also when no more pieces are kept."""
+    monkeypatch.setattr(token_store, "KEPT_PIECES", 300)
+    rng = random.Random(8)
+    library, encoder = Tokenizer.from_file(FILE), PieceEncoder(Path(FILE).read_text("utf-8"))
+    word = lambda: "".join(rng.choices("abcdeéßñŁɏ", k=rng.choice([1, 3, 9]))) + rng.choice(["", "", ",", ".", "!?", "'s", "$$$", "_", "\n", ".\nAb", "7"])
+    odd = ["", " ", "\n", "\t", "x" * 500, "<|endoftext|>", "don't", "日本", "\x00", "\xa0", "a\u2028b", "é" * 300 + "!", "\U0001F600,"]
+    words = [word() for _ in range(600)] + odd * 5
+    assert encoder.words is not None
+    for _ in range(40):
+        texts = [" ".join(rng.choices(words, k=rng.randint(1, 30))) for _ in range(20)]
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts)] == [
+            library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert 0 < len(encoder.numbers) == encoder.pieces < 900 and max(map(len, encoder.numbers)) <= token_store.LONG_PIECE
+
+
 def test_unknown_keys_and_empty_tables(spark, documents):
     store = write_token_store(documents([(k, "text") for k in range(50)]), FILE, 2)
     asked = spark.range(40, 90).withColumnRenamed("id", "doc_id")
