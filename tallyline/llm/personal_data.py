@@ -56,7 +56,7 @@ CONTEXT = r"(?i)(?:mail|contact|write|phone|tel|call|fon|card|carte|tarjeta|kart
 MARK, OTHER_MARK = "\ue000", "\ue001"
 CONTEXT_CHARS = 24
 BLOCK_CHARS = 1_024
-MOST_TRAINING_ROWS = 20_000
+MOST_BINS = 512  # enough to split between any two values that a feature usually has
 LEAST_PRECISION = 0.95
 FEATURES = ("groups", "dots", "dashes", "brackets", "letters", "first_digit", "named",
             "touches_letter", "after_sign")
@@ -183,22 +183,25 @@ def with_features(candidates: DataFrame) -> DataFrame:
 def fit_trees(candidates: DataFrame):
     """Boosted trees and a threshold for each kind, or None where the candidates hold one class only.
 
-    They learn from at most 20,000 decided candidates, those with the smallest hashes. One
-    in five is held out, and a kind's threshold is the lowest score from which on 95% of its
-    held-out ones are what the rules accept. A kind without such a score gets none.
+    They learn from all decided candidates. Those with equal features count as one row with
+    their number as its weight, so the trees read few rows however many candidates there are.
+    One in five is held out, and a kind's threshold is the lowest score from which on 95% of
+    its held-out ones are what the rules accept. A kind without such a score gets none.
     """
     fold = F.pmod(F.xxhash64("found", "before"), F.lit(5))
-    sample = (candidates.filter("label IS NOT NULL").orderBy(F.xxhash64("found", "before", "start")).limit(MOST_TRAINING_ROWS)
-              .withColumn("held_out", fold == 0).select(*FEATURES, "kind", "label", "held_out").cache())
-    kinds = {(r.label, r.held_out) for r in sample.select("label", "held_out").distinct().collect()}
+    columns = [*FEATURES, "kind", "label", "held_out"]
+    decided = (candidates.filter("label IS NOT NULL").withColumn("held_out", fold == 0)
+               .groupBy(*columns).agg(F.count("*").cast("double").alias("weight")).sortWithinPartitions(*columns).cache())
+    kinds = {(r.label, r.held_out) for r in decided.select("label", "held_out").distinct().collect()}
     if len(kinds) < 4:
+        decided.unpersist()
         return None
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, seed=1)
-    model = trees.fit(assembler.transform(sample.filter("NOT held_out")).select("features", "label"))
-    scored = score(model, sample.filter("held_out"))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=12, maxDepth=3, maxBins=MOST_BINS, seed=1)
+    model = trees.fit(assembler.transform(decided.filter("NOT held_out")).select("features", "label", "weight"))
+    scored = score(model, decided.filter("held_out"))
     by_score = (scored.groupBy("kind", (F.floor(F.col("score") * 100) / 100).alias("score"))
-                .agg(F.sum("label").alias("good"), F.count("*").alias("all")).collect())  # at most 101 rows for each kind
+                .agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("all")).collect())  # at most 101 rows for each kind
     thresholds = {}
     for kind in range(len(KINDS)):
         good = total = 0
@@ -206,7 +209,7 @@ def fit_trees(candidates: DataFrame):
             good, total = good + row.good, total + row["all"]
             if good >= LEAST_PRECISION * total:
                 thresholds[kind] = row.score
-    sample.unpersist()
+    decided.unpersist()
     return (model, thresholds) if thresholds else None
 
 

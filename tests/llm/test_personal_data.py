@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallyline.llm.personal_data import KINDS, MARK, candidate_spans, personal_data, redacted, rule_spans
+from tallyline.llm.personal_data import FEATURES, KINDS, MARK, candidate_spans, fit_trees, personal_data, redacted, rule_spans
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
@@ -91,6 +91,17 @@ def test_planted_forms_are_found_and_others_left(documents):
         assert len(found_here & planted_here) >= 0.95 * len(found_here), KINDS[kind]
 
 
+def test_rare_kinds_among_many_candidates_get_their_threshold(spark):
+    """Made-up candidates: one in 10,000 is an IP address, and all of them count."""
+    rare = F.col("id") % 10_000 == 0
+    good = (rare | (F.col("id") % 2 == 0)).cast("int")
+    candidates = spark.range(200_000).select(
+        F.col("id").cast("string").alias("found"), F.lit("").alias("before"), F.lit(0).alias("start"),
+        *[good.cast("double").alias(name) for name in FEATURES], F.when(rare, 1).otherwise(3).alias("kind"), good.alias("label"))
+    _, thresholds = fit_trees(candidates)
+    assert set(thresholds) == {1, 3}
+
+
 def test_small_tables(documents):
     assert personal_data(documents([])).count() == 0
     docs = documents([(1, "write to a.b@c.de or +1 (547) 555-5305!")])
